@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.plans import players, results
+from matchday.plans import dimensions, facts, players, results
+from matchday.schemas import Season
+from matchday.sources import api_documents as api
 from matchday.sources.feeds import Feeds
+from matchday.sources.tables import load_table
 
 
 def team_points_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -81,3 +84,144 @@ def player_appearance_streaks(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def current_player_match_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return players.current_player_match_stats(Feeds(spark, feeds_dir).player_match_stats)
+
+
+# Staging: parse the API documents, write the staging tables and their quarantine.
+
+
+def _stage(spark: SparkSession, feeds_dir: str, builder, table: str) -> DataFrame:
+    staged = builder(Feeds(spark, feeds_dir).api_responses)
+    load_table(spark, staged.quarantine, f"{table}_quarantine", area="staging")
+    return load_table(spark, staged.docs, table, area="staging")
+
+
+def stage_team_profiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _stage(spark, feeds_dir, api.stage_team_profiles, "staging_teams")
+
+
+def stage_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _stage(spark, feeds_dir, api.stage_standings, "staging_standings")
+
+
+def stage_rounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _stage(spark, feeds_dir, api.stage_rounds, "staging_rounds")
+
+
+def stage_match_statistics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _stage(spark, feeds_dir, api.stage_match_statistics, "staging_fixture_stats")
+
+
+def stage_lineup_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _stage(spark, feeds_dir, api.stage_lineup_teams, "staging_lineups_descriptive")
+
+
+def stage_lineup_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _stage(spark, feeds_dir, api.stage_lineup_players, "staging_lineups_players")
+
+
+def api_fetch_health(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return api.api_fetch_health(Feeds(spark, feeds_dir).api_responses)
+
+
+def team_style_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return players.team_style_profile(api.stage_match_statistics(f.api_responses).docs, f.fixtures)
+
+
+# Warehouse tables: each job builds one table, writes it and returns what was written.
+
+
+def build_tables(feeds: Feeds, season: Season = Season()) -> dict:
+    """Lazy builders of the fourteen warehouse tables over one set of feeds."""
+    resp = feeds.api_responses
+
+    def profiles() -> DataFrame:
+        return api.stage_team_profiles(resp).docs
+
+    def standings() -> DataFrame:
+        return api.stage_standings(resp).docs
+
+    return {
+        "dimLeague": lambda: dimensions.dim_league(feeds.fixtures, season),
+        "dimTeams": lambda: dimensions.dim_teams(profiles(), feeds.fixtures, season),
+        "dimPlayers": lambda: dimensions.dim_players(feeds.squad_players, feeds.player_id_map, feeds.game_ratings,
+                                                     season),
+        "dimStandings": lambda: dimensions.dim_standings(standings(), season),
+        "dimFixtures": lambda: dimensions.dim_fixtures(feeds.fixtures, season),
+        "dimRounds": lambda: dimensions.dim_rounds(feeds.fixtures, season),
+        "dimSquads": lambda: dimensions.dim_squads(feeds.squad_players, profiles(), season),
+        "dimGameweekLineupDesc": lambda: dimensions.dim_lineup_desc(
+            feeds.fixtures, profiles(), api.stage_lineup_teams(resp).docs, season),
+        "dimGameweekLineupPlayers": lambda: dimensions.dim_lineup_players(api.stage_lineup_players(resp).docs, season),
+        "factSeasonMetricsTeams": lambda: facts.fact_season_teams(standings(), season),
+        "factSeasonMetricsPlayers": lambda: facts.fact_season_players(
+            feeds.squad_players, feeds.player_season_stats, feeds.player_id_map, feeds.game_ratings,
+            feeds.fantasy_season, feeds.fixtures, season),
+        "factGameweekMetricsTeams": lambda: facts.fact_match_teams(
+            api.stage_match_statistics(resp).docs, feeds.fixtures, season),
+        "factGameweekMetricsPlayers": lambda: facts.fact_match_players(
+            feeds.squad_players, feeds.player_match_stats, feeds.fixtures, feeds.player_id_map,
+            feeds.fantasy_gameweeks, season),
+        "factFixtureEvents": lambda: facts.fact_match_events(feeds.match_events, feeds.fixtures, season),
+    }
+
+
+def _table_job(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
+    built = build_tables(Feeds(spark, feeds_dir))[table]()
+    return load_table(spark, built, table)
+
+
+def dim_league(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimLeague")
+
+
+def dim_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimTeams")
+
+
+def dim_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimPlayers")
+
+
+def dim_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimStandings")
+
+
+def dim_fixtures(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimFixtures")
+
+
+def dim_rounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimRounds")
+
+
+def dim_squads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimSquads")
+
+
+def dim_lineup_desc(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimGameweekLineupDesc")
+
+
+def dim_lineup_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimGameweekLineupPlayers")
+
+
+def fact_season_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factSeasonMetricsTeams")
+
+
+def fact_season_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factSeasonMetricsPlayers")
+
+
+def fact_match_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factGameweekMetricsTeams")
+
+
+def fact_match_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factGameweekMetricsPlayers")
+
+
+def fact_match_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factFixtureEvents")

@@ -43,5 +43,5 @@ def with_surrogate_key(
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
     )
     numbered = frozen.join(F.broadcast(offsets), part == F.col("_part"))
-    key = (F.col("_offset") + F.bitwise_and(F.col("_mid"), F.lit(_LOW_BITS)) + F.lit(start)).cast(dtype)
+    key = (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(start)).cast(dtype)
     return numbered.select(key.alias(name), *[F.col(c) for c in df.columns])

@@ -56,8 +56,8 @@ LINEUP_TYPE = (
 RECORD_FIELDS = ["matchsPlayed", "win", "draw", "lose", "goalsFor", "goalsAgainst"]
 
 
-def _payload(doc: Column, endpoint: str) -> Column:
-    return F.variant_get(doc, f"$.api.{PAYLOAD_KEY[endpoint]}")
+def _payload(doc: str, endpoint: str) -> Column:
+    return F.expr(f"variant_get({doc}, '$.api.{PAYLOAD_KEY[endpoint]}')")
 
 
 @dataclass
@@ -75,7 +75,7 @@ def classify(responses: DataFrame, endpoint: str) -> DataFrame:
         "response_id", "endpoint", "league_id", "fixture_id", "fetched_at", "http_status",
         F.try_parse_json("body").alias("doc"),
     )
-    payload = _payload(F.col("doc"), endpoint)
+    payload = _payload("doc", endpoint)
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(F.col("doc").isNull(), F.lit("unparsable"))
@@ -147,18 +147,29 @@ def stage_match_statistics(responses: DataFrame, max_missing_pct: float = 50.0)
     the match id counting as cells.
     """
     d = latest_documents(responses, "statistics")
-    cells = {}
-    for stat in MATCH_STATISTICS:
-        kind = "string" if stat in TEXT_STATISTICS else "int"
-        for side in ("home", "away"):
-            path = f'$.api.statistics["{stat}"].{side}'
-            cells[f"{statistic_stem(stat)}_{side}"] = F.try_variant_get(F.col("doc"), path, kind)
-    wide = d.docs.select("response_id", "league_id", "fixture_id", *[v.alias(k) for k, v in cells.items()])
+    # The statistics object is read as one struct (one extraction per document); its
+    # fields are then flattened to STEM_home / STEM_away columns.
+    fields = ",".join(
+        f"`{stat}`:struct<home:{'string' if stat in TEXT_STATISTICS else 'int'},"
+        f"away:{'string' if stat in TEXT_STATISTICS else 'int'}>"
+        for stat in MATCH_STATISTICS
+    )
+    parsed = d.docs.select(
+        "response_id", "league_id", "fixture_id",
+        F.try_variant_get(F.col("doc"), "$.api.statistics", f"struct<{fields}>").alias("s"),
+    )
+    cells = {
+        f"{statistic_stem(stat)}_{side}": F.col("s")[stat][side] for stat in MATCH_STATISTICS for side in ("home", "away")
+    }
     n_cells = len(cells) + 1
-    nulls = sum(F.col(c).isNull().cast("int") for c in ["fixture_id", *cells])
+    # One array expression rather than a chain of additions keeps the plan small.
+    nulls = F.size(F.filter(F.array(F.col("fixture_id").isNull(), *[c.isNull() for c in cells.values()]), lambda x: x))
     missing_pct = F.round(nulls.cast("decimal(10,0)") / F.lit(n_cells), 3) * F.lit(100)
-    gated = wide.withColumn("missing_pct", missing_pct.cast("double"))
-    passing = gated.where(F.col("missing_pct") <= F.lit(max_missing_pct)).select("fixture_id", *cells)
+    gated = parsed.withColumn("missing_pct", missing_pct.cast("double"))
+    # Flattening through a generator (not 32 aliases over the gated rows) keeps
+    # Catalyst's constraint inference linear in the number of statistics.
+    flat = F.array(F.struct(*[v.alias(k) for k, v in cells.items()]))
+    passing = gated.where(F.col("missing_pct") <= F.lit(max_missing_pct)).select("fixture_id", F.inline(flat))
     failing = gated.where(F.col("missing_pct") > F.lit(max_missing_pct)).select(
         "response_id", F.lit("statistics").alias("endpoint"), "league_id", "fixture_id",
         F.lit("completeness").alias("reason"), "missing_pct",
@@ -231,3 +242,117 @@ def api_fetch_health(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("fetches") >= 2).alias("refetched_keys"),
         F.count_if(F.col("valid") == 0).alias("keys_without_valid"),
     )
+
+
+# DuckDB reference SQL: the latest valid document per key, then its payload rows.
+def latest_documents_sql(endpoint: str) -> str:
+    key = DOCUMENT_KEY[endpoint]
+    path = f"$.api.{PAYLOAD_KEY[endpoint]}"
+    return f"""
+docs AS (
+  SELECT * FROM api_responses
+  WHERE endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body)
+    AND coalesce(json_type(json_extract(body, '{path}')), 'NULL') <> 'NULL'
+  QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, response_id DESC) = 1
+)"""
+
+
+STAGE_TEAM_PROFILES_SQL = f"""
+WITH {latest_documents_sql('teams')},
+items AS (
+  SELECT league_id, unnest(json_transform(json_extract(body, '$.api.teams'),
+    '[{{"team_id":"BIGINT","name":"VARCHAR","code":"VARCHAR","logo":"VARCHAR","country":"VARCHAR",
+       "is_national":"BOOLEAN","founded":"INTEGER","venue_name":"VARCHAR","venue_surface":"VARCHAR",
+       "venue_address":"VARCHAR","venue_city":"VARCHAR","venue_capacity":"BIGINT"}}]')) AS t
+  FROM docs
+)
+SELECT league_id, t.team_id, t.name, t.code, t.logo, t.country, t.is_national, t.founded, t.venue_name,
+       t.venue_surface, t.venue_address, t.venue_city, t.venue_capacity
+FROM items
+"""
+
+_REC = '{"matchsPlayed":"INTEGER","win":"INTEGER","draw":"INTEGER","lose":"INTEGER","goalsFor":"INTEGER","goalsAgainst":"INTEGER"}'
+_REC_SQL = ", ".join(f't."{side}".{f} AS {side}_{f}' for side in ("all", "home", "away") for f in RECORD_FIELDS)
+STAGE_STANDINGS_SQL = f"""
+WITH {latest_documents_sql('standings')},
+items AS (
+  SELECT league_id, unnest(json_transform(json_extract(body, '$.api.standings[0]'),
+    '[{{"rank":"INTEGER","team_id":"BIGINT","teamName":"VARCHAR","logo":"VARCHAR","group":"VARCHAR",
+       "forme":"VARCHAR","status":"VARCHAR","description":"VARCHAR","all":{_REC},"home":{_REC},"away":{_REC},
+       "goalsDiff":"INTEGER","points":"INTEGER","lastUpdate":"VARCHAR"}}]')) AS t
+  FROM docs
+)
+SELECT league_id, t.rank, t.team_id, t.teamName, t.logo, t."group" AS group_name, t.forme, t.status, t.description,
+       {_REC_SQL}, t.goalsDiff, t.points, t.lastUpdate
+FROM items
+"""
+
+STAGE_ROUNDS_SQL = f"""
+WITH {latest_documents_sql('rounds')},
+lists AS (SELECT league_id, json_transform(json_extract(body, '$.api.fixtures'), '["VARCHAR"]') AS l FROM docs)
+SELECT league_id, l[i] AS round, i::INT AS round_position
+FROM lists, range(1, len(l) + 1) AS r(i)
+"""
+
+
+def _stats_sql() -> str:
+    cells = []
+    for stat in MATCH_STATISTICS:
+        kind = "VARCHAR" if stat in TEXT_STATISTICS else "INTEGER"
+        for side in ("home", "away"):
+            cells.append(
+                f"TRY_CAST(json_extract_string(body, '$.api.statistics.\"{stat}\".{side}') AS {kind}) "
+                f"AS {statistic_stem(stat)}_{side}"
+            )
+    return ",\n       ".join(cells)
+
+
+STAGE_MATCH_STATISTICS_SQL = f"""
+WITH {latest_documents_sql('statistics')},
+wide AS (SELECT fixture_id, {_stats_sql()} FROM docs)
+SELECT * FROM wide
+WHERE round(((CASE WHEN fixture_id IS NULL THEN 1 ELSE 0 END) +
+  {' + '.join(f"(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)" for c in statistics_columns())})::DECIMAL(10,0) / 33, 3)
+  * 100 <= 50
+"""
+
+_PLAYER = '{"team_id":"BIGINT","player_id":"BIGINT","player":"VARCHAR","number":"INTEGER","pos":"VARCHAR"}'
+LINEUP_TEAMS_SQL_CTE = f"""
+{latest_documents_sql('lineups')},
+teams AS (
+  SELECT d.fixture_id, struct_pack(key := e.key, value := json_transform(e.value,
+    '{{"coach":"VARCHAR","coach_id":"BIGINT","formation":"VARCHAR","startXI":[{_PLAYER}],
+      "substitutes":[{_PLAYER}]}}')) AS e
+  FROM docs d, json_each(json_extract(d.body, '$.api.lineUps')) AS e
+)"""
+
+STAGE_LINEUP_TEAMS_SQL = f"""
+WITH {LINEUP_TEAMS_SQL_CTE}
+SELECT fixture_id, e.key AS team_name, e.value.formation, e.value.coach_id, e.value.coach FROM teams
+"""
+
+STAGE_LINEUP_PLAYERS_SQL = f"""
+WITH {LINEUP_TEAMS_SQL_CTE},
+players AS (
+  SELECT fixture_id, e.key AS team_key, unnest(e.value.startXI) AS p, 'StartingXI' AS lineup_type FROM teams
+  UNION ALL
+  SELECT fixture_id, e.key, unnest(e.value.substitutes), 'Sub' FROM teams
+)
+SELECT fixture_id, team_key, p.team_id, p.player_id, p.player, p.number, p.pos, lineup_type FROM players
+"""
+
+API_FETCH_HEALTH_SQL = """
+WITH per_key AS (
+  SELECT endpoint, league_id, fixture_id, count(*) AS fetches,
+         count(*) FILTER (WHERE http_status = 200) AS ok,
+         count(*) FILTER (WHERE http_status <> 200) AS failed,
+         count(*) FILTER (WHERE http_status = 200 AND NOT json_valid(body)) AS unparsable,
+         count(*) FILTER (WHERE http_status = 200 AND json_valid(body)) AS valid
+  FROM api_responses GROUP BY endpoint, league_id, fixture_id
+)
+SELECT endpoint, league_id, sum(fetches)::BIGINT AS fetches, sum(ok)::BIGINT AS ok, sum(failed)::BIGINT AS failed,
+       sum(unparsable)::BIGINT AS unparsable, count(*)::BIGINT AS keys,
+       count(*) FILTER (WHERE fetches >= 2)::BIGINT AS refetched_keys,
+       count(*) FILTER (WHERE valid = 0)::BIGINT AS keys_without_valid
+FROM per_key GROUP BY endpoint, league_id
+"""
