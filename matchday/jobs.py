@@ -8,11 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.plans import dimensions, facts, players, results
-from matchday.schemas import Season
+import datetime as _dt
+
+from pyspark.sql import functions as F
+
+from matchday.operators import profiling, quality
+from matchday.operators.relational import truncate_text
+from matchday.plans import activity, dimensions, facts, identity, players, reconciliation, results, warehouse
+from matchday.schemas import FEEDS, Season, schema
+from matchday.session import table_path
 from matchday.sources import api_documents as api
+from matchday.sources.csv_folder import read_csv_folder, write_csv_per_value
 from matchday.sources.feeds import Feeds
-from matchday.sources.tables import load_table
+from matchday.sources.landing import read_positional_json, write_positional_json
+from matchday.sources.tables import load_table, write_table
+from matchday.streaming import jobs as streams
 
 
 def team_points_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -225,3 +235,305 @@ def fact_match_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def fact_match_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return _table_job(spark, feeds_dir, "factFixtureEvents")
+
+
+# Identity resolution.
+
+
+def crosswalk_candidates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Candidate matches, also exported as CSV with a header for review."""
+    f = Feeds(spark, feeds_dir)
+    cands = identity.crosswalk_candidates(api.stage_lineup_players(f.api_responses).docs, f.game_ratings,
+                                          f.fantasy_gameweeks)
+    written = load_table(spark, cands, "crosswalk_candidates", area="identity")
+    written.write.mode("overwrite").option("header", True).csv(table_path(spark, "exports", "crosswalk_candidates"))
+    return written
+
+
+def fantasy_match_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return identity.fantasy_match_keys(Feeds(spark, feeds_dir).fantasy_gameweeks)
+
+
+def appearance_match_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return identity.appearance_match_keys(f.player_match_stats, f.fixtures, f.squad_players)
+
+
+def stage_fantasy_gameweeks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The typed export; rows whose numeric text did not parse are written apart."""
+    typed = identity.stage_fantasy_gameweeks(Feeds(spark, feeds_dir).fantasy_gameweeks)
+    load_table(spark, typed.unparsed, "fantasy_gameweeks_unparsed", area="staging")
+    return typed.rows
+
+
+def crosswalk_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return identity.crosswalk_coverage(f.squad_players, f.player_id_map, f.game_ratings,
+                                       api.stage_team_profiles(f.api_responses).docs)
+
+
+def fantasy_join_match_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return identity.fantasy_join_match_rate(f.fantasy_gameweeks, f.player_id_map, f.player_match_stats, f.fixtures)
+
+
+def player_identity_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return identity.player_identity_clusters(f.player_id_map, api.stage_lineup_players(f.api_responses).docs,
+                                             f.game_ratings, f.fantasy_gameweeks)
+
+
+# Activity-log star schema.
+
+
+def _activity_tables(f: Feeds) -> dict:
+    plays = activity.fact_plays(f.play_log, f.song_catalog)
+    return {
+        "songplays": lambda: plays,
+        "users": lambda: activity.dim_users(f.play_log),
+        "songs": lambda: activity.dim_songs(f.song_catalog),
+        "artists": lambda: activity.dim_artists(f.song_catalog),
+        "time": lambda: activity.dim_time(plays),
+    }
+
+
+def _activity_job(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
+    return load_table(spark, _activity_tables(Feeds(spark, feeds_dir))[table](), table, area="activity")
+
+
+def fact_plays(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _activity_job(spark, feeds_dir, "songplays")
+
+
+def dim_users(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _activity_job(spark, feeds_dir, "users")
+
+
+def dim_songs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _activity_job(spark, feeds_dir, "songs")
+
+
+def dim_artists(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _activity_job(spark, feeds_dir, "artists")
+
+
+def dim_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _activity_job(spark, feeds_dir, "time")
+
+
+ACTIVITY_IDS = {"songplays": "playid", "users": "userid", "songs": "song_id", "artists": "artist_id",
+                "time": "start_time"}
+
+
+def refresh_activity_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write the five activity tables, check each is non-empty with no null ids, and
+    report their sizes."""
+    paths = warehouse.write_tables(_activity_tables(Feeds(spark, feeds_dir)), table_path(spark, "activity"), None)
+    tables = {n: spark.read.parquet(p) for n, p in paths.items()}
+    checks = []
+    for name, key in ACTIVITY_IDS.items():
+        checks.append(quality.Check(f"{name}_not_empty", name, key, "row_count", 0))
+        checks.append(quality.Check(f"{name}_id_not_null", name, key, "null_count", 0))
+    report = {r["label"]: r["actual"] for r in quality.check_report(tables, checks).collect()}
+    problems = [n for n in ACTIVITY_IDS if report[f"{n}_not_empty"] == 0 or report[f"{n}_id_not_null"] != 0]
+    if problems:
+        raise quality.ChecksFailed([{"label": p, "passed": False} for p in problems])
+    rows = [(n, int(report[f"{n}_not_empty"])) for n in ACTIVITY_IDS]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def dim_users_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return load_table(spark, activity.dim_users_history(Feeds(spark, feeds_dir).play_log), "users_history",
+                      area="activity")
+
+
+# Profiling and data quality (stated for the player match statistics feed).
+
+
+def profile_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiling.profile_columns(Feeds(spark, feeds_dir).player_match_stats)
+
+
+def profile_numeric(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiling.profile_numeric(Feeds(spark, feeds_dir).player_match_stats)
+
+
+def profile_numeric_approx(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiling.profile_numeric(Feeds(spark, feeds_dir).player_match_stats, approximate=True)
+
+
+def missing_by_column(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiling.missing_by_column(Feeds(spark, feeds_dir).player_match_stats)
+
+
+def duplicate_count(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiling.duplicate_count(Feeds(spark, feeds_dir).player_match_stats)
+
+
+def missing_overall(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiling.missing_overall(Feeds(spark, feeds_dir).player_match_stats)
+
+
+def missing_patterns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return profiling.missing_patterns(Feeds(spark, feeds_dir).player_match_stats)
+
+
+def completeness_gate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per-match gate over player statistics; accepted and quarantined rows are
+    written apart and the per-batch decision is returned."""
+    gate = quality.completeness_gate(Feeds(spark, feeds_dir).player_match_stats, "fixture_id", 50.0)
+    load_table(spark, gate.accepted, "player_match_stats_accepted", area="staging")
+    load_table(spark, gate.quarantined, "player_match_stats_quarantined", area="staging")
+    return gate.summary
+
+
+def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_not_null(Feeds(spark, feeds_dir).fixtures)
+
+
+def check_primary_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.check_primary_key(Feeds(spark, feeds_dir).fixtures, ["fixture_id"])
+
+
+def check_foreign_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return quality.check_foreign_key(f.player_match_stats, "player_id", f.squad_players, "player_id")
+
+
+def table_key_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return quality.table_key_counts({name: f.table(name) for name in FEEDS})
+
+
+def approx_distinct_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return reconciliation.approx_distinct_players(f.player_match_stats, f.fixtures)
+
+
+# Reconciliation.
+
+
+def standings_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return reconciliation.standings_reconciliation(api.stage_standings(f.api_responses).docs, f.fixtures)
+
+
+def season_stats_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return reconciliation.season_stats_reconciliation(f.player_season_stats, f.player_match_stats, f.fixtures)
+
+
+def lineup_appearance_consistency(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return reconciliation.lineup_appearance_consistency(
+        api.stage_lineup_players(f.api_responses).docs, api.stage_lineup_teams(f.api_responses).docs,
+        f.player_match_stats)
+
+
+# Warehouse runs.
+
+
+def refresh_warehouse(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    """Stage every feed (quarantine written apart), build and write the fourteen
+    tables with one load time, run the quality checks on what was written and report
+    the sizes of the written tables."""
+    f = Feeds(spark, feeds_dir)
+    resp = f.api_responses
+    quarantine = None
+    for builder in (api.stage_team_profiles, api.stage_standings, api.stage_rounds, api.stage_match_statistics,
+                    api.stage_lineup_teams):
+        q = builder(resp).quarantine
+        quarantine = q if quarantine is None else quarantine.unionByName(q)
+    write_table(quarantine.distinct(), table_path(spark, "staging", "quarantine"))
+    sizes, _ = warehouse.refresh_warehouse(spark, build_tables(f, season), table_path(spark, "warehouse"), season)
+    return sizes
+
+
+def warehouse_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Run the default checks on the written warehouse tables (refreshing them first
+    when they are missing); reports every check, then raises if any failed."""
+    target = table_path(spark, "warehouse")
+    tables = {}
+    for name in warehouse.TABLES:
+        try:
+            tables[name] = spark.read.parquet(f"{target}/{name}")
+        except Exception:
+            refresh_warehouse(spark, feeds_dir)
+            return warehouse_quality_report(spark, feeds_dir)
+    checks = warehouse.default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
+    return quality.run_checks(tables, checks)
+
+
+def upsert_fixtures_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Apply the fixtures feed as monthly batches of fetches, newest month first and
+    one month twice, to show that order and replays do not change the target."""
+    f = Feeds(spark, feeds_dir).fixtures
+    target = table_path(spark, "upserts", "fixtures_latest_" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f"))
+    months = [r[0] for r in f.select(F.date_format("fetched_at", "yyyy-MM").alias("m")).distinct().orderBy(F.desc("m")).collect()]
+    order = months + months[:1]
+    out = None
+    for m in order:
+        out = warehouse.upsert(spark, target, f.where(F.date_format("fetched_at", "yyyy-MM") == m), ["fixture_id"],
+                               ["fetched_at"])
+    return out
+
+
+def incremental_daily_refresh(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    """One daily run: take feed rows that arrived since the last run's watermark,
+    merge them into the compacted feed state, rebuild the fourteen tables from that
+    state and advance the watermark. Returns the sizes of the written tables and the
+    rows taken from each feed."""
+    return warehouse.incremental_run(spark, Feeds(spark, feeds_dir), table_path(spark, "incremental"), season)
+
+
+# Landing files, text limits and CSV folders.
+
+
+def landing_json_round_trip(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write match events as positional JSON landing files grouped by match and fetch
+    date, then read them back by position with the declared schema."""
+    events = Feeds(spark, feeds_dir).match_events
+    path = table_path(spark, "landing", "match_events")
+    write_positional_json(events, path, {"request_key": F.col("fixture_id"), "fetch_date": F.to_date("fetched_at")})
+    return read_positional_json(spark, path, schema("match_events"))
+
+
+def truncate_long_text(spark: SparkSession, feeds_dir: str, width: int = 256) -> DataFrame:
+    cut, report = truncate_text(Feeds(spark, feeds_dir).match_events, width)
+    load_table(spark, report, "match_events_cut_report", area="staging")
+    return cut
+
+
+def gameweek_csv_folder_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Export the fantasy gameweek feed as one CSV file per round, then read the whole
+    folder back with the declared schema and the source file of every row."""
+    folder = table_path(spark, "landing", "fantasy_gameweeks_csv")
+    write_csv_per_value(Feeds(spark, feeds_dir).fantasy_gameweeks, folder, "round", prefix="gw")
+    df = read_csv_folder(spark, folder, schema("fantasy_gameweeks"))
+    return df.select("source_file", "id", "name", "round", "kickoff_time", "minutes", "total_points", "element")
+
+
+# Streams over the feed files of a folder.
+
+
+def stream_fixtures_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.stream_fixtures_upsert(spark, feeds_dir, pattern="fixtures.parquet")
+
+
+def stream_match_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return streams.stream_match_events(spark, feeds_dir, f.fixtures, pattern="match_events.parquet")
+
+
+def stream_live_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return streams.stream_live_scores(spark, feeds_dir, f.fixtures, pattern="match_events.parquet")
+
+
+def stream_play_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return streams.stream_play_sessions(spark, feeds_dir, pattern="play_log.parquet")
+
+
+def stream_event_counts_watermarked(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return streams.stream_event_counts_watermarked(spark, feeds_dir, f.fixtures, pattern="match_events.parquet")
