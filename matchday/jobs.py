@@ -141,34 +141,43 @@ def team_style_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # Warehouse tables: each job builds one table, writes it and returns what was written.
 
 
-def build_tables(feeds: Feeds, season: Season = Season()) -> dict:
-    """Lazy builders of the fourteen warehouse tables over one set of feeds."""
-    resp = feeds.api_responses
-
-    def profiles() -> DataFrame:
-        return api.stage_team_profiles(resp).docs
-
-    def standings() -> DataFrame:
-        return api.stage_standings(resp).docs
-
+STAGING_BUILDERS = {
+    "staging_teams": api.stage_team_profiles,
+    "staging_standings": api.stage_standings,
+    "staging_rounds": api.stage_rounds,
+    "staging_fixture_stats": api.stage_match_statistics,
+    "staging_lineups_descriptive": api.stage_lineup_teams,
+    "staging_lineups_players": api.stage_lineup_players,
+}
+
+
+def parse_staging(responses: DataFrame) -> dict[str, DataFrame]:
+    """The staging tables parsed from the API documents (lazy)."""
+    return {name: build(responses).docs for name, build in STAGING_BUILDERS.items()}
+
+
+def build_tables(feeds: Feeds, season: Season = Season(), staged: dict[str, DataFrame] | None = None) -> dict:
+    """Lazy builders of the fourteen warehouse tables over one set of feeds. Staging
+    tables parsed from the API documents may be passed in (already written), so that
+    documents are parsed once per run rather than once per table."""
+    st = staged if staged is not None else parse_staging(feeds.api_responses)
     return {
         "dimLeague": lambda: dimensions.dim_league(feeds.fixtures, season),
-        "dimTeams": lambda: dimensions.dim_teams(profiles(), feeds.fixtures, season),
+        "dimTeams": lambda: dimensions.dim_teams(st["staging_teams"], feeds.fixtures, season),
         "dimPlayers": lambda: dimensions.dim_players(feeds.squad_players, feeds.player_id_map, feeds.game_ratings,
                                                      season),
-        "dimStandings": lambda: dimensions.dim_standings(standings(), season),
+        "dimStandings": lambda: dimensions.dim_standings(st["staging_standings"], season),
         "dimFixtures": lambda: dimensions.dim_fixtures(feeds.fixtures, season),
         "dimRounds": lambda: dimensions.dim_rounds(feeds.fixtures, season),
-        "dimSquads": lambda: dimensions.dim_squads(feeds.squad_players, profiles(), season),
+        "dimSquads": lambda: dimensions.dim_squads(feeds.squad_players, st["staging_teams"], season),
         "dimGameweekLineupDesc": lambda: dimensions.dim_lineup_desc(
-            feeds.fixtures, profiles(), api.stage_lineup_teams(resp).docs, season),
-        "dimGameweekLineupPlayers": lambda: dimensions.dim_lineup_players(api.stage_lineup_players(resp).docs, season),
-        "factSeasonMetricsTeams": lambda: facts.fact_season_teams(standings(), season),
+            feeds.fixtures, st["staging_teams"], st["staging_lineups_descriptive"], season),
+        "dimGameweekLineupPlayers": lambda: dimensions.dim_lineup_players(st["staging_lineups_players"], season),
+        "factSeasonMetricsTeams": lambda: facts.fact_season_teams(st["staging_standings"], season),
         "factSeasonMetricsPlayers": lambda: facts.fact_season_players(
             feeds.squad_players, feeds.player_season_stats, feeds.player_id_map, feeds.game_ratings,
             feeds.fantasy_season, feeds.fixtures, season),
-        "factGameweekMetricsTeams": lambda: facts.fact_match_teams(
-            api.stage_match_statistics(resp).docs, feeds.fixtures, season),
+        "factGameweekMetricsTeams": lambda: facts.fact_match_teams(st["staging_fixture_stats"], feeds.fixtures, season),
         "factGameweekMetricsPlayers": lambda: facts.fact_match_players(
             feeds.squad_players, feeds.player_match_stats, feeds.fixtures, feeds.player_id_map,
             feeds.fantasy_gameweeks, season),
@@ -433,19 +442,28 @@ def lineup_appearance_consistency(spark: SparkSession, feeds_dir: str) -> DataFr
 # Warehouse runs.
 
 
+def stage_all(spark: SparkSession, responses: DataFrame) -> dict[str, DataFrame]:
+    """Parse every endpoint's documents once, write the staging tables and one
+    quarantine table (bad documents with their reason), and return the written
+    staging tables."""
+    staged, quarantine = {}, None
+    for name, build in STAGING_BUILDERS.items():
+        docs = build(responses)
+        staged[name] = load_table(spark, docs.docs, name, area="staging")
+        if name != "staging_lineups_players":
+            quarantine = docs.quarantine if quarantine is None else quarantine.unionByName(docs.quarantine)
+    write_table(quarantine.distinct(), table_path(spark, "staging", "quarantine"))
+    return staged
+
+
 def refresh_warehouse(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
     """Stage every feed (quarantine written apart), build and write the fourteen
     tables with one load time, run the quality checks on what was written and report
     the sizes of the written tables."""
     f = Feeds(spark, feeds_dir)
-    resp = f.api_responses
-    quarantine = None
-    for builder in (api.stage_team_profiles, api.stage_standings, api.stage_rounds, api.stage_match_statistics,
-                    api.stage_lineup_teams):
-        q = builder(resp).quarantine
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
-    write_table(quarantine.distinct(), table_path(spark, "staging", "quarantine"))
-    sizes, _ = warehouse.refresh_warehouse(spark, build_tables(f, season), table_path(spark, "warehouse"), season)
+    staged = stage_all(spark, f.api_responses)
+    sizes, _ = warehouse.refresh_warehouse(spark, build_tables(f, season, staged), table_path(spark, "warehouse"),
+                                           season)
     return sizes
 
 

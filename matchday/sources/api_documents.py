@@ -70,7 +70,9 @@ class Documents:
 
 def classify(responses: DataFrame, endpoint: str) -> DataFrame:
     """Responses of one endpoint with their parsed body and a rejection reason
-    (null for a valid document)."""
+    (null for a valid document). The body is parsed once: the reason is computed in a
+    projection over the parsed value, which Catalyst keeps separate because it refers
+    to that value several times."""
     rows = responses.where(F.col("endpoint") == F.lit(endpoint)).select(
         "response_id", "endpoint", "league_id", "fixture_id", "fetched_at", "http_status",
         F.try_parse_json("body").alias("doc"),
@@ -86,13 +88,17 @@ def classify(responses: DataFrame, endpoint: str) -> DataFrame:
 
 def latest_documents(responses: DataFrame, endpoint: str) -> Documents:
     """Per key (league or match), the valid document with the latest fetch; ties go to
-    the highest response id."""
+    the highest response id.
+
+    Validity leads the ordering of one ``max_by`` aggregate, and rows are filtered
+    only after it, so the filter cannot be pushed under the parse and repeat it."""
     classified = classify(responses, endpoint)
-    valid = classified.where(F.col("reason").isNull()).select(
-        "response_id", "league_id", "fixture_id", "fetched_at", "doc"
-    )
     key = DOCUMENT_KEY[endpoint]
-    docs = latest_per_key(valid, [key], ["fetched_at", "response_id"])
+    ranked = classified.select(
+        "response_id", "league_id", "fixture_id", "fetched_at", "doc", F.col("reason").isNull().alias("valid")
+    )
+    best = latest_per_key(ranked, [key], ["valid", "fetched_at", "response_id"])
+    docs = best.where(F.col("valid")).drop("valid")
     quarantine = classified.where(F.col("reason").isNotNull()).select(
         "response_id", "endpoint", "league_id", "fixture_id", "reason", F.lit(None).cast("double").alias("missing_pct")
     )
