@@ -508,11 +508,12 @@ def incremental_daily_refresh(spark: SparkSession, feeds_dir: str, season: Seaso
 
 
 def landing_json_round_trip(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Write match events as positional JSON landing files grouped by match and fetch
-    date, then read them back by position with the declared schema."""
+    """Write match events as positional JSON landing files (a folder per fetch date,
+    files grouped by match), then read them back by position with the declared
+    schema."""
     events = Feeds(spark, feeds_dir).match_events
     path = table_path(spark, "landing", "match_events")
-    write_positional_json(events, path, {"request_key": F.col("fixture_id"), "fetch_date": F.to_date("fetched_at")})
+    write_positional_json(events, path, {"fetch_date": F.to_date("fetched_at")}, {"request_key": F.col("fixture_id")})
     return read_positional_json(spark, path, schema("match_events"))
 
 

@@ -170,12 +170,17 @@ def stage_match_statistics(responses: DataFrame, max_missing_pct: float = 50.0)
     n_cells = len(cells) + 1
     # One array expression rather than a chain of additions keeps the plan small.
     nulls = F.size(F.filter(F.array(F.col("fixture_id").isNull(), *[c.isNull() for c in cells.values()]), lambda x: x))
-    missing_pct = F.round(nulls.cast("decimal(10,0)") / F.lit(n_cells), 3) * F.lit(100)
-    gated = parsed.withColumn("missing_pct", missing_pct.cast("double"))
-    # Flattening through a generator (not 32 aliases over the gated rows) keeps
-    # Catalyst's constraint inference linear in the number of statistics.
-    flat = F.array(F.struct(*[v.alias(k) for k, v in cells.items()]))
-    passing = gated.where(F.col("missing_pct") <= F.lit(max_missing_pct)).select("fixture_id", F.inline(flat))
+    missing_pct = (F.round(nulls.cast("decimal(10,0)") / F.lit(n_cells), 3) * F.lit(100)).cast("double")
+    # The row is flattened through a generator together with its missing share, and
+    # the gate filters the generated rows: Catalyst cannot push such a filter below
+    # the generator, so the typed statistics are extracted once per document (and
+    # constraint inference stays linear in the number of statistics).
+    flat = F.array(F.struct(
+        F.col("fixture_id").alias("fixture_id"), *[v.alias(k) for k, v in cells.items()],
+        missing_pct.alias("missing_pct"),
+    ))
+    gated = parsed.select("response_id", "league_id", F.inline(flat))
+    passing = gated.where(F.col("missing_pct") <= F.lit(max_missing_pct)).select("fixture_id", *cells)
     failing = gated.where(F.col("missing_pct") > F.lit(max_missing_pct)).select(
         "response_id", F.lit("statistics").alias("endpoint"), "league_id", "fixture_id",
         F.lit("completeness").alias("reason"), "missing_pct",

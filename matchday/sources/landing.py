@@ -1,6 +1,6 @@
 """Positional JSON landing files: each row is one nameless JSON array of its values
 in declared column order (null as JSON null, timestamps as ISO text), one array per
-line, files grouped by request key and fetch date.
+line, in folders by fetch date and files grouped by request key.
 
 Reading splits the text back into arrays even when several arrays sit back to back on
 one line, without being fooled by brackets inside strings: a regular expression that
@@ -37,12 +37,24 @@ def to_positional_json(df: DataFrame) -> F.Column:
     return F.to_json(F.array(*[_as_json_value(df, c).cast("variant") for c in df.columns]))
 
 
-def write_positional_json(df: DataFrame, path: str, group_by: Mapping[str, F.Column]) -> str:
-    """Write rows as positional JSON lines (all of ``df``'s columns), one folder per
-    value of the ``group_by`` expressions (for example request key and fetch date),
-    replacing earlier contents."""
-    lines = df.select(*[c.alias(n) for n, c in group_by.items()], to_positional_json(df).alias("value"))
-    lines.write.mode("overwrite").partitionBy(*group_by).text(path)
+def write_positional_json(df: DataFrame, path: str, folder_by: Mapping[str, F.Column],
+                          file_by: Mapping[str, F.Column] | None = None, files: int | None = None) -> str:
+    """Write rows as positional JSON lines (all of ``df``'s columns), replacing earlier
+    contents: one folder per value of ``folder_by`` (for example the fetch date) and,
+    inside it, files holding contiguous ranges of ``file_by`` (for example the match
+    id), rows sorted by it.
+
+    A file per match per day would be the provider's own layout, but it makes the
+    number of files grow with matches x days; range-partitioning bounds the files per
+    folder by ``files`` (default: the shuffle partition count) while keeping each
+    match's rows together in one file.
+    """
+    file_by = dict(file_by or {})
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*folder_by, *file_by]
+    lines = df.select(*[c.alias(k) for k, c in {**folder_by, **file_by}.items()], to_positional_json(df).alias("value"))
+    lines = lines.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    lines.drop(*file_by).write.mode("overwrite").partitionBy(*folder_by).text(path)
     return path
 
 

@@ -217,3 +217,31 @@ def test_refresh_twice_gives_identical_tables(spark, sf001):
     assert first == second and set(first) == set(warehouse.TABLES)
     for n in warehouse.TABLES:
         assert sorted(map(tuple, spark.read.parquet(table_path(spark, "warehouse", n)).collect()), key=repr) == snap[n]
+
+
+def test_landing_round_trip_loses_nothing(spark, sf001):
+    from matchday.sources.feeds import Feeds
+
+    back = jobs.landing_json_round_trip(spark, sf001)
+    events = Feeds(spark, sf001).match_events
+    assert back.schema == events.schema
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_gameweek_csv_folder_equals_feed_columns(spark, sf001):
+    from matchday.sources.feeds import Feeds
+
+    back = jobs.gameweek_csv_folder_ingest(spark, sf001).drop("source_file")
+    cols = ["id", "name", "round", "kickoff_time", "minutes", "total_points", "element"]
+    feed = Feeds(spark, sf001).fantasy_gameweeks.select(
+        *[F.when(F.col(c) != "", F.col(c)) if c != "id" else F.col(c) for c in cols]
+    ).toDF(*cols)
+    assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
+
+
+def test_truncation_is_idempotent_on_events(spark, sf001):
+    from matchday.operators.relational import truncate_text
+
+    once = jobs.truncate_long_text(spark, sf001, width=64)
+    twice, _ = truncate_text(once, 64)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0

@@ -18,7 +18,7 @@ SCHEMA = "k bigint, t string, n int"
 def _round_trip(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     path = tempfile.mkdtemp(prefix="landing-", dir=_scratch())
-    write_positional_json(df, path, {"request_key": F.col("k")})
+    write_positional_json(df, path, {"request_key": F.col("k")}, {"n": F.col("n")}, files=3)
     back = read_positional_json(spark, path, ddl_to_schema(SCHEMA))
     return sorted(map(tuple, back.collect()), key=repr), sorted(map(tuple, df.collect()), key=repr)
 
