@@ -446,14 +446,15 @@ def stage_all(spark: SparkSession, responses: DataFrame) -> dict[str, DataFrame]
     """Parse every endpoint's documents once, write the staging tables and one
     quarantine table (bad documents with their reason), and return the written
     staging tables."""
-    staged, quarantine = {}, None
-    for name, build in STAGING_BUILDERS.items():
-        docs = build(responses)
-        staged[name] = load_table(spark, docs.docs, name, area="staging")
+    parsed = {name: build(responses) for name, build in STAGING_BUILDERS.items()}
+    builders = {name: (lambda d=d: d.docs) for name, d in parsed.items()}
+    paths = warehouse.write_tables(builders, table_path(spark, "staging"), None)
+    quarantine = None
+    for name, docs in parsed.items():
         if name != "staging_lineups_players":
             quarantine = docs.quarantine if quarantine is None else quarantine.unionByName(docs.quarantine)
     write_table(quarantine.distinct(), table_path(spark, "staging", "quarantine"))
-    return staged
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def refresh_warehouse(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every node starts with its own label; each round sends labels along edges and keeps
 the smallest per node (a partially aggregated ``min``, so a hub node costs no more
-than any other). Rounds stop when no label changes; labels are checkpointed to the
+than any other). Rounds stop when no label changes; labels are written to the
 shared checkpoint folder each round so the lineage stays short and a lost executor
 recomputes only the last round.
 """
@@ -12,19 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.session import checkpoint_dir
+from matchday.session import freeze
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` to ``(node, component)`` where the
     component is the smallest node (binary order) reachable from the node."""
-    checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    both = freeze(both.where(F.col("src") != F.col("dst")).distinct(), "graph")
+    labels = freeze(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "graph")
     for _ in range(max_rounds):
         sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        updated = freeze(labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")), "graph")
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -2,9 +2,9 @@
 
 A global ``row_number`` would pull the whole table into one task. Instead the table is
 range-sorted across partitions, each row gets ``monotonically_increasing_id`` (partition
-index in the high bits, position in the low bits), and the sorted result is
-checkpointed to the shared checkpoint folder so a recomputation after a lost executor
-cannot reshuffle rows between partitions. The per-partition row counts (one row per
+index in the high bits, position in the low bits), and the sorted result is written
+as a Parquet table in the shared checkpoint folder, so a recomputation after a lost
+executor cannot reshuffle rows between partitions. The per-partition row counts (one row per
 partition, so their size is bounded by the partition count) are turned into offsets
 and broadcast back.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchday.session import checkpoint_dir
+from matchday.session import freeze
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -31,11 +31,10 @@ def with_surrogate_key(
     """Add ``name`` numbering rows ``start..`` densely by ``order_by`` ascending
     (nulls first), the remaining columns breaking ties. The key is the first column.
     """
-    checkpoint_dir(df.sparkSession)
     rest = [c for c in df.columns if c not in order_by]
     total_order = [F.col(c).asc_nulls_first() for c in [*order_by, *rest]]
     ordered = df.orderBy(*total_order).withColumn("_mid", F.monotonically_increasing_id())
-    frozen = ordered.checkpoint(eager=True)
+    frozen = freeze(ordered, "keys")
     part = F.shiftrightunsigned(F.col("_mid"), 33)
     counts = frozen.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

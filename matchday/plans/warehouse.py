@@ -10,6 +10,7 @@ ever read, so a merge that dies half-way leaves the previous snapshot in force.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,22 @@ def default_checks(tables: Iterable[str], first_columns: Mapping[str, str]) -> l
     return out
 
 
-def write_tables(builders: Mapping[str, Callable[[], DataFrame]], target: str, null_token: str | None) -> dict[str, str]:
-    """Build and write every table (replacing earlier contents); returns the paths."""
-    paths = {}
-    for name, build in builders.items():
-        paths[name] = write_table(build(), f"{target}/{name}", mode="overwrite", null_token=null_token)
-    return paths
+def write_tables(builders: Mapping[str, Callable[[], DataFrame]], target: str, null_token: str | None,
+                 parallel: int = 4) -> dict[str, str]:
+    """Build and write every table (replacing earlier contents); returns the paths.
+
+    The tables do not depend on each other, so up to ``parallel`` of them are built
+    and written as concurrent Spark jobs; the scheduler interleaves their tasks, which
+    keeps executors busy while a small table's job waits on its last task."""
+
+    def one(name: str) -> tuple[str, str]:
+        return name, write_table(builders[name](), f"{target}/{name}", mode="overwrite", null_token=null_token)
+
+    if parallel <= 1:
+        return dict(one(n) for n in builders)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        done = dict(pool.map(one, list(builders)))
+    return {n: done[n] for n in builders}
 
 
 def table_report(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

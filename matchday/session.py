@@ -7,7 +7,9 @@ never invent a machine-local folder. Written tables go under
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.matchday.warehouse.dir"
 
@@ -38,3 +40,14 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([warehouse_dir(spark), *parts])
+
+
+def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and
+    return a DataFrame reading it: the lineage is cut (a lost executor re-reads the
+    files instead of recomputing, possibly differently partitioned, upstream stages)
+    and the write is columnar, unlike the row serialisation of ``checkpoint()``."""
+    base = checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{base}/matchday-{label}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
