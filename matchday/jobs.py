@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators import profiling, quality
 from matchday.operators.relational import truncate_text
-from matchday.plans import activity, dimensions, facts, identity, players, reconciliation, results, warehouse
+from matchday.plans import activity, dimensions, facts, forecast, identity, players, reconciliation, results, warehouse
 from matchday.schemas import FEEDS, Season, schema
 from matchday.session import table_path
 from matchday.sources import api_documents as api
@@ -557,3 +557,15 @@ def stream_play_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def stream_event_counts_watermarked(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     return streams.stream_event_counts_watermarked(spark, feeds_dir, f.fixtures, pattern="match_events.parquet")
+
+
+# Forecasting.
+
+
+def fantasy_points_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each fantasy player's forecast points for the next match; the held-out error
+    of the model and of the five-gameweek-average baseline is written apart."""
+    f = Feeds(spark, feeds_dir)
+    result = forecast.fantasy_points_forecast(f.fantasy_gameweeks, f.player_id_map, f.player_match_stats, f.fixtures)
+    load_table(spark, result.holdout, "fantasy_forecast_holdout", area="models")
+    return load_table(spark, result.forecasts, "fantasy_forecast", area="models")

@@ -215,7 +215,7 @@ def team_leagues(team_profiles: DataFrame) -> DataFrame:
 def dim_squads(squads: DataFrame, team_profiles: DataFrame, season: Season = Season()) -> DataFrame:
     """Every squad listing (repeats kept) with integer shirt number and the team's
     league, keyed densely by team and player."""
-    rows = squads.join(F.broadcast(team_leagues(team_profiles)), "team_id", "left").select(
+    rows = squads.join(team_leagues(team_profiles), "team_id", "left").select(
         lenient_int("number").alias("player_squad_number"), "player_id", "team_id", "league_id"
     )
     keyed = with_surrogate_key(rows, "squad_submit_id", ["team_id", "player_id"])

@@ -207,7 +207,7 @@ STAGE_FANTASY_GAMEWEEKS_SQL = _stage_fantasy_sql()
 def crosswalk_coverage(squads: DataFrame, id_map: DataFrame, ratings: DataFrame, team_profiles: DataFrame) -> DataFrame:
     """Per league (null is a group): squad players, those the id map links, those
     linked to a known ratings id, those linked to a fantasy id, and the unmapped."""
-    players = squads.select("player_id", "team_id").join(F.broadcast(team_leagues(team_profiles)), "team_id", "left")
+    players = squads.select("player_id", "team_id").join(team_leagues(team_profiles), "team_id", "left")
     pairs = players.select("league_id", "player_id").distinct()
     known = ratings.select(F.col("Player_id").alias("fifa_id")).distinct().withColumn("known", F.lit(True))
     links = id_map.select(F.col("player_original_id").alias("player_id"), "fifa_id", "fantasy_id").join(

@@ -245,3 +245,35 @@ def test_truncation_is_idempotent_on_events(spark, sf001):
     once = jobs.truncate_long_text(spark, sf001, width=64)
     twice, _ = truncate_text(once, 64)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_forecast_beats_the_recent_average_on_held_out_gameweeks(spark, sf001):
+    from matchday.plans import forecast
+    from matchday.sources.feeds import Feeds
+
+    f = Feeds(spark, sf001)
+    result = forecast.fantasy_points_forecast(f.fantasy_gameweeks, f.player_id_map, f.player_match_stats, f.fixtures)
+    h = result.holdout.first()
+    assert h.rows > 100 and h.model_rmse < h.baseline_rmse
+    fc = result.forecasts
+    assert fc.count() == fc.select("fantasy_id").distinct().count() > 0
+    assert fc.where("forecast_points < 0 or forecast_points is null").count() == 0
+
+
+def test_keyed_fetch_records_errors_and_spaces_requests(spark):
+    import time as _time
+
+    from matchday.sources.fetch import keyed_fetch
+
+    # A made-up provider: key 3 fails, others answer with a small document.
+    def fetch(key):
+        if key == 3:
+            raise ConnectionError("reset")
+        return 200, '{"api":{"results":1,"key":%d}}' % key
+
+    keys = spark.createDataFrame([(1,), (2,), (3,), (2,), (None,)], "k bigint")
+    start = _time.monotonic()
+    rows = {r.request_key: r for r in keyed_fetch(keys, "k", fetch, min_interval=0.2, partitions=1).collect()}
+    assert _time.monotonic() - start >= 0.4
+    assert set(rows) == {1, 2, 3}
+    assert rows[1].http_status == 200 and rows[3].http_status is None and "ConnectionError" in rows[3].error
