@@ -25,7 +25,8 @@ def _stamp(df: DataFrame, season: Season) -> DataFrame:
 
 def league_names(fixtures: DataFrame) -> DataFrame:
     """One name per league among current fixtures (smallest by binary order)."""
-    return current_fixtures(fixtures).groupBy("league_id").agg(F.min("league_name").alias("league_name"))
+    return current_fixtures(fixtures, "league_id", "league_name").groupBy("league_id").agg(
+        F.min("league_name").alias("league_name"))
 
 
 def dim_league(fixtures: DataFrame, season: Season = Season()) -> DataFrame:
@@ -175,7 +176,8 @@ FROM current_fixtures
 def dim_rounds(fixtures: DataFrame, season: Season = Season()) -> DataFrame:
     """First and last UTC match date of every round label in each league (null
     label included, with null dates), keyed densely by start date, league and label."""
-    cur = current_fixtures(fixtures).select("league_id", "round", epoch_to_date("event_timestamp").alias("d"))
+    cur = current_fixtures(fixtures, "league_id", "round", "event_timestamp").select(
+        "league_id", "round", epoch_to_date("event_timestamp").alias("d"))
     agg = cur.groupBy("league_id", "round").agg(F.min("d").alias("start"), F.max("d").alias("end"))
     rows = agg.select(
         F.col("round").alias("fixture_round_description"),
@@ -232,7 +234,8 @@ def dim_lineup_desc(fixtures: DataFrame, team_profiles: DataFrame, lineup_teams:
     """Per current match, each side's profile name, formation and coach. Lineups
     attach by match and the exact profile name; a differently spelled lineup key
     leaves that side empty but keeps the match."""
-    cur = current_fixtures(fixtures).select("fixture_id", "homeTeam_team_id", "awayTeam_team_id")
+    cur = current_fixtures(fixtures, "homeTeam_team_id", "awayTeam_team_id").select(
+        "fixture_id", "homeTeam_team_id", "awayTeam_team_id")
     names = team_names(team_profiles)
     lineups = lineup_teams.select("fixture_id", "team_name", "formation", "coach_id", "coach")
 

@@ -59,7 +59,8 @@ def _stat_columns() -> list[tuple[str, bool]]:
 def fact_match_teams(match_statistics: DataFrame, fixtures: DataFrame, season: Season = Season()) -> DataFrame:
     """16 home/away statistic pairs per match with both team ids. Missing counts
     mean zero (pass percentage becomes the text '0'); possession stays null."""
-    teams = current_fixtures(fixtures).select("fixture_id", "awayTeam_team_id", "homeTeam_team_id")
+    teams = current_fixtures(fixtures, "awayTeam_team_id", "homeTeam_team_id").select(
+        "fixture_id", "awayTeam_team_id", "homeTeam_team_id")
     joined = match_statistics.join(teams, "fixture_id", "left")
     stats = []
     for name, is_text in _stat_columns():
@@ -78,7 +79,7 @@ def fact_match_events(match_events: DataFrame, fixtures: DataFrame, season: Seas
     """Each distinct event with assist, detail, type, minute, stoppage minute, the
     shown kick-off time and the event's clock time (kick-off + minutes, one hour
     later), keyed densely by match and event time."""
-    kick = current_fixtures(fixtures).select("fixture_id", F.col("event_timestamp").alias("kickoff"))
+    kick = current_fixtures(fixtures, "event_timestamp").select("fixture_id", F.col("event_timestamp").alias("kickoff"))
     ev = distinct_events(match_events).join(kick, "fixture_id", "left")
     rows = ev.select(
         "fixture_id", "player_id", "team_id", F.col("assist_id").alias("assist_player_id"),
@@ -111,7 +112,7 @@ def fact_season_players(squads: DataFrame, season_stats: DataFrame, id_map: Data
     The competition filter is an inner join (the reference's left join followed by a
     filter on the right side); the league is the one whose name the stats carry.
     """
-    leagues = current_fixtures(fixtures).groupBy("league_name").agg(F.min("league_id").alias("league_id"))
+    leagues = current_fixtures(fixtures, "league_name", "league_id").groupBy("league_name").agg(F.min("league_id").alias("league_id"))
     stats = season_stats.distinct().join(
         F.broadcast(leagues), F.col("league") == F.col("league_name")
     ).select("player_id", "team_id", "league_id", *[F.col(c).alias(f"season_{c}") for c in SEASON_MEASURES])
@@ -198,7 +199,7 @@ def fact_match_players(squads: DataFrame, player_match_stats: DataFrame, fixture
     squad before the fan-out to appearances.
     """
     stats = current_player_match_stats(player_match_stats).withColumnRenamed("fous_drawn", "fouls_drawn")
-    kick = current_fixtures(fixtures).select("fixture_id", "event_timestamp")
+    kick = current_fixtures(fixtures, "event_timestamp").select("fixture_id", "event_timestamp")
     fantasy = fantasy_gameweeks.select(
         suffix_id("name").alias("fantasy_id"),
         iso_to_timestamp("kickoff_time").alias("kick_ntz"),

@@ -48,7 +48,7 @@ def gameweek_history(fantasy_gameweeks: DataFrame, id_map: DataFrame, player_mat
     )
     real = current_player_match_stats(
         player_match_stats.select("fixture_id", "player_id", "updateAt", "rating", "shots_total", "minutes_played")
-    ).join(current_fixtures(fixtures).select("fixture_id", "event_timestamp"), "fixture_id").join(
+    ).join(current_fixtures(fixtures, "event_timestamp").select("fixture_id", "event_timestamp"), "fixture_id").join(
         id_map.where(F.col("fantasy_id").isNotNull()).select(F.col("player_original_id").alias("player_id"), "fantasy_id"),
         "player_id",
     ).select(

@@ -120,7 +120,7 @@ def appearance_match_keys(player_match_stats: DataFrame, fixtures: DataFrame, sq
     """Per current appearance (and squad row of the player): initial-plus-surname key
     and the unshifted UTC kick-off."""
     stats = current_player_match_stats(player_match_stats.select("fixture_id", "player_id", "updateAt"))
-    kick = current_fixtures(fixtures).select("fixture_id", "event_timestamp")
+    kick = current_fixtures(fixtures, "event_timestamp").select("fixture_id", "event_timestamp")
     names = squads.select("player_id", "firstname", "lastname")
     rows = stats.join(kick, "fixture_id", "left").join(names, "player_id", "left")
     return rows.select(
@@ -257,7 +257,7 @@ def fantasy_join_match_rate(fantasy_gameweeks: DataFrame, id_map: DataFrame, pla
     mapped = id_map.where(F.col("fantasy_id").isNotNull()).select("fantasy_id", "player_original_id")
     in_map = mapped.select("fantasy_id").distinct().withColumn("in_map", F.lit(True))
     appear = current_player_match_stats(player_match_stats.select("fixture_id", "player_id", "updateAt")).join(
-        current_fixtures(fixtures).select("fixture_id", "event_timestamp"), "fixture_id"
+        current_fixtures(fixtures, "event_timestamp").select("fixture_id", "event_timestamp"), "fixture_id"
     )
     seen = mapped.join(appear, mapped.player_original_id == appear.player_id).select(
         "fantasy_id", epoch_to_timestamp("event_timestamp").alias("kickoff")

@@ -13,14 +13,31 @@ from pyspark.sql import functions as F
 from matchday.operators.relational import latest_per_key
 
 
-def current_fixtures(fixtures: DataFrame) -> DataFrame:
-    """Per fixture_id, the row with the greatest fetched_at (copies collapse)."""
-    return latest_per_key(fixtures, ["fixture_id"], ["fetched_at"])
+def _needed(columns: tuple[str, ...], extra: tuple[str, ...] = ()) -> list[str]:
+    return list(dict.fromkeys(["fixture_id", "fetched_at", *extra, *columns]))
 
 
-def played_matches(fixtures: DataFrame) -> DataFrame:
-    """Current rows with status FT and both goal counts known."""
-    return current_fixtures(fixtures).where(
+def current_fixtures(fixtures: DataFrame, *columns: str) -> DataFrame:
+    """Per fixture_id, the row with the greatest fetched_at (copies collapse).
+
+    Naming the ``columns`` a job needs keeps column pruning: rows that tie on
+    (fixture_id, fetched_at) are copies, so the latest row over those columns equals
+    the latest full row restricted to them, and the scan reads only them."""
+    df = fixtures.select(*_needed(columns)) if columns else fixtures
+    return latest_per_key(df, ["fixture_id"], ["fetched_at"])
+
+
+PLAYED_COLUMNS = (
+    "league_id", "event_timestamp", "homeTeam_team_id", "awayTeam_team_id", "goalsHomeTeam", "goalsAwayTeam",
+)
+
+
+def played_matches(fixtures: DataFrame, *columns: str) -> DataFrame:
+    """Current rows with status FT and both goal counts known (with ``columns``, only
+    those plus the match's league, kick-off, teams and goals)."""
+    cur = current_fixtures(fixtures, *_needed(columns, ("statusShort", *PLAYED_COLUMNS))) if columns else \
+        current_fixtures(fixtures, "statusShort", *PLAYED_COLUMNS)
+    return cur.where(
         (F.col("statusShort") == "FT") & F.col("goalsHomeTeam").isNotNull() & F.col("goalsAwayTeam").isNotNull()
     )
 

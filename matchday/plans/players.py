@@ -32,7 +32,7 @@ def distinct_events(match_events: DataFrame) -> DataFrame:
 
 
 def _fixture_league(fixtures: DataFrame) -> DataFrame:
-    return current_fixtures(fixtures).select("fixture_id", "league_id")
+    return current_fixtures(fixtures, "league_id").select("fixture_id", "league_id")
 
 
 def top_scorers(match_events: DataFrame, fixtures: DataFrame, top: int = 10) -> DataFrame:
@@ -74,7 +74,7 @@ def player_contributions_per90(player_match_stats: DataFrame, fixtures: DataFram
         player_match_stats.select("fixture_id", "player_id", "team_id", "updateAt", "minutes_played",
                                   "goals_total", "goals_assists")
     )
-    played = played_matches(fixtures).select("fixture_id", "league_id")
+    played = played_matches(fixtures, "league_id").select("fixture_id", "league_id")
     agg = stats.join(played, "fixture_id").groupBy("player_id", "team_id", "league_id").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.coalesce(F.sum("minutes_played"), F.lit(0)).cast("bigint").alias("minutes"),
@@ -136,7 +136,7 @@ SELECT league_id, period, goals, (goals / sum(goals) OVER (PARTITION BY league_i
 def referee_card_rates(fixtures: DataFrame, match_events: DataFrame) -> DataFrame:
     """Per referee (text as written, null excluded): played matches, yellow and red
     cards in them and cards per match."""
-    matches = played_matches(fixtures).where(F.col("referee").isNotNull()).select("fixture_id", "referee")
+    matches = played_matches(fixtures, "referee").where(F.col("referee").isNotNull()).select("fixture_id", "referee")
     cards = distinct_events(
         match_events.where((F.col("type") == "Card") & F.col("detail").isin("Yellow Card", "Red Card"))
     )
@@ -179,7 +179,8 @@ def _number(text_col: str):
 def team_style_profile(match_statistics: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Per team, averages per match of possession, passes, pass accuracy, shots and
     corners from the staged match statistics (one sample per side of each match)."""
-    teams = current_fixtures(fixtures).select("fixture_id", "homeTeam_team_id", "awayTeam_team_id")
+    teams = current_fixtures(fixtures, "homeTeam_team_id", "awayTeam_team_id").select(
+        "fixture_id", "homeTeam_team_id", "awayTeam_team_id")
     joined = match_statistics.join(teams, "fixture_id")
 
     def side(prefix: str, team_col: str):
@@ -209,7 +210,7 @@ def player_rolling_form(player_match_stats: DataFrame, fixtures: DataFrame, wind
     stats = current_player_match_stats(
         player_match_stats.select("fixture_id", "player_id", "updateAt", "rating")
     ).withColumn("rating", F.col("rating").try_cast("decimal(18,6)")).where(F.col("rating").isNotNull())
-    kickoff = current_fixtures(fixtures).select("fixture_id", "event_timestamp").where(
+    kickoff = current_fixtures(fixtures, "event_timestamp").select("fixture_id", "event_timestamp").where(
         F.col("event_timestamp").isNotNull()
     )
     rows = stats.join(kickoff, "fixture_id")
@@ -241,7 +242,8 @@ def goalkeeper_clean_sheets(player_match_stats: DataFrame, fixtures: DataFrame,
     keepers = current_player_match_stats(
         player_match_stats.select("fixture_id", "player_id", "team_id", "updateAt", "position", "minutes_played")
     ).where(F.col("position") == "G")
-    played = played_matches(fixtures).select("fixture_id", "homeTeam_team_id", "goalsHomeTeam", "goalsAwayTeam")
+    played = played_matches(fixtures, "homeTeam_team_id").select(
+        "fixture_id", "homeTeam_team_id", "goalsHomeTeam", "goalsAwayTeam")
     rows = keepers.join(played, "fixture_id")
     conceded = F.when(F.col("team_id") == F.col("homeTeam_team_id"), F.col("goalsAwayTeam")).otherwise(
         F.col("goalsHomeTeam")
@@ -275,7 +277,7 @@ def player_appearance_streaks(player_match_stats: DataFrame, fixtures: DataFrame
     player's run is a group of appearances whose sequence number minus its own
     appearance index is constant.
     """
-    played = played_matches(fixtures)
+    played = played_matches(fixtures, "event_timestamp")
     sides = played.select(
         "fixture_id", "event_timestamp",
         F.explode(F.array("homeTeam_team_id", "awayTeam_team_id")).alias("team_id"),

@@ -82,7 +82,8 @@ def season_stats_reconciliation(season_stats: DataFrame, player_match_stats: Dat
     """Per provider season row of a league seen in the fixtures: appearances, minutes
     and goals as the provider totals them and as summed from current match
     statistics of FT matches in that league (by name) and team."""
-    final = current_fixtures(fixtures).where(F.col("statusShort") == "FT").select("fixture_id", "league_name")
+    final = current_fixtures(fixtures, "statusShort", "league_name").where(F.col("statusShort") == "FT").select(
+        "fixture_id", "league_name")
     stats = current_player_match_stats(
         player_match_stats.select("fixture_id", "player_id", "team_id", "updateAt", "minutes_played", "goals_total")
     )
@@ -174,6 +175,6 @@ def approx_distinct_players(player_match_stats: DataFrame, fixtures: DataFrame,
     """Approximate distinct players per league (HyperLogLog++ sketches merged across
     partitions; ``rsd`` is the relative standard deviation). Rows of matches without
     a fixture row form the null league."""
-    leagues = current_fixtures(fixtures).select("fixture_id", "league_id")
+    leagues = current_fixtures(fixtures, "league_id").select("fixture_id", "league_id")
     rows = player_match_stats.select("fixture_id", "player_id").join(leagues, "fixture_id", "left")
     return rows.groupBy("league_id").agg(F.approx_count_distinct("player_id", rsd).cast("double").alias("approx_players"))

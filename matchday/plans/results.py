@@ -34,7 +34,7 @@ def _points_aggregates():
 def team_points_table(fixtures: DataFrame) -> DataFrame:
     """Per league and team: played, won, drawn, lost, goals for and against, goal
     difference and points (3 per win, 1 per draw) over played matches."""
-    agg = team_sides(played_matches(fixtures)).groupBy("league_id", "team_id").agg(*_points_aggregates())
+    agg = team_sides(played_matches(fixtures, "league_id")).groupBy("league_id", "team_id").agg(*_points_aggregates())
     return agg.select(
         "league_id", "team_id", "played", "won", "drawn", "lost", "goals_for", "goals_against",
         (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
@@ -87,7 +87,7 @@ def team_form_last5(fixtures: DataFrame) -> DataFrame:
     shuffle (a partial window group limit), so a team with very many matches does not
     overload one task.
     """
-    sides = team_sides(played_matches(fixtures)).withColumn(
+    sides = team_sides(played_matches(fixtures, "league_id")).withColumn(
         "letter",
         F.when(F.col("goals_for") > F.col("goals_against"), "W")
         .when(F.col("goals_for") == F.col("goals_against"), "D")
@@ -201,7 +201,10 @@ def team_fixtures_preview(fixtures: DataFrame, team_id: int = 2000000033, n: int
     The filter reaches the Parquet scan and the ordered limit is a top-n per partition,
     so only ``n`` rows ever leave a task.
     """
-    mine = current_fixtures(fixtures).where(
+    mine = current_fixtures(
+        fixtures, "league_id", "event_timestamp", "homeTeam_team_id", "awayTeam_team_id", "goalsHomeTeam",
+        "goalsAwayTeam", "statusShort",
+    ).where(
         (F.col("homeTeam_team_id") == F.lit(team_id)) | (F.col("awayTeam_team_id") == F.lit(team_id))
     )
     first = mine.orderBy("event_timestamp", "fixture_id").limit(n)
@@ -225,7 +228,8 @@ ORDER BY event_timestamp, fixture_id LIMIT 10
 def fixture_fetch_latency(fixtures: DataFrame, late_hours: float = 72.0) -> DataFrame:
     """Per league: how many hours after kick-off the fetch that produced each match's
     final FT row landed (min, interpolated median, max) and how many were late."""
-    final = current_fixtures(fixtures).where(F.col("statusShort") == "FT")
+    final = current_fixtures(fixtures, "league_id", "statusShort", "event_timestamp").where(
+        F.col("statusShort") == "FT")
     delay = (F.unix_micros("fetched_at") / F.lit(1_000_000) - F.col("event_timestamp")) / F.lit(3600.0)
     d = final.select("league_id", delay.cast("double").alias("delay_hours"))
     return d.groupBy("league_id").agg(
@@ -308,7 +312,7 @@ def team_elo_ratings(fixtures: DataFrame, start: float = 1500.0, factor: float =
     league, sorted within partitions and scanned by a streaming ``mapInPandas`` that
     holds only one league's ratings at a time.
     """
-    p = played_matches(fixtures).select(
+    p = played_matches(fixtures, "league_id").select(
         "league_id", "event_timestamp", "fixture_id", "homeTeam_team_id", "awayTeam_team_id",
         "goalsHomeTeam", "goalsAwayTeam",
     )

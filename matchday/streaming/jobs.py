@@ -97,7 +97,7 @@ def stream_match_events(spark: SparkSession, source: str, fixtures: DataFrame,
     rows already appended by an earlier batch (exact repeats) are skipped, however
     late they arrive."""
     ckpt, target = stream_location(spark, "match_events", f"{source}|{pattern}")
-    kick = current_fixtures(fixtures).select("fixture_id", F.col("event_timestamp").alias("kickoff"))
+    kick = current_fixtures(fixtures, "event_timestamp").select("fixture_id", F.col("event_timestamp").alias("kickoff"))
     stream = read_feed_stream(spark, source, "match_events", files_per_batch, pattern)
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +143,7 @@ def stream_live_scores(spark: SparkSession, source: str, fixtures: DataFrame,
     goals = events.where((F.col("type") == "Goal") & F.col("detail").isin(*GOALS)).dropDuplicates()
     running = goals.groupBy("fixture_id", "team_id").agg(F.count(F.lit(1)).alias("goals"))
     tally = _complete_aggregate(spark, "live_scores", f"{source}|{pattern}", running)
-    played = played_matches(fixtures).select(
+    played = played_matches(fixtures, "league_id").select(
         "fixture_id", "homeTeam_team_id", "awayTeam_team_id", F.col("goalsHomeTeam").alias("goals_home"),
         F.col("goalsAwayTeam").alias("goals_away"),
     )
@@ -186,7 +186,7 @@ def stream_event_counts_watermarked(spark: SparkSession, source: str, fixtures:
     emitted once the watermark (latest fetch time seen minus ``lateness``) passes its
     end; events later than that are dropped by design of the lateness limit."""
     ckpt, target = stream_location(spark, "event_counts", f"{source}|{pattern}")
-    leagues = current_fixtures(fixtures).select("fixture_id", "league_id")
+    leagues = current_fixtures(fixtures, "league_id").select("fixture_id", "league_id")
     events = read_feed_stream(spark, source, "match_events", files_per_batch, pattern)
     counted = (
         events.withWatermark("fetched_at", lateness)
