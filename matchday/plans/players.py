@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.operators.keys import sequence_within_groups
 from matchday.operators.relational import latest_per_key
 from matchday.plans.matches import CURRENT_FIXTURES_SQL, PLAYED_MATCHES_SQL, current_fixtures, played_matches
 
@@ -282,8 +283,11 @@ def player_appearance_streaks(player_match_stats: DataFrame, fixtures: DataFrame
         "fixture_id", "event_timestamp",
         F.explode(F.array("homeTeam_team_id", "awayTeam_team_id")).alias("team_id"),
     )
-    seq = sides.withColumn(
-        "seq", F.row_number().over(Window.partitionBy("team_id").orderBy("event_timestamp", "fixture_id"))
+    # A club may play a large share of all matches: its sequence is built from weekly
+    # buckets rather than one window over all its matches.
+    seq = sequence_within_groups(
+        sides, "seq", ["team_id"], ["event_timestamp", "fixture_id"],
+        F.floor(F.coalesce(F.col("event_timestamp"), F.lit(-1)) / F.lit(7 * 86400)),
     )
     appeared = player_match_stats.select("fixture_id", "player_id", "team_id").where(
         F.col("player_id").isNotNull()

@@ -124,3 +124,17 @@ def test_check_runner_reports_all_then_fails(spark):
     report = {r["label"]: r["passed"] for r in err.value.report}
     assert report == {"unique": False, "no_nulls": False, "rows": True}
     assert F is not None
+
+
+def test_sequence_within_groups_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from matchday.operators.keys import sequence_within_groups
+
+    # One hot group with most rows, a few small ones, a null ordering value.
+    rows = [(0, i * 3601, i) for i in range(400)] + [(g, i * 7200, i) for g in (1, 2) for i in range(7)]
+    rows.append((3, None, 99))
+    df = spark.createDataFrame(rows, "g int, ts bigint, id int")
+    got = sequence_within_groups(df, "seq", ["g"], ["ts", "id"], F.floor(F.coalesce("ts", F.lit(-1)) / 86400))
+    expected = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("ts", "id")).cast("bigint"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.select(*got.columns).collect()), key=repr)
