@@ -142,3 +142,23 @@ SELECT userid, level, valid_from, lead(valid_from) OVER (PARTITION BY userid ORD
        lead(valid_from) OVER (PARTITION BY userid ORDER BY run) IS NULL AS is_current, firstname, lastname, gender
 FROM p
 """
+
+
+def merge_user_history(history: DataFrame, new_log: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+    """Fold newly arrived log rows into an existing user-level history.
+
+    Closed periods stay as they are. Each user's current period is turned back into
+    one seed row (its start, level and the names of its last row) and re-derived
+    together with the user's new rows: a continuing level extends it, a change closes
+    it at the new period's first hit. New rows must be later than the hits already
+    folded into the history (the log is appended in time order)."""
+    current = history.where(F.col("is_current"))
+    seeds = current.select(
+        "userid", F.col("valid_from").alias("ts"), "level", "firstname", "lastname", "gender",
+    )
+    fresh = new_log.where(F.col("userid").isNotNull()).select(
+        "userid", "ts", "level", "firstname", "lastname", "gender"
+    )
+    rebuilt = dim_users_history(seeds.unionByName(fresh), bucket_ms)
+    closed = history.where(~F.col("is_current"))
+    return closed.unionByName(rebuilt)

@@ -105,7 +105,10 @@ def stream_match_events(spark: SparkSession, source: str, fixtures: DataFrame,
         rows = batch.distinct().withColumn("_key", _row_key(batch))
         earlier = [p for p in _batch_folders(s, target) if not p.rstrip("/").endswith(f"batch={batch_id}")]
         if earlier:
-            seen = s.read.parquet(*earlier).select("_key")
+            # Only earlier events of the matches in this batch can be repeats; batches
+            # are stored sorted by match, so row-group statistics prune the rest.
+            matches = rows.select("fixture_id").distinct()
+            seen = s.read.parquet(*earlier).join(matches, "fixture_id", "left_semi").select("_key")
             rows = rows.join(seen, "_key", "left_anti")
         out = rows.join(kick, "fixture_id", "left").select(
             "_key", "fixture_id", "team_id", "player_id", F.col("assist_id").alias("assist_player_id"),
@@ -113,7 +116,7 @@ def stream_match_events(spark: SparkSession, source: str, fixtures: DataFrame,
             F.col("elapsed").alias("event_match_minute"), F.col("elapsed_plus").alias("event_match_minute_plus"),
             event_clock("kickoff", "elapsed", "elapsed_plus").alias("event_timestamp"), "fetched_at",
         )
-        out.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        out.sortWithinPartitions("fixture_id").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(append), ckpt)
     folders = _batch_folders(spark, target)

@@ -277,3 +277,16 @@ def test_keyed_fetch_records_errors_and_spaces_requests(spark):
     assert _time.monotonic() - start >= 0.4
     assert set(rows) == {1, 2, 3}
     assert rows[1].http_status == 200 and rows[3].http_status is None and "ConnectionError" in rows[3].error
+
+
+def test_user_history_merge_equals_full_history(spark, sf001):
+    from matchday.plans import activity
+    from matchday.sources.feeds import Feeds
+
+    log = Feeds(spark, sf001).play_log.where(F.col("userid").isNotNull())
+    cut = log.select(F.percentile_approx("ts", 0.5)).first()[0]
+    early = log.where(F.col("ts") <= cut)
+    late = log.where(F.col("ts") > cut)
+    merged = activity.merge_user_history(activity.dim_users_history(early), late)
+    full = activity.dim_users_history(log)
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
