@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchday.operators import profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import activity, dimensions, facts, forecast, identity, players, reconciliation, results, warehouse
-from matchday.schemas import FEEDS, Season, schema
+from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
 from matchday.session import table_path
 from matchday.sources import api_documents as api
 from matchday.sources.csv_folder import read_csv_folder, write_csv_per_value
@@ -419,6 +419,24 @@ def approx_distinct_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reconciliation.approx_distinct_players(f.player_match_stats, f.fixtures)
 
 
+# Reference SQL of the profiling and quality jobs above, generated from the declared
+# schemas of the tables they are bound to.
+_STATS = columns("player_match_stats")
+_STATS_COLUMNS = [c for c, _ in _STATS]
+_STATS_NUMERIC = [c for c, t in _STATS if is_numeric_type(t)]
+PROFILE_COLUMNS_SQL = profiling.profile_columns_sql("player_match_stats", _STATS)
+PROFILE_NUMERIC_SQL = profiling.profile_numeric_sql("player_match_stats", _STATS_NUMERIC)
+MISSING_BY_COLUMN_SQL = profiling.missing_by_column_sql("player_match_stats", _STATS_COLUMNS)
+DUPLICATE_COUNT_SQL = profiling.duplicate_count_sql("player_match_stats")
+MISSING_OVERALL_SQL = profiling.missing_overall_sql("player_match_stats", _STATS_COLUMNS)
+MISSING_PATTERNS_SQL = profiling.missing_patterns_sql("player_match_stats", _STATS_COLUMNS)
+COMPLETENESS_GATE_SQL = quality.completeness_gate_sql("player_match_stats", "fixture_id", _STATS_COLUMNS, 50.0)
+CHECK_NOT_NULL_SQL = quality.check_not_null_sql("fixtures", [c for c, _ in columns("fixtures")])
+CHECK_PRIMARY_KEY_SQL = quality.check_primary_key_sql("fixtures", "fixture_id")
+CHECK_FOREIGN_KEY_SQL = quality.check_foreign_key_sql("player_match_stats", "player_id", "squad_players", "player_id")
+TABLE_KEY_COUNTS_SQL = quality.table_key_counts_sql({name: columns(name)[0][0] for name in FEEDS})
+
+
 # Reconciliation.
 
 

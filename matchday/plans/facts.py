@@ -113,11 +113,13 @@ def fact_season_players(squads: DataFrame, season_stats: DataFrame, id_map: Data
     filter on the right side); the league is the one whose name the stats carry.
     """
     leagues = current_fixtures(fixtures, "league_name", "league_id").groupBy("league_name").agg(F.min("league_id").alias("league_id"))
-    stats = season_stats.distinct().join(
+    # Rows equal in (league, player, team) are copies, so projecting before removing
+    # repeats gives the same rows while shuffling only the needed columns.
+    stats = season_stats.select("player_id", "team_id", "league", *SEASON_MEASURES).distinct().join(
         F.broadcast(leagues), F.col("league") == F.col("league_name")
     ).select("player_id", "team_id", "league_id", *[F.col(c).alias(f"season_{c}") for c in SEASON_MEASURES])
     players = squads.select("player_id").distinct()
-    rated = ratings.distinct().select(
+    rated = ratings.select(
         F.col("Player_id").alias("fifa_id"),
         F.col("Overall").alias("fifa_Overall"), F.col("Potential").alias("fifa_Potential"),
         F.col("Value").alias("fifa_Value"), F.col("Wage").alias("fifa_Wage"),
@@ -126,7 +128,7 @@ def fact_season_players(squads: DataFrame, season_stats: DataFrame, id_map: Data
         "Work_Rate",
         *[base_rating(c).alias(f"fifa_{c}_rating") for c in RATING_POSITIONS],
         *[lenient_int(c).alias(f"fifa_{c}_rating") for c in RATING_SKILLS],
-    )
+    ).distinct()
     fantasy = fantasy_season.select(
         F.col("player_id").alias("fantasy_id"),
         F.col("total_points").try_cast("int").alias("fantasy_total_points"),

@@ -328,3 +328,27 @@ SELECT player_id, team_id, sum(length)::BIGINT AS appearances, max(length)::BIGI
        arg_max(end_fixture, length * 1000000000 - first_seq) AS streak_end_fixture
 FROM islands GROUP BY player_id, team_id
 """
+
+
+def _team_style_sql() -> str:
+    from matchday.sources.api_documents import STAGE_MATCH_STATISTICS_SQL
+
+    def side(prefix: str, team: str) -> str:
+        def num(c: str) -> str:
+            return f"TRY_CAST(replace({c}_{prefix}, '%', '') AS DOUBLE)"
+
+        return (f"SELECT f.{team} AS team_id, {num('Ball_Possession')} AS possession, "
+                f"Total_Passes_{prefix}::DOUBLE AS passes, {num('Passes_Percent')} AS pass_pct, "
+                f"Total_Shots_{prefix}::DOUBLE AS shots, Corner_Kicks_{prefix}::DOUBLE AS corners "
+                f"FROM stats s JOIN current_fixtures f USING (fixture_id)")
+
+    return f"""
+WITH {CURRENT_FIXTURES_SQL}, stats AS ({STAGE_MATCH_STATISTICS_SQL}),
+samples AS ({side('home', 'homeTeam_team_id')} UNION ALL {side('away', 'awayTeam_team_id')})
+SELECT team_id, count(*)::BIGINT AS matches, avg(possession) AS avg_possession, avg(passes) AS avg_passes,
+       avg(pass_pct) AS avg_pass_pct, avg(shots) AS avg_shots, avg(corners) AS avg_corners
+FROM samples GROUP BY team_id
+"""
+
+
+TEAM_STYLE_PROFILE_SQL = _team_style_sql()

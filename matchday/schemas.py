@@ -6,6 +6,7 @@ share one source of truth.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -130,6 +131,20 @@ def statistic_stem(name: str) -> str:
     return "Passes_Percent" if name == "Passes %" else name.replace(" ", "_")
 
 
+def columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a feed in declared order, without a Spark session; the
+    type is Spark's SQL type name as written in the declaration."""
+    parts = re.split(r",\s*(?![^()]*\))", FEEDS[name])
+    return [tuple(p.strip().split(" ", 1)) for p in parts]
+
+
+NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
+
+def is_numeric_type(type_name: str) -> bool:
+    return type_name in NUMERIC_TYPES or type_name.startswith("decimal")
+
+
 def schema(name: str) -> StructType:
     """The declared StructType of a feed table."""
     parsed = _parse_datatype_string(FEEDS[name])
