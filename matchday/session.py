@@ -1,12 +1,13 @@
 """Session-level settings: the shared checkpoint folder and the warehouse location.
 
 The checkpoint folder is the one the cluster names in ``spark.checkpoint.dir``; jobs
-never invent a machine-local folder. Written tables go under
+invent a machine-local folder only for a local-mode session that names none. Written tables go under
 ``spark.matchday.warehouse.dir`` when it is set, else under the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared folder to name; its own scratch
+        # folder is reachable by every task.
+        conf = tempfile.mkdtemp(prefix="matchday-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 

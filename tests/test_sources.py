@@ -73,6 +73,7 @@ def test_lineups_split_into_starters_and_substitutes(spark):
     import datetime as dt
     import json
 
+    # Made-up lineups: team names, coach and player names are invented for the test.
     def team(tid, n0):
         players = [{"team_id": tid, "player_id": n0 + i, "player": f"P. N{i}", "number": i, "pos": "M"} for i in range(18)]
         return {"coach": "C. Oach", "coach_id": 7, "formation": "4-4-2", "startXI": players[:11],
