@@ -487,16 +487,11 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str, season: Season = Seas
 
 
 def warehouse_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Run the default checks on the written warehouse tables (refreshing them first
-    when they are missing); reports every check, then raises if any failed."""
+    """Refresh the warehouse from these feeds, run the default checks on the written
+    tables, report every check, then raise if any failed."""
+    refresh_warehouse(spark, feeds_dir)
     target = table_path(spark, "warehouse")
-    tables = {}
-    for name in warehouse.TABLES:
-        try:
-            tables[name] = spark.read.parquet(f"{target}/{name}")
-        except Exception:
-            refresh_warehouse(spark, feeds_dir)
-            return warehouse_quality_report(spark, feeds_dir)
+    tables = {warehouse.TABLE_JOBS[name]: spark.read.parquet(f"{target}/{name}") for name in warehouse.TABLES}
     checks = warehouse.default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
     return quality.run_checks(tables, checks)
 

@@ -26,6 +26,16 @@ TABLES = [
     "factGameweekMetricsTeams", "factGameweekMetricsPlayers", "factFixtureEvents",
 ]
 
+# The job that builds each table; reports name tables by their job.
+TABLE_JOBS = {
+    "dimLeague": "dim_league", "dimTeams": "dim_teams", "dimPlayers": "dim_players", "dimStandings": "dim_standings",
+    "dimFixtures": "dim_fixtures", "dimRounds": "dim_rounds", "dimSquads": "dim_squads",
+    "dimGameweekLineupDesc": "dim_lineup_desc", "dimGameweekLineupPlayers": "dim_lineup_players",
+    "factSeasonMetricsTeams": "fact_season_teams", "factSeasonMetricsPlayers": "fact_season_players",
+    "factGameweekMetricsTeams": "fact_match_teams", "factGameweekMetricsPlayers": "fact_match_players",
+    "factFixtureEvents": "fact_match_events",
+}
+
 
 def default_checks(tables: Iterable[str], first_columns: Mapping[str, str]) -> list[Check]:
     """For each table: its row count must equal the distinct count of its first
@@ -57,13 +67,14 @@ def write_tables(builders: Mapping[str, Callable[[], DataFrame]], target: str, n
 
 
 def table_report(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Rows written and distinct non-null values of the first column, per table."""
+    """Rows written and distinct non-null values of the first column, per table
+    (named by the job that builds it)."""
     parts = []
     for name, path in paths.items():
         df = spark.read.parquet(path)
         key = df.columns[0]
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("key_count"))
-                     .select(F.lit(name).alias("table_name"), "row_count", "key_count"))
+                     .select(F.lit(TABLE_JOBS.get(name, name)).alias("table_name"), "row_count", "key_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -77,8 +88,8 @@ def refresh_warehouse(spark: SparkSession, builders: Mapping[str, Callable[[], D
     quality checks over the written tables. Returns (sizes, check report)."""
     paths = write_tables(builders, target, season.null_token)
     sizes = table_report(spark, paths)
-    tables = {n: spark.read.parquet(p) for n, p in paths.items()}
-    checks = default_checks(paths, {n: t.columns[0] for n, t in tables.items()})
+    tables = {TABLE_JOBS.get(n, n): spark.read.parquet(p) for n, p in paths.items()}
+    checks = default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
     report = check_report(tables, checks)
     write_table(report, f"{target}/_quality_report", mode="overwrite")
     return sizes, report

@@ -214,7 +214,7 @@ def test_refresh_twice_gives_identical_tables(spark, sf001):
     snap = {n: sorted(map(tuple, spark.read.parquet(table_path(spark, "warehouse", n)).collect()), key=repr)
             for n in warehouse.TABLES}
     second = {r.table_name: (r.row_count, r.key_count) for r in jobs.refresh_warehouse(spark, sf001).collect()}
-    assert first == second and set(first) == set(warehouse.TABLES)
+    assert first == second and set(first) == set(warehouse.TABLE_JOBS.values())
     for n in warehouse.TABLES:
         assert sorted(map(tuple, spark.read.parquet(table_path(spark, "warehouse", n)).collect()), key=repr) == snap[n]
 
