@@ -49,6 +49,10 @@ def team_fixtures_preview(spark: SparkSession, feeds_dir: str, team_id: int = 20
     return results.team_fixtures_preview(Feeds(spark, feeds_dir).fixtures, team_id, n)
 
 
+def points_progression(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return results.points_progression(Feeds(spark, feeds_dir).fixtures)
+
+
 def fixture_fetch_latency(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return results.fixture_fetch_latency(Feeds(spark, feeds_dir).fixtures)
 

@@ -318,3 +318,51 @@ def team_elo_ratings(fixtures: DataFrame, start: float = 1500.0, factor: float =
     )
     ordered = p.repartition("league_id").sortWithinPartitions("league_id", "event_timestamp", "fixture_id")
     return ordered.mapInPandas(_elo_scan(start, factor), ELO_SCHEMA)
+
+
+def points_progression(fixtures: DataFrame) -> DataFrame:
+    """Team momentum through a season: per league, team and round label, the round's
+    played matches, points and goal difference and the running totals after it.
+
+    Rounds are ordered by the number at the end of their label ('Regular Season - 12'
+    -> 12), then by label; matches with no round label are left out. Results are
+    aggregated per team and round before the running window, which therefore sees one
+    row per team and round however many matches a club plays.
+    """
+    p = played_matches(fixtures, "league_id", "round").where(F.col("round").isNotNull())
+    sides = team_sides(p).join(p.select("fixture_id", "round"), "fixture_id")
+    per_round = sides.groupBy("league_id", "team_id", "round").agg(
+        F.count(F.lit(1)).alias("played"),
+        (F.lit(3) * F.count_if(F.col("goals_for") > F.col("goals_against"))
+         + F.count_if(F.col("goals_for") == F.col("goals_against"))).alias("points"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).cast("bigint").alias("goal_diff"),
+    ).withColumn("round_number", F.regexp_extract("round", r"([0-9]+)\s*$", 1).try_cast("int"))
+    running = Window.partitionBy("league_id", "team_id").orderBy(
+        F.col("round_number").asc_nulls_last(), F.col("round")
+    ).rowsBetween(Window.unboundedPreceding, 0)
+    return per_round.select(
+        "league_id", "team_id", "round", "round_number", "played", "points", "goal_diff",
+        F.sum("played").over(running).cast("bigint").alias("cum_played"),
+        F.sum("points").over(running).cast("bigint").alias("cum_points"),
+        F.sum("goal_diff").over(running).cast("bigint").alias("cum_goal_diff"),
+    )
+
+
+POINTS_PROGRESSION_SQL = f"""
+WITH {PLAYED_MATCHES_SQL},
+per_round AS (
+  SELECT s.league_id, s.team_id, p.round, count(*)::BIGINT AS played,
+         (3 * count(*) FILTER (WHERE s.gf > s.ga) + count(*) FILTER (WHERE s.gf = s.ga))::BIGINT AS points,
+         sum(s.gf - s.ga)::BIGINT AS goal_diff,
+         TRY_CAST(regexp_extract(p.round, '([0-9]+)\\s*$', 1) AS INTEGER) AS round_number
+  FROM sides s JOIN played p USING (fixture_id)
+  WHERE p.round IS NOT NULL
+  GROUP BY s.league_id, s.team_id, p.round
+)
+SELECT league_id, team_id, round, round_number, played, points, goal_diff,
+       sum(played) OVER w::BIGINT AS cum_played, sum(points) OVER w::BIGINT AS cum_points,
+       sum(goal_diff) OVER w::BIGINT AS cum_goal_diff
+FROM per_round
+WINDOW w AS (PARTITION BY league_id, team_id ORDER BY round_number NULLS LAST, round
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
