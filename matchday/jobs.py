@@ -16,7 +16,7 @@ from matchday.operators import profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import activity, dimensions, facts, forecast, identity, players, reconciliation, results, warehouse
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
-from matchday.session import table_path
+from matchday.session import freeze, table_path
 from matchday.sources import api_documents as api
 from matchday.sources.csv_folder import read_csv_folder, write_csv_per_value
 from matchday.sources.feeds import Feeds
@@ -465,17 +465,19 @@ def lineup_appearance_consistency(spark: SparkSession, feeds_dir: str) -> DataFr
 
 
 def stage_all(spark: SparkSession, responses: DataFrame) -> dict[str, DataFrame]:
-    """Parse every endpoint's documents once, write the staging tables and one
-    quarantine table (bad documents with their reason), and return the written
-    staging tables."""
-    parsed = {name: build(responses) for name, build in STAGING_BUILDERS.items()}
+    """Parse every response once (frozen as a table with its rejection reason),
+    write the staging tables and one quarantine table (bad documents with their
+    reason, and statistics documents that fail the completeness gate), and return the
+    written staging tables."""
+    classified = freeze(api.classify_all(responses), "staging")
+    parsed = {name: build(classified) for name, build in STAGING_BUILDERS.items()}
     builders = {name: (lambda d=d: d.docs) for name, d in parsed.items()}
     paths = warehouse.write_tables(builders, table_path(spark, "staging"), None)
-    quarantine = None
-    for name, docs in parsed.items():
-        if name != "staging_lineups_players":
-            quarantine = docs.quarantine if quarantine is None else quarantine.unionByName(docs.quarantine)
-    write_table(quarantine.distinct(), table_path(spark, "staging", "quarantine"))
+    rejected = classified.where(F.col("reason").isNotNull()).select(
+        "response_id", "endpoint", "league_id", "fixture_id", "reason", F.lit(None).cast("double").alias("missing_pct")
+    )
+    gate = parsed["staging_fixture_stats"].quarantine.where(F.col("reason") == "completeness")
+    write_table(rejected.unionByName(gate), table_path(spark, "staging", "quarantine"))
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 

@@ -68,22 +68,50 @@ class Documents:
     quarantine: DataFrame  # QUARANTINE_COLUMNS
 
 
+CLASSIFIED_COLUMNS = ["response_id", "endpoint", "league_id", "fixture_id", "fetched_at", "http_status", "doc",
+                      "reason"]
+
+
+def _reason(payload: Column) -> Column:
+    return (
+        F.when(F.col("http_status") != 200, F.lit("http_status"))
+        .when(F.col("doc").isNull(), F.lit("unparsable"))
+        .when(payload.isNull() | F.is_variant_null(payload), F.lit("no_payload"))
+    )
+
+
+def is_classified(df: DataFrame) -> bool:
+    return "doc" in df.columns and "reason" in df.columns
+
+
 def classify(responses: DataFrame, endpoint: str) -> DataFrame:
     """Responses of one endpoint with their parsed body and a rejection reason
     (null for a valid document). The body is parsed once: the reason is computed in a
     projection over the parsed value, which Catalyst keeps separate because it refers
-    to that value several times."""
+    to that value several times. Already classified responses pass through."""
+    if is_classified(responses):
+        return responses.where(F.col("endpoint") == F.lit(endpoint)).select(*CLASSIFIED_COLUMNS)
     rows = responses.where(F.col("endpoint") == F.lit(endpoint)).select(
         "response_id", "endpoint", "league_id", "fixture_id", "fetched_at", "http_status",
         F.try_parse_json("body").alias("doc"),
     )
-    payload = _payload("doc", endpoint)
-    reason = (
-        F.when(F.col("http_status") != 200, F.lit("http_status"))
-        .when(F.col("doc").isNull(), F.lit("unparsable"))
-        .when(payload.isNull() | F.is_variant_null(payload), F.lit("no_payload"))
+    return rows.withColumn("reason", _reason(_payload("doc", endpoint)))
+
+
+def classify_all(responses: DataFrame) -> DataFrame:
+    """Every response parsed once, with the rejection reason for its endpoint's
+    payload (null when valid). Freezing this table lets all staging tables and the
+    quarantine be built without parsing any body again."""
+    rows = responses.select(
+        "response_id", "endpoint", "league_id", "fixture_id", "fetched_at", "http_status",
+        F.try_parse_json("body").alias("doc"),
     )
-    return rows.withColumn("reason", reason)
+    payload = None
+    for endpoint in PAYLOAD_KEY:
+        branch = F.when(F.col("endpoint") == F.lit(endpoint), _payload("doc", endpoint))
+        payload = branch if payload is None else payload.when(F.col("endpoint") == F.lit(endpoint),
+                                                                 _payload("doc", endpoint))
+    return rows.withColumn("reason", _reason(payload))
 
 
 def latest_documents(responses: DataFrame, endpoint: str) -> Documents:
