@@ -6,10 +6,10 @@ written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as _dt
+import hashlib
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators import profiling, quality
@@ -521,7 +521,9 @@ def incremental_daily_refresh(spark: SparkSession, feeds_dir: str, season: Seaso
     merge them into the compacted feed state, rebuild the fourteen tables from that
     state and advance the watermark. Returns the sizes of the written tables and the
     rows taken from each feed."""
-    return warehouse.incremental_run(spark, Feeds(spark, feeds_dir), table_path(spark, "incremental"), season)
+    # State and watermarks belong to one feed folder.
+    tag = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
+    return warehouse.incremental_run(spark, Feeds(spark, feeds_dir), table_path(spark, "incremental", tag), season)
 
 
 # Landing files, text limits and CSV folders.
