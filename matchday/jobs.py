@@ -16,7 +16,7 @@ from matchday.operators import profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import activity, dimensions, facts, forecast, identity, players, reconciliation, results, warehouse
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
-from matchday.session import freeze, table_path
+from matchday.session import freeze, frozen_scope, table_path
 from matchday.sources import api_documents as api
 from matchday.sources.csv_folder import read_csv_folder, write_csv_per_value
 from matchday.sources.feeds import Feeds
@@ -190,8 +190,9 @@ def build_tables(feeds: Feeds, season: Season = Season(), staged: dict[str, Data
 
 
 def _table_job(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
-    built = build_tables(Feeds(spark, feeds_dir))[table]()
-    return load_table(spark, built, table)
+    with frozen_scope(spark):
+        built = build_tables(Feeds(spark, feeds_dir))[table]()
+        return load_table(spark, built, table)
 
 
 def dim_league(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -341,7 +342,7 @@ ACTIVITY_IDS = {"songplays": "playid", "users": "userid", "songs": "song_id", "a
 def refresh_activity_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write the five activity tables, check each is non-empty with no null ids, and
     report their sizes."""
-    paths = warehouse.write_tables(_activity_tables(Feeds(spark, feeds_dir)), table_path(spark, "activity"), None)
+    paths = warehouse.write_tables(spark, _activity_tables(Feeds(spark, feeds_dir)), table_path(spark, "activity"), None)
     tables = {n: spark.read.parquet(p) for n, p in paths.items()}
     checks = []
     for name, key in ACTIVITY_IDS.items():
@@ -468,16 +469,18 @@ def stage_all(spark: SparkSession, responses: DataFrame) -> dict[str, DataFrame]
     """Parse every response once (frozen as a table with its rejection reason),
     write the staging tables and one quarantine table (bad documents with their
     reason, and statistics documents that fail the completeness gate), and return the
-    written staging tables."""
-    classified = freeze(api.classify_all(responses), "staging")
-    parsed = {name: build(classified) for name, build in STAGING_BUILDERS.items()}
-    builders = {name: (lambda d=d: d.docs) for name, d in parsed.items()}
-    paths = warehouse.write_tables(builders, table_path(spark, "staging"), None)
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "response_id", "endpoint", "league_id", "fixture_id", "reason", F.lit(None).cast("double").alias("missing_pct")
-    )
-    gate = parsed["staging_fixture_stats"].quarantine.where(F.col("reason") == "completeness")
-    write_table(rejected.unionByName(gate), table_path(spark, "staging", "quarantine"))
+    written staging tables. The frozen parse is removed once they are written."""
+    with frozen_scope(spark):
+        classified = freeze(api.classify_all(responses), "staging")
+        parsed = {name: build(classified) for name, build in STAGING_BUILDERS.items()}
+        builders = {name: (lambda d=d: d.docs) for name, d in parsed.items()}
+        paths = warehouse.write_tables(spark, builders, table_path(spark, "staging"), None)
+        rejected = classified.where(F.col("reason").isNotNull()).select(
+            "response_id", "endpoint", "league_id", "fixture_id", "reason",
+            F.lit(None).cast("double").alias("missing_pct"),
+        )
+        gate = parsed["staging_fixture_stats"].quarantine.where(F.col("reason") == "completeness")
+        write_table(rejected.unionByName(gate), table_path(spark, "staging", "quarantine"))
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 

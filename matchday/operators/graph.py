@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.session import freeze
+from matchday.session import freeze, freeze_path, remove_path
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -20,14 +20,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     component is the smallest node (binary order) reachable from the node."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = freeze(both.where(F.col("src") != F.col("dst")).distinct(), "graph")
-    labels = freeze(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "graph")
+    spark = nodes.sparkSession
+    labels, path = freeze_path(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "graph")
     for _ in range(max_rounds):
         sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = freeze(labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")), "graph")
+        updated, new_path = freeze_path(
+            labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")), "graph"
+        )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
-        labels = updated
+        # The previous round's labels are no longer read by anything.
+        remove_path(spark, path)
+        labels, path = updated, new_path
         if changed == 0:
             break
     else:

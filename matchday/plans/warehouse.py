@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matchday.operators.quality import Check, check_report
 from matchday.operators.relational import latest_per_key
 from matchday.schemas import Season
+from matchday.session import frozen_scope
 from matchday.sources.tables import write_table
 
 TABLES = [
@@ -48,16 +49,18 @@ def default_checks(tables: Iterable[str], first_columns: Mapping[str, str]) -> l
     return out
 
 
-def write_tables(builders: Mapping[str, Callable[[], DataFrame]], target: str, null_token: str | None,
-                 parallel: int = 4) -> dict[str, str]:
+def write_tables(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], target: str,
+                 null_token: str | None, parallel: int = 4) -> dict[str, str]:
     """Build and write every table (replacing earlier contents); returns the paths.
 
     The tables do not depend on each other, so up to ``parallel`` of them are built
     and written as concurrent Spark jobs; the scheduler interleaves their tasks, which
-    keeps executors busy while a small table's job waits on its last task."""
+    keeps executors busy while a small table's job waits on its last task. Tables
+    frozen while building one table are removed once it is written."""
 
     def one(name: str) -> tuple[str, str]:
-        return name, write_table(builders[name](), f"{target}/{name}", mode="overwrite", null_token=null_token)
+        with frozen_scope(spark):
+            return name, write_table(builders[name](), f"{target}/{name}", mode="overwrite", null_token=null_token)
 
     if parallel <= 1:
         return dict(one(n) for n in builders)
@@ -86,7 +89,7 @@ def refresh_warehouse(spark: SparkSession, builders: Mapping[str, Callable[[], D
     """Full refresh: write every table with one load time (null text becomes the
     season's null token, unless that is None), then report sizes and run the default
     quality checks over the written tables. Returns (sizes, check report)."""
-    paths = write_tables(builders, target, season.null_token)
+    paths = write_tables(spark, builders, target, season.null_token)
     sizes = table_report(spark, paths)
     tables = {TABLE_JOBS.get(n, n): spark.read.parquet(p) for n, p in paths.items()}
     checks = default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
@@ -216,7 +219,7 @@ def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season =
         def table(self, name: str) -> DataFrame:
             return state[name] if name in state else super().table(name)
 
-    paths = write_tables(build_tables(StateFeeds(spark, feeds.folder), season), f"{state_dir}/warehouse",
+    paths = write_tables(spark, build_tables(StateFeeds(spark, feeds.folder), season), f"{state_dir}/warehouse",
                          season.null_token)
     sizes = table_report(spark, paths)
     _write_snapshot(spark, f"{state_dir}/_watermarks",

@@ -8,7 +8,9 @@ invent a machine-local folder only for a local-mode session that names none. Wri
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,12 +49,44 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([warehouse_dir(spark), *parts])
 
 
+_scope = threading.local()
+
+
+def freeze_path(df: DataFrame, label: str = "frozen") -> tuple[DataFrame, str]:
+    """As :func:`freeze`, also returning the folder written."""
+    base = checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{base}/matchday-{label}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    made = getattr(_scope, "paths", None)
+    if made is not None:
+        made.append(path)
+    return df.sparkSession.read.parquet(path), path
+
+
 def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and
     return a DataFrame reading it: the lineage is cut (a lost executor re-reads the
     files instead of recomputing, possibly differently partitioned, upstream stages)
     and the write is columnar, unlike the row serialisation of ``checkpoint()``."""
-    base = checkpoint_dir(df.sparkSession).rstrip("/")
-    path = f"{base}/matchday-{label}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return freeze_path(df, label)[0]
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextmanager
+def frozen_scope(spark: SparkSession):
+    """Within the block, tables frozen by this thread are recorded; when the block
+    ends (its results written elsewhere) they are deleted."""
+    outer = getattr(_scope, "paths", None)
+    _scope.paths = []
+    try:
+        yield
+    finally:
+        made, _scope.paths = _scope.paths, outer
+        for path in made:
+            remove_path(spark, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators.relational import fill_null_text
-from matchday.session import table_path
+from matchday.session import frozen_scope, table_path
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", null_token: str | None = None,
@@ -23,7 +23,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", null_token: s
 def load_table(spark: SparkSession, df: DataFrame, name: str, *, area: str = "warehouse",
                null_token: str | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as table ``name`` in the session's warehouse folder and return the
-    written table."""
+    written table. Intermediate tables frozen while building it are removed once it
+    is written."""
     path = table_path(spark, area, name)
-    write_table(df, path, mode=mode, null_token=null_token)
+    with frozen_scope(spark):
+        write_table(df, path, mode=mode, null_token=null_token)
     return spark.read.parquet(path)
