@@ -4,8 +4,12 @@ from matchday.operators.relational import (
     conform,
     distinct_rows,
     fill_null_text,
+    flatten_structs,
     latest_per_key,
+    literal_table,
     project_rename,
+    sql_transform,
+    tag_request_key,
     tagged_union,
     truncate_text,
     with_constants,
@@ -14,6 +18,7 @@ from matchday.operators.relational import (
 from matchday.operators.keys import with_surrogate_key
 
 __all__ = [
-    "conform", "distinct_rows", "fill_null_text", "latest_per_key", "project_rename",
-    "tagged_union", "truncate_text", "with_constants", "with_load_time", "with_surrogate_key",
+    "conform", "distinct_rows", "fill_null_text", "flatten_structs", "latest_per_key", "literal_table",
+    "project_rename", "sql_transform", "tag_request_key", "tagged_union", "truncate_text", "with_constants",
+    "with_load_time", "with_surrogate_key",
 ]

@@ -98,3 +98,39 @@ def truncate_text(df: DataFrame, width: int, columns: Iterable[str] | None = Non
             F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("values_cut")) for c in strings]))
         )
     return cut, report
+
+
+def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
+    """Nested struct fields become ``parent<sep>child`` columns, recursively, in one
+    projection; arrays and maps stay whole."""
+
+    def walk(dtype: StructType, path: list[str]) -> list[Column]:
+        out = []
+        for field in dtype.fields:
+            here = [*path, field.name]
+            if isinstance(field.dataType, StructType):
+                out += walk(field.dataType, here)
+            else:
+                ref = F.col(here[0])
+                for part in here[1:]:
+                    ref = ref.getField(part)
+                out.append(ref.alias(sep.join(here)))
+        return out
+
+    return df.select(*walk(df.schema, []))
+
+
+def tag_request_key(df: DataFrame, name: str, value) -> DataFrame:
+    """Stamp the request key on every row, replacing a payload column of that name."""
+    return df.withColumn(name, value if isinstance(value, Column) else F.lit(value))
+
+
+def literal_table(spark, **values) -> DataFrame:
+    """One row of literal values with no input table."""
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+
+def sql_transform(spark, query: str, **tables: DataFrame) -> DataFrame:
+    """Spark SQL over named DataFrames: ``{name}`` in the query refers to the
+    DataFrame passed as ``name``."""
+    return spark.sql(query, **tables)

@@ -29,3 +29,9 @@ def load_table(spark: SparkSession, df: DataFrame, name: str, *, area: str = "wa
     with frozen_scope(spark):
         write_table(df, path, mode=mode, null_token=null_token)
     return spark.read.parquet(path)
+
+
+def read_named_json(spark: SparkSession, path_template: str, schema, **params) -> DataFrame:
+    """JSON objects matched to columns by name, from a path filled in with run
+    parameters (for example ``.../{season}/{endpoint}/*.json``)."""
+    return spark.read.schema(schema).json(path_template.format(**params))

@@ -138,3 +138,36 @@ def test_sequence_within_groups_matches_row_number(spark):
     got = sequence_within_groups(df, "seq", ["g"], ["ts", "id"], F.floor(F.coalesce("ts", F.lit(-1)) / 86400))
     expected = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("ts", "id")).cast("bigint"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.select(*got.columns).collect()), key=repr)
+
+
+def test_flatten_structs_keeps_lists_whole(spark):
+    from matchday.operators import flatten_structs
+
+    df = spark.createDataFrame(
+        [((1, (2, "x")), [1, 2], "k")], "a struct<b:int, c:struct<d:int, e:string>>, l array<int>, s string"
+    )
+    flat = flatten_structs(df)
+    assert flat.columns == ["a_b", "a_c_d", "a_c_e", "l", "s"]
+    assert tuple(flat.first()) == (1, 2, "x", [1, 2], "k")
+
+
+def test_sql_transform_literal_table_and_tagging(spark):
+    from matchday.operators import literal_table, sql_transform, tag_request_key
+
+    one = literal_table(spark, league_id=2, league_name="League")
+    assert [tuple(r) for r in one.collect()] == [(2, "League")]
+    df = spark.createDataFrame([(1, 9), (2, 9)], "x int, team_id int")
+    tagged = tag_request_key(df, "team_id", 33)
+    out = sql_transform(spark, "SELECT sum(x) AS s, max(team_id) AS t FROM {t}", t=tagged)
+    assert tuple(out.first()) == (3, 33)
+
+
+def test_read_named_json_fills_the_path_template(spark, tmp_path):
+    from matchday.sources.tables import read_named_json
+
+    folder = tmp_path / "2023-24" / "teams"
+    folder.mkdir(parents=True)
+    (folder / "part.json").write_text('{"team_id": 1, "name": "A"}\n{"name": "B", "extra": 3}\n')
+    df = read_named_json(spark, str(tmp_path) + "/{season}/{endpoint}/*.json", "team_id bigint, name string",
+                         season="2023-24", endpoint="teams")
+    assert sorted(map(tuple, df.collect()), key=repr) == [(1, "A"), (None, "B")]
