@@ -357,8 +357,25 @@ def refresh_activity_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def dim_users_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return load_table(spark, activity.dim_users_history(Feeds(spark, feeds_dir).play_log), "users_history",
-                      area="activity")
+    """The user-level history, kept up to date: hits later than the last run's
+    watermark are merged into the stored history (closing a current period when the
+    level changes); the first run builds it from the whole log."""
+    tag = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
+    state = table_path(spark, "activity", f"users_history_state-{tag}")
+    log = Feeds(spark, feeds_dir).play_log.where(F.col("userid").isNotNull())
+    current = warehouse.read_current(spark, state)
+    marks = warehouse.read_current(spark, f"{state}/_watermark")
+    if current is None or marks is None:
+        history = activity.dim_users_history(log)
+        new_mark = log.agg(F.max("ts")).first()[0]
+    else:
+        since = marks.first()["ts"]
+        fresh = log.where(F.col("ts") > F.lit(since))
+        new_mark = fresh.agg(F.max("ts")).first()[0] or since
+        history = activity.merge_user_history(current, fresh)
+    written = warehouse.write_snapshot(spark, state, history)
+    warehouse.write_snapshot(spark, f"{state}/_watermark", spark.createDataFrame([(new_mark,)], "ts bigint"))
+    return load_table(spark, written, "users_history", area="activity")
 
 
 # Profiling and data quality (stated for the player match statistics feed).

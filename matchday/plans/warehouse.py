@@ -182,7 +182,7 @@ def compact_state(feed: str, current: DataFrame | None, new_rows: DataFrame) ->
     return rows.distinct()
 
 
-def _write_snapshot(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
+def write_snapshot(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
     snaps = _snapshots(spark, target)
     path = f"{target}/snapshot={(snaps[-1] + 1) if snaps else 0}"
     df.write.mode("overwrite").parquet(path)
@@ -213,7 +213,7 @@ def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season =
         if stats["n"] == 0 and current is not None:
             state[feed] = current
             continue
-        state[feed] = _write_snapshot(spark, f"{state_dir}/{feed}", compact_state(feed, current, new.drop("_arrival")))
+        state[feed] = write_snapshot(spark, f"{state_dir}/{feed}", compact_state(feed, current, new.drop("_arrival")))
 
     class StateFeeds(Feeds):
         def table(self, name: str) -> DataFrame:
@@ -222,6 +222,6 @@ def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season =
     paths = write_tables(spark, build_tables(StateFeeds(spark, feeds.folder), season), f"{state_dir}/warehouse",
                          season.null_token)
     sizes = table_report(spark, paths)
-    _write_snapshot(spark, f"{state_dir}/_watermarks",
+    write_snapshot(spark, f"{state_dir}/_watermarks",
                     spark.createDataFrame(new_marks, "feed string, since bigint"))
     return sizes.unionByName(spark.createDataFrame(taken, "table_name string, row_count bigint, key_count bigint"))

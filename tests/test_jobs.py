@@ -290,3 +290,9 @@ def test_user_history_merge_equals_full_history(spark, sf001):
     merged = activity.merge_user_history(activity.dim_users_history(early), late)
     full = activity.dim_users_history(log)
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_user_history_job_is_stable_across_runs(spark, sf001):
+    first = sorted(map(tuple, jobs.dim_users_history(spark, sf001).collect()), key=repr)
+    second = sorted(map(tuple, jobs.dim_users_history(spark, sf001).collect()), key=repr)
+    assert first == second and len(first) > 0
