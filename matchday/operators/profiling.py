@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from matchday.operators.quantiles import exact_quantiles
+
 
 def _is_missing(df: DataFrame, name: str) -> Column:
     c = F.col(name)
@@ -41,22 +43,24 @@ def profile_numeric(df: DataFrame, approximate: bool = False, accuracy: int = 10
     """Per numeric column over its non-null values: count, mean, sample standard
     deviation, minimum, quartiles and maximum, as doubles.
 
-    Exact quartiles interpolate linearly at position q x (n - 1); with
-    ``approximate=True`` they come from ``percentile_approx`` (a value of the column
-    whose rank is within n / accuracy of the exact rank), which needs no sort.
+    Exact quartiles interpolate linearly at position q x (n - 1); they are computed
+    by :func:`exact_quantiles` over the unpivoted values, so no column's values are
+    held by one task. With ``approximate=True`` they come from ``percentile_approx``
+    (a value of the column whose rank is within n / accuracy of the exact rank) in the
+    same single pass as the other statistics.
     """
     cols = _numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approximate
-             else F.percentile(x, [0.25, 0.5, 0.75]))
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-                 F.min(x).alias(f"min{i}"), q.alias(f"q{i}"), F.max(x).alias(f"max{i}")]
     if not cols:
         return df.sparkSession.createDataFrame(
             [], "column_name string, n bigint, mean double, stddev double, min double, p25 double, p50 double, "
                 "p75 double, max double")
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+        if approximate:
+            aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     one = df.agg(*aggs)
     rows = []
     for i, c in enumerate(cols):
@@ -64,10 +68,24 @@ def profile_numeric(df: DataFrame, approximate: bool = False, accuracy: int = 10
         if not approximate:
             fields += [F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("stddev")]
         fields += [F.col(f"min{i}").alias("min")]
-        fields += [F.col(f"q{i}")[k].cast("double").alias(p) for k, p in enumerate(["p25", "p50", "p75"])]
+        if approximate:
+            fields += [F.col(f"q{i}")[k].cast("double").alias(p) for k, p in enumerate(["p25", "p50", "p75"])]
         fields += [F.col(f"max{i}").alias("max")]
         rows.append(F.struct(*fields))
-    return _unpivot(one, rows)
+    summary = _unpivot(one, rows)
+    if approximate:
+        return summary.select("column_name", "n", "min", "p25", "p50", "p75", "max")
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
+    ])))
+    q = exact_quantiles(values, "column_name", "v", [0.25, 0.5, 0.75])
+    quartiles = q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == F.lit(v), F.col("quantile"))).alias(p)
+          for v, p in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
+    )
+    return summary.join(quartiles, "column_name", "left").select(
+        "column_name", "n", "mean", "stddev", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def missing_by_column(df: DataFrame) -> DataFrame:

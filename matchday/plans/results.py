@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.operators.quantiles import exact_quantiles
 from matchday.plans.matches import (
     CURRENT_FIXTURES_SQL,
     PLAYED_MATCHES_SQL,
@@ -232,13 +233,17 @@ def fixture_fetch_latency(fixtures: DataFrame, late_hours: float = 72.0) -> Data
         F.col("statusShort") == "FT")
     delay = (F.unix_micros("fetched_at") / F.lit(1_000_000) - F.col("event_timestamp")) / F.lit(3600.0)
     d = final.select("league_id", delay.cast("double").alias("delay_hours"))
-    return d.groupBy("league_id").agg(
+    agg = d.groupBy("league_id").agg(
         F.count(F.lit(1)).alias("matches"),
         F.min("delay_hours").alias("min_delay"),
-        F.percentile("delay_hours", 0.5).cast("double").alias("median_delay"),
         F.max("delay_hours").alias("max_delay"),
         F.count_if(F.col("delay_hours") > F.lit(late_hours)).alias("late_matches"),
     )
+    # The exact median is found without gathering a league's delays in one task.
+    median = exact_quantiles(d, "league_id", "delay_hours", [0.5]).select(
+        "league_id", F.col("quantile").alias("median_delay"))
+    return agg.join(median, "league_id", "left").select(
+        "league_id", "matches", "min_delay", "median_delay", "max_delay", "late_matches")
 
 
 FIXTURE_FETCH_LATENCY_SQL = f"""

@@ -171,3 +171,21 @@ def test_read_named_json_fills_the_path_template(spark, tmp_path):
     df = read_named_json(spark, str(tmp_path) + "/{season}/{endpoint}/*.json", "team_id bigint, name string",
                          season="2023-24", endpoint="teams")
     assert sorted(map(tuple, df.collect()), key=repr) == [(1, "A"), (None, "B")]
+
+
+def test_exact_quantiles_match_interpolated_positions(spark):
+    from matchday.operators.quantiles import exact_quantiles
+
+    # A hot group with many repeated values, small groups, a single-value group, nulls.
+    rows = [("a", v % 37) for v in range(2000)] + [("b", v) for v in (5, 1, 9, 9)] + [("c", 7), ("c", None)]
+    rows += [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(7)
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75]).collect()}
+    for g in "abc":
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        for q in (0.25, 0.5, 0.75):
+            pos = q * (len(vals) - 1)
+            lo, hi = vals[math.floor(pos)], vals[math.ceil(pos)]
+            expected = lo + (pos - math.floor(pos)) * (hi - lo)
+            assert got[(g, q)] == pytest.approx(expected), (g, q)
+    assert not any(k[0] == "d" for k in got)
