@@ -9,8 +9,9 @@ writes in ``foreachBatch``:
 * appends write each batch into its own ``batch=<id>`` folder with overwrite, after an
   anti-join with earlier batches, so a replay rewrites the same folder instead of
   appending twice;
-* running aggregates are kept by Spark's state store and the complete result is
-  rewritten each batch.
+* running aggregates store each batch's partial aggregate in its own folder and
+  combine the partials when read, so no unbounded state is kept between batches;
+  only the hourly counts keep Spark state, bounded by the watermark.
 """
 
 from __future__ import annotations
@@ -125,14 +126,20 @@ def stream_match_events(spark: SparkSession, source: str, fixtures: DataFrame,
     return spark.read.parquet(*folders).drop("_key")
 
 
-def _complete_aggregate(spark: SparkSession, name: str, source: str, aggregated: DataFrame) -> DataFrame:
+def _partials(spark: SparkSession, name: str, source: str, stream: DataFrame, partial) -> DataFrame | None:
+    """Run ``partial(batch, earlier_folders)`` on every micro-batch and store its
+    result in the batch's own folder (overwritten on replay, so exactly once). No
+    state is kept by Spark between batches; returns all stored partials."""
     ckpt, target = stream_location(spark, name, source)
 
-    def rewrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        earlier = [p for p in _batch_folders(s, target) if not p.rstrip("/").endswith(f"batch={batch_id}")]
+        partial(batch, earlier).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    _run(aggregated.writeStream.outputMode("complete").foreachBatch(rewrite), ckpt)
-    return spark.read.parquet(target)
+    _run(stream.writeStream.foreachBatch(store), ckpt)
+    folders = _batch_folders(spark, target)
+    return spark.read.parquet(*folders) if folders else None
 
 
 GOALS = ("Normal Goal", "Penalty", "Own Goal")
@@ -141,11 +148,22 @@ GOALS = ("Normal Goal", "Penalty", "Own Goal")
 def stream_live_scores(spark: SparkSession, source: str, fixtures: DataFrame,
                        files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
     """Running goal count per match and credited team from streamed goal events
-    (exact repeats once), checked at the end against each played match's score."""
+    (exact repeats once, even across batches), checked at the end against each played
+    match's score. Each batch stores its new distinct goals; the score is their count."""
     events = read_feed_stream(spark, source, "match_events", files_per_batch, pattern)
-    goals = events.where((F.col("type") == "Goal") & F.col("detail").isin(*GOALS)).dropDuplicates()
-    running = goals.groupBy("fixture_id", "team_id").agg(F.count(F.lit(1)).alias("goals"))
-    tally = _complete_aggregate(spark, "live_scores", f"{source}|{pattern}", running)
+    goals = events.where((F.col("type") == "Goal") & F.col("detail").isin(*GOALS))
+
+    def new_goals(batch: DataFrame, earlier: list[str]) -> DataFrame:
+        rows = batch.distinct().withColumn("_key", _row_key(batch))
+        if earlier:
+            matches = rows.select("fixture_id").distinct()
+            seen = batch.sparkSession.read.parquet(*earlier).join(matches, "fixture_id", "left_semi").select("_key")
+            rows = rows.join(seen, "_key", "left_anti")
+        return rows.select("_key", "fixture_id", "team_id").sortWithinPartitions("fixture_id")
+
+    stored = _partials(spark, "live_scores", f"{source}|{pattern}", goals, new_goals)
+    tally = (stored.groupBy("fixture_id", "team_id").agg(F.count(F.lit(1)).alias("goals")) if stored is not None
+             else spark.createDataFrame([], "fixture_id bigint, team_id bigint, goals bigint"))
     played = played_matches(fixtures, "league_id").select(
         "fixture_id", "homeTeam_team_id", "awayTeam_team_id", F.col("goalsHomeTeam").alias("goals_home"),
         F.col("goalsAwayTeam").alias("goals_away"),
@@ -168,18 +186,34 @@ def stream_live_scores(spark: SparkSession, source: str, fixtures: DataFrame,
 def stream_play_sessions(spark: SparkSession, source: str, files_per_batch: int | None = None,
                          pattern: str | None = None) -> DataFrame:
     """Session summaries kept up to date as page hits stream in: user, hits, song
-    plays, first and last hit and seconds listened."""
+    plays, first and last hit and seconds listened. Each batch stores its partial
+    aggregates per session; the summary combines them, so no session state is held
+    in memory between batches however long the history grows."""
     log = read_feed_stream(spark, source, "play_log", files_per_batch, pattern)
     play = F.col("page") == "NextSong"
-    sessions = log.groupBy("sessionid").agg(
+
+    def partial(batch: DataFrame, earlier: list[str]) -> DataFrame:
+        return batch.groupBy("sessionid").agg(
+            F.max("userid").alias("userid"),
+            F.count(F.lit(1)).alias("hits"),
+            F.count_if(play).alias("plays"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.sum(F.when(play, F.col("length"))).cast("decimal(28,6)").alias("listened"),
+        )
+
+    stored = _partials(spark, "play_sessions", f"{source}|{pattern}", log, partial)
+    if stored is None:
+        return spark.createDataFrame([], "sessionid bigint, userid bigint, hits bigint, plays bigint, first_ts bigint, "
+                                         "last_ts bigint, listened decimal(28,6)")
+    return stored.groupBy("sessionid").agg(
         F.max("userid").alias("userid"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(play).alias("plays"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.sum(F.when(play, F.col("length"))).cast("decimal(28,6)").alias("listened"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.sum("plays").cast("bigint").alias("plays"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("listened").cast("decimal(28,6)").alias("listened"),
     )
-    return _complete_aggregate(spark, "play_sessions", f"{source}|{pattern}", sessions)
 
 
 def stream_event_counts_watermarked(spark: SparkSession, source: str, fixtures: DataFrame,

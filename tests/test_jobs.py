@@ -296,3 +296,21 @@ def test_user_history_job_is_stable_across_runs(spark, sf001):
     first = sorted(map(tuple, jobs.dim_users_history(spark, sf001).collect()), key=repr)
     second = sorted(map(tuple, jobs.dim_users_history(spark, sf001).collect()), key=repr)
     assert first == second and len(first) > 0
+
+
+def test_live_scores_count_each_goal_once_across_batches(spark, sf001):
+    from matchday.sources.feeds import Feeds
+
+    src = _scratch("stream-goals-replay-")
+    paths = _split_feed(os.path.join(sf001, "match_events.parquet"), src, "fetched_at")
+    shutil.copy(paths[0], os.path.join(src, "part-replayed.parquet"))
+    f = Feeds(spark, sf001)
+    got = {r.fixture_id: (r.home_goals, r.away_goals) for r in
+           streams.stream_live_scores(spark, src, f.fixtures, files_per_batch=1).collect()}
+    goals = f.match_events.where(
+        (F.col("type") == "Goal") & F.col("detail").isin("Normal Goal", "Penalty", "Own Goal")).distinct()
+    played = played_matches(f.fixtures)
+    expected = played.join(goals, "fixture_id", "left").groupBy("fixture_id").agg(
+        F.count_if(F.col("team_id") == F.col("homeTeam_team_id")).alias("h"),
+        F.count_if(F.col("team_id") == F.col("awayTeam_team_id")).alias("a"))
+    assert got == {r.fixture_id: (r.h, r.a) for r in expected.collect()}
