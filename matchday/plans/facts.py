@@ -109,8 +109,9 @@ def fact_season_players(squads: DataFrame, season_stats: DataFrame, id_map: Data
     headline, position and skill ratings of the ratings provider and the fantasy
     season measures, keyed densely by player, team and league.
 
-    The competition filter is an inner join (the reference's left join followed by a
-    filter on the right side); the league is the one whose name the stats carry.
+    Keeping only league stats is written as an inner join with the leagues of the
+    fixtures (a left join filtered on its right side would mean the same); the league
+    is the one whose name the stats carry.
     """
     leagues = current_fixtures(fixtures, "league_name", "league_id").groupBy("league_name").agg(F.min("league_id").alias("league_id"))
     # Rows equal in (league, player, team) are copies, so projecting before removing
