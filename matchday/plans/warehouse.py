@@ -205,7 +205,9 @@ def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season =
     for feed in INCREMENTAL_FEEDS:
         raw = feeds.table(feed).withColumn("_arrival", arrival_micros(feed))
         since = marks.get(feed)
-        new = raw if since is None else raw.where(F.col("_arrival") > F.lit(since))
+        # The boundary instant is read again: a row fetched at that instant may land
+        # after the previous run, and folding a row in twice changes nothing.
+        new = raw if since is None else raw.where(F.col("_arrival") >= F.lit(since))
         stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("_arrival").alias("m")).first()
         taken.append((f"feed:{feed}", int(stats["n"]), None))
         new_marks.append((feed, stats["m"] if stats["m"] is not None else since))
