@@ -314,3 +314,41 @@ def test_live_scores_count_each_goal_once_across_batches(spark, sf001):
         F.count_if(F.col("team_id") == F.col("homeTeam_team_id")).alias("h"),
         F.count_if(F.col("team_id") == F.col("awayTeam_team_id")).alias("a"))
     assert got == {r.fixture_id: (r.h, r.a) for r in expected.collect()}
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_time_columns_do_not_depend_on_session_time_zone(spark, sf001, zone):
+    from matchday.plans import activity, dimensions, facts
+    from matchday.sources.feeds import Feeds
+
+    f = Feeds(spark, sf001)
+
+    def snapshot():
+        out = {}
+        for name, df in (("fixtures", dimensions.dim_fixtures(f.fixtures)),
+                         ("rounds", dimensions.dim_rounds(f.fixtures)),
+                         ("events", facts.fact_match_events(f.match_events, f.fixtures)),
+                         ("time", activity.dim_time(activity.fact_plays(f.play_log, f.song_catalog)))):
+            out[name] = sorted(map(tuple, df.collect()), key=repr)
+        return out
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    base = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert snapshot() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_every_played_match_hands_out_two_or_three_points(spark, sf001):
+    from matchday.plans import dimensions
+    from matchday.sources.feeds import Feeds
+
+    fx = dimensions.dim_fixtures(Feeds(spark, sf001).fixtures)
+    totals = fx.where("fixture_result is not null").select(
+        (F.col("fixture_homeTeam_points") + F.col("fixture_awayTeam_points")).alias("t"))
+    assert {r.t for r in totals.distinct().collect()} <= {2, 3}
+    table = jobs.team_points_table(spark, sf001).agg(F.sum("points"), F.sum("drawn"), F.sum("played")).first()
+    decided = (table[2] - table[1]) / 2
+    assert table[0] == 3 * decided + table[1]
