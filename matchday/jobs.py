@@ -103,10 +103,22 @@ def current_player_match_stats(spark: SparkSession, feeds_dir: str) -> DataFrame
 # Staging: parse the API documents, write the staging tables and their quarantine.
 
 
+STAGING_ENDPOINTS = {
+    "staging_teams": "teams", "staging_standings": "standings", "staging_rounds": "rounds",
+    "staging_fixture_stats": "statistics", "staging_lineups_descriptive": "lineups",
+    "staging_lineups_players": "lineups",
+}
+
+
 def _stage(spark: SparkSession, feeds_dir: str, builder, table: str) -> DataFrame:
-    staged = builder(Feeds(spark, feeds_dir).api_responses)
-    load_table(spark, staged.quarantine, f"{table}_quarantine", area="staging")
-    return load_table(spark, staged.docs, table, area="staging")
+    """Parse the endpoint's documents once (frozen), then write the staging table
+    and its quarantine from that parse; the frozen parse is removed afterwards."""
+    responses = Feeds(spark, feeds_dir).api_responses
+    with frozen_scope(spark):
+        classified = freeze(api.classify(responses, STAGING_ENDPOINTS[table]), "staging")
+        staged = builder(classified)
+        load_table(spark, staged.quarantine, f"{table}_quarantine", area="staging")
+        return load_table(spark, staged.docs, table, area="staging")
 
 
 def stage_team_profiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
