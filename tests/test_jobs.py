@@ -352,3 +352,12 @@ def test_every_played_match_hands_out_two_or_three_points(spark, sf001):
     table = jobs.team_points_table(spark, sf001).agg(F.sum("points"), F.sum("drawn"), F.sum("played")).first()
     decided = (table[2] - table[1]) / 2
     assert table[0] == 3 * decided + table[1]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path, capsys):
+    from matchday.__main__ import available_jobs, main
+
+    assert "refresh_warehouse" in available_jobs()
+    out = tmp_path / "table"
+    assert main(["team_points_table", sf001, "--output", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == jobs.team_points_table(spark, sf001).count()
