@@ -371,7 +371,8 @@ def refresh_activity_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def dim_users_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The user-level history, kept up to date: hits later than the last run's
     watermark are merged into the stored history (closing a current period when the
-    level changes); the first run builds it from the whole log."""
+    level changes); the first run builds it from the whole log. Each run writes the
+    history as a new snapshot of the users_history_state table and returns it."""
     tag = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
     state = table_path(spark, "activity", f"users_history_state-{tag}")
     log = Feeds(spark, feeds_dir).play_log.where(F.col("userid").isNotNull())
@@ -387,7 +388,7 @@ def dim_users_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
         history = activity.merge_user_history(current, fresh)
     written = warehouse.write_snapshot(spark, state, history)
     warehouse.write_snapshot(spark, f"{state}/_watermark", spark.createDataFrame([(new_mark,)], "ts bigint"))
-    return load_table(spark, written, "users_history", area="activity")
+    return written
 
 
 # Profiling and data quality (stated for the player match statistics feed).
