@@ -361,3 +361,34 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path, capsys):
     out = tmp_path / "table"
     assert main(["team_points_table", sf001, "--output", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == jobs.team_points_table(spark, sf001).count()
+
+
+def test_hourly_counts_emit_closed_hours_once_with_batch_counts(spark, sf001):
+    from matchday.plans.matches import current_fixtures
+    from matchday.sources.feeds import Feeds
+
+    src = _scratch("stream-hours-")
+    table = pq.read_table(os.path.join(sf001, "match_events.parquet"))
+    order = sorted(range(table.num_rows), key=lambda i: table.column("fetched_at")[i].as_py())
+    size = -(-len(order) // 4)
+    for p in range(4):
+        # Files land in fetch order, so nothing is later than the lateness limit.
+        pq.write_table(table.take(order[p * size:(p + 1) * size]), os.path.join(src, f"part-{p:03d}.parquet"))
+    f = Feeds(spark, sf001)
+    got = streams.stream_event_counts_watermarked(spark, src, f.fixtures, lateness="2 hours", files_per_batch=1)
+    rows = got.collect()
+    keys = [(r.hour_start, r.league_id) for r in rows]
+    assert len(keys) == len(set(keys)) and rows
+    leagues = current_fixtures(f.fixtures, "league_id").select("fixture_id", "league_id")
+    expected = f.match_events.join(leagues, "fixture_id", "left").groupBy(
+        F.window("fetched_at", "1 hour").start.alias("hour_start"), "league_id").count()
+    want = {(r.hour_start, r.league_id): r["count"] for r in expected.collect()}
+    for r in rows:
+        assert want[(r.hour_start, r.league_id)] == r.events
+    latest = max(v.as_py() for v in table.column("fetched_at"))
+    closed = {k for k in want if k[0] + dt.timedelta(hours=1) <= (latest - dt.timedelta(hours=2)).replace(tzinfo=None)}
+    emitted = set(keys)
+    # Nothing is emitted before the watermark passes its hour, and the hours it has
+    # passed (all but those closed only by the last batch) are emitted.
+    assert emitted <= closed
+    assert len(emitted) >= 0.9 * len(closed)
