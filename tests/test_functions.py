@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from matchday.functions import (
     base_rating,
     epoch_to_date,
@@ -100,4 +98,3 @@ def test_hash_key_null(spark):
 
     got = one(spark, "a bigint, b string", [(1, "x"), (None, "x")], hash_key("a", "b"))
     assert got[0] is not None and got[1] is None
-    assert F is not None

@@ -123,7 +123,6 @@ def test_check_runner_reports_all_then_fails(spark):
         quality.run_checks({"t": t}, checks)
     report = {r["label"]: r["passed"] for r in err.value.report}
     assert report == {"unique": False, "no_nulls": False, "rows": True}
-    assert F is not None
 
 
 def test_sequence_within_groups_matches_row_number(spark):
