@@ -1,8 +1,9 @@
 """Connected components of an edge table by minimum-label propagation.
 
-Every node starts with its own label; each round sends labels along edges and keeps
+Every node starts with its own label; each round sends labels along edges, keeps
 the smallest per node (a partially aggregated ``min``, so a hub node costs no more
-than any other). Rounds stop when no label changes; labels are written to the
+than any other) and then lets each node take its label's label (pointer jumping), so
+long chains converge in a logarithmic number of rounds. Rounds stop when no label changes; labels are written to the
 shared checkpoint folder each round so the lineage stays short and a lost executor
 recomputes only the last round.
 """
@@ -24,9 +25,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels, path = freeze_path(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "graph")
     for _ in range(max_rounds):
         sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated, new_path = freeze_path(
-            labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")), "graph"
+        merged = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: a node also takes its label's own label, so chains shrink
+        # geometrically instead of by one edge per round.
+        hop = merged.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
+        jumped = merged.join(hop, merged.label == hop._via, "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label")
         )
+        updated, new_path = freeze_path(jumped, "graph")
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -188,3 +188,17 @@ def test_exact_quantiles_match_interpolated_positions(spark):
             expected = lo + (pos - math.floor(pos)) * (hi - lo)
             assert got[(g, q)] == pytest.approx(expected), (g, q)
     assert not any(k[0] == "d" for k in got)
+
+
+def test_connected_components_on_a_long_chain_and_a_star(spark):
+    from matchday.operators.graph import connected_components
+
+    # A 300-node chain in shuffled order, a star around one hub and an isolated node.
+    chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(299)]
+    star = [("hub", f"s{i:03d}") for i in range(50)]
+    edges = spark.createDataFrame(chain[::2] + star + chain[1::2], "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for e in chain + star for n in e] + [("alone",)], "node string")
+    got = {r.node: r.component for r in connected_components(nodes, edges, max_rounds=30).collect()}
+    assert {got[f"c{i:03d}"] for i in range(300)} == {"c000"}
+    assert {got[f"s{i:03d}"] for i in range(50)} | {got["hub"]} == {"hub"}
+    assert got["alone"] == "alone"
