@@ -15,6 +15,7 @@ import inspect
 import sys
 
 from matchday import jobs
+from matchday.schemas import Season
 
 
 def available_jobs() -> list[str]:
@@ -32,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--warehouse", help="folder for written tables (spark.matchday.warehouse.dir)")
     parser.add_argument("--output", help="write the job's result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--load-time", help="load time stamped on written tables, 'YYYY-MM-DD HH:MM:SS' (UTC); "
+                                            "jobs that write the warehouse use a fixed default so reruns match")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -39,7 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"matchday-{args.job}").getOrCreate()
     if args.warehouse:
         spark.conf.set("spark.matchday.warehouse.dir", args.warehouse)
-    result = getattr(jobs, args.job)(spark, args.feeds_dir)
+    job = getattr(jobs, args.job)
+    kwargs = {}
+    if args.load_time and "season" in inspect.signature(job).parameters:
+        kwargs["season"] = Season(load_time=args.load_time)
+    result = job(spark, args.feeds_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -392,3 +392,13 @@ def test_hourly_counts_emit_closed_hours_once_with_batch_counts(spark, sf001):
     # passed (all but those closed only by the last batch) are emitted.
     assert emitted <= closed
     assert len(emitted) >= 0.9 * len(closed)
+
+
+def test_command_line_load_time_reaches_written_tables(spark, sf001, tmp_path):
+    from matchday.__main__ import main
+    from matchday.session import table_path
+
+    assert main(["refresh_warehouse", sf001, "--load-time", "2024-07-01 06:00:00", "--output", str(tmp_path / "r")]) == 0
+    stamps = spark.read.parquet(table_path(spark, "warehouse", "dimLeague")).select("last_data_update").distinct()
+    assert [r[0] for r in stamps.collect()] == [dt.datetime(2024, 7, 1, 6, 0)]
+    jobs.refresh_warehouse(spark, sf001)
