@@ -19,7 +19,7 @@ from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
 from matchday.session import freeze, frozen_scope, table_path
 from matchday.sources import api_documents as api
 from matchday.sources.csv_folder import read_csv_folder, write_csv_per_value
-from matchday.sources.feeds import Feeds
+from matchday.sources.feeds import Feeds, feed_path
 from matchday.sources.landing import read_positional_json, write_positional_json
 from matchday.sources.tables import load_table, write_table
 from matchday.streaming import jobs as streams
@@ -590,27 +590,42 @@ def gameweek_csv_folder_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame
 # Streams over the feed files of a folder.
 
 
+def _stream_source(spark: SparkSession, feeds_dir: str, name: str) -> dict:
+    """Where a feed's files land: its own folder, or the single file in ``feeds_dir``
+    selected by name."""
+    path = feed_path(spark, feeds_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return {"source": path, "pattern": None}
+    return {"source": feeds_dir, "pattern": path.rsplit("/", 1)[-1]}
+
+
 def stream_fixtures_upsert(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return streams.stream_fixtures_upsert(spark, feeds_dir, pattern="fixtures.parquet")
+    src = _stream_source(spark, feeds_dir, "fixtures")
+    return streams.stream_fixtures_upsert(spark, src["source"], pattern=src["pattern"])
 
 
 def stream_match_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    f = Feeds(spark, feeds_dir)
-    return streams.stream_match_events(spark, feeds_dir, f.fixtures, pattern="match_events.parquet")
+    src = _stream_source(spark, feeds_dir, "match_events")
+    return streams.stream_match_events(spark, src["source"], Feeds(spark, feeds_dir).fixtures, pattern=src["pattern"])
 
 
 def stream_live_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    f = Feeds(spark, feeds_dir)
-    return streams.stream_live_scores(spark, feeds_dir, f.fixtures, pattern="match_events.parquet")
+    src = _stream_source(spark, feeds_dir, "match_events")
+    return streams.stream_live_scores(spark, src["source"], Feeds(spark, feeds_dir).fixtures, pattern=src["pattern"])
 
 
 def stream_play_sessions(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return streams.stream_play_sessions(spark, feeds_dir, pattern="play_log.parquet")
+    src = _stream_source(spark, feeds_dir, "play_log")
+    return streams.stream_play_sessions(spark, src["source"], pattern=src["pattern"])
 
 
 def stream_event_counts_watermarked(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    f = Feeds(spark, feeds_dir)
-    return streams.stream_event_counts_watermarked(spark, feeds_dir, f.fixtures, pattern="match_events.parquet")
+    src = _stream_source(spark, feeds_dir, "match_events")
+    return streams.stream_event_counts_watermarked(spark, src["source"], Feeds(spark, feeds_dir).fixtures,
+                                                   pattern=src["pattern"])
 
 
 # Forecasting.

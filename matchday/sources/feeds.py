@@ -1,4 +1,5 @@
-"""Feed tables in a folder, one Parquet file (or folder) per table."""
+"""Feed tables in a folder: one Parquet table per feed, stored as ``<name>.parquet``
+(a file or a folder of part files) or as a folder ``<name>``."""
 
 from __future__ import annotations
 
@@ -10,6 +11,15 @@ from pyspark.sql import functions as F
 from matchday.schemas import FEEDS, schema
 
 
+def feed_path(spark: SparkSession, folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet`` (a file or a folder of files), else ``<folder>/<name>``."""
+    base = folder.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    candidate = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+    fs = candidate.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{base}/{name}.parquet" if fs.exists(candidate) else f"{base}/{name}"
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one feed with its declared column order and types.
 
@@ -17,7 +27,7 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     prunes unused columns and pushes filters into the Parquet scan.
     """
     declared = schema(name)
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(feed_path(spark, folder, name))
     return df.select(
         *[
             (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)

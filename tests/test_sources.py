@@ -116,3 +116,14 @@ def test_jdbc_round_trip_with_embedded_derby(spark):
     back = read_jdbc(spark, url, "T1", partition_column="ID", lower=1, upper=3, num_partitions=2,
                      properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_feeds_stored_as_folders_of_part_files(spark, sf001):
+    from matchday.sources.feeds import Feeds
+
+    folder = tempfile.mkdtemp(prefix="feeds-", dir=_scratch())
+    spark.read.parquet(os.path.join(sf001, "fixtures.parquet")).repartition(3).write.parquet(
+        os.path.join(folder, "fixtures"))
+    a = Feeds(spark, folder).fixtures
+    b = Feeds(spark, sf001).fixtures
+    assert a.schema == b.schema and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
