@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination
+from matchday.llm import byte_repeats, decontamination, passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join(F.array_sort("items"), ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "spans",
     )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left of each document without strings of 200 bytes that occur again anywhere."""
+    left = byte_repeats.remove_repeated_bytes(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left of each document without passages of 35 words that occur again anywhere."""
+    left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", "kept_sha256")
