@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.repeats import KEYS, compare_windows, fragments, keyed, repeated_windows, span_arrays
+from matchday.llm.repeats import KEYS, compare_windows, keyed, repeated_windows, span_arrays
 from matchday.llm.text import byte_values, chunks, covered, ranges, runs_of
 from matchday.session import freeze
 
@@ -166,7 +166,9 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _sorted_repeats(pieces: DataFrame, window: int) -> DataFrame:
+def _strings(pieces: DataFrame, window: int) -> DataFrame:
+    """The bytes of each piece, beside its anchor, hash and number of copies."""
+
     def take(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             at, found = span_arrays(rows, "pieces")
@@ -179,6 +181,10 @@ def _sorted_repeats(pieces: DataFrame, window: int) -> DataFrame:
                 ["anchor", "whole", "copies", "bytes"],
             )
 
+    return pieces.select("text", "pieces").mapInArrow(take, "anchor bigint, whole bigint, copies bigint, bytes binary")
+
+
+def _sorted_repeats(strings: DataFrame, window: int) -> DataFrame:
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             block = block.combine_chunks()
@@ -197,7 +203,6 @@ def _sorted_repeats(pieces: DataFrame, window: int) -> DataFrame:
                 ["anchor", "whole", "low", "high"],
             )
 
-    strings = pieces.select("text", "pieces").mapInArrow(take, "anchor bigint, whole bigint, copies bigint, bytes binary")
     return strings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "anchor bigint, whole bigint, low int, high int")
 
 
@@ -210,20 +215,15 @@ def remove_repeated_bytes(
     if window < GRAM:
         raise ValueError(f"window must be at least {GRAM} bytes")
     texts = keyed(documents, id_column, text_column)
-    found = freeze(fragments(texts, _units, window, GRAM), "bytes")
 
     def compare(pieces: DataFrame) -> DataFrame:
-        pieces = freeze(pieces, "bytes")
-        each = pieces.select(F.explode("pieces.anchor").alias("anchor")).groupBy("anchor").count()
-        crowded = each.where(F.col("count") > CROWDED).select("anchor")
-        one = pieces.select("text", F.explode("pieces").alias("piece"))
-        of = F.col("piece.anchor") == F.col("anchor")
-        single = one.join(crowded, of, "left_semi").select("text", F.array("piece").alias("pieces"))
-        return _sorted_repeats(one.join(crowded, of, "left_anti").select("text", F.array("piece").alias("pieces")), window).unionByName(
-            compare_windows(single, _units, window)
-        )
-
-    spans = repeated_windows(texts, found, compare)
+        strings = freeze(_strings(pieces, window), "bytes")
+        crowded = strings.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor")
+        whole = F.struct(F.lit(0).alias("start"), (F.length("bytes") - window).alias("stop"), "anchor", "whole", "copies")
+        single = strings.join(crowded, "anchor", "left_semi").select(F.col("bytes").alias("text"), F.array(whole).alias("pieces"))
+        return _sorted_repeats(strings.join(crowded, "anchor", "left_anti"), window).unionByName(compare_windows(single, _units, window))
+
+    spans = repeated_windows(texts, _units, window, GRAM, compare)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):

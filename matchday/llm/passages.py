@@ -4,8 +4,8 @@ A first pass counts windows in a count-min sketch. Each task counts its own shar
 counts of equal cells are added up across tasks, and a window's estimate is the least of
 its cells, which is never below its true count. The second pass groups exactly the windows
 estimated to repeat, so none is lost. Windows are counted under their anchor (see
-:mod:`matchday.llm.repeats`), which can only raise the estimate. The sketch is a distributed
-table that is joined, not sent to every task, so it can grow with the corpus.
+:mod:`matchday.llm.repeats`), which can only raise the estimate. The sketch has a fixed
+size: in a corpus of very many gigabytes more windows pass it, and the result is the same.
 
 Words are separated by spaces and \\t \\n \\v \\f \\r and compared as they are.
 
@@ -22,16 +22,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchday.llm.repeats import KEYS, compare_windows, fragments, keyed, repeated_windows, span_arrays
+from matchday.llm.repeats import KEYS, compare_windows, keyed, repeated_windows, span_arrays
 from matchday.llm.text import NOT_SPACE, chunks, covered, ranges, runs_of, word_hashes
-from matchday.session import freeze
 
 #: Words in the grams that serve as anchors.
 GRAM = 8
-#: Bits of a cell's number in each row of the sketch.
-CELL_BITS = 31
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,15 +35,6 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def estimated_repeats(found: DataFrame, anchor: str = "anchor", rows: int = 2) -> DataFrame:
-    """The rows whose anchor a count-min sketch estimates to occur twice or more."""
-    for row in range(rows):
-        cell = F.shiftrightunsigned(anchor, row * CELL_BITS).bitwiseAND(F.lit(2**CELL_BITS - 1))
-        sketch = found.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"), F.max("inner_repeat").alias("inner"))
-        found = found.withColumn("cell", cell).join(sketch.where("n > 1 or inner").select("cell"), "cell").drop("cell")
-    return found
-
-
 def remove_repeated_passages(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 35
 ) -> DataFrame:
@@ -55,10 +42,9 @@ def remove_repeated_passages(
     joined by one space) and ``kept_sha256`` (of that text in UTF-8). A word goes if any
     window of ``window`` words over it also starts anywhere else."""
     texts = keyed(documents, id_column, text_column)
-    found = freeze(fragments(texts, _units, window, min(GRAM, window)), "passages")
 
     spans = repeated_windows(
-        texts, estimated_repeats(found), lambda pieces: compare_windows(pieces, _units, window)
+        texts, _units, window, min(GRAM, window), lambda pieces: compare_windows(pieces, _units, window)
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
