@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import byte_repeats, decontamination, passages
+from matchday.llm import byte_pairs, byte_repeats, decontamination, languages, passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words left of each document without passages of 35 words that occur again anywhere."""
     left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the labelled four fifths; the others are
+    marked as held out, so that accuracy can be measured on them."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = languages.fit(documents.where(~held_out), order=F.xxhash64("doc_id"))
+    return model.predict(documents.select("doc_id", "text", held_out.alias("held_out"))).select(
+        "doc_id", "held_out", "lang_pred", "score"
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Number and digest of each document's byte-pair tokens, and of the text they decode to."""
+    vocabulary = byte_pairs.read_ranks(ranks or byte_pairs.default_ranks())
+    coded = byte_pairs.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return coded.select("doc_id", "n_tokens", _sha256(F.col("ids")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
