@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.repeats import KEYS, compare_windows, keyed, repeated_windows, span_arrays
-from matchday.llm.text import byte_values, chunks, covered, ranges, runs_of
+from matchday.llm.text import byte_values, chunks, covered, ranges, runs_of, whole_groups
 from matchday.session import freeze
 
 #: Any two residues modulo 31 have a common distance to this set.
@@ -147,25 +147,6 @@ def repeated_starts(data: np.ndarray, places: np.ndarray, copies: np.ndarray, wi
     return repeated
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows that are sorted by anchor, in blocks that hold all rows of their anchors."""
-    held, size = [], 0
-    for batch in batches:
-        while batch.num_rows:
-            anchors = batch.column("anchor").to_numpy()
-            ends = np.append(np.flatnonzero(np.diff(anchors)) + 1, batch.num_rows)
-            if held and held[-1].column("anchor")[-1].as_py() != anchors[0] and size >= BLOCK_BYTES:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-            sizes = np.cumsum(pa.compute.binary_length(batch.column("bytes")).to_numpy())
-            stop = int(ends[min(np.searchsorted(sizes[ends - 1], max(1, BLOCK_BYTES - size)), len(ends) - 1)])
-            held.append(batch.slice(0, stop))
-            size += int(sizes[stop - 1])
-            batch = batch.slice(stop)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _strings(pieces: DataFrame, window: int) -> DataFrame:
     """The bytes of each piece, beside its anchor, hash and number of copies."""
 
@@ -186,8 +167,7 @@ def _strings(pieces: DataFrame, window: int) -> DataFrame:
 
 def _sorted_repeats(strings: DataFrame, window: int) -> DataFrame:
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            block = block.combine_chunks()
+        for block in whole_groups(batches, "anchor", BLOCK_BYTES, "bytes"):
             strings = [x.as_py() for x in block.column("bytes")]
             edges = np.concatenate([[0], np.cumsum([len(x) for x in strings])]).astype(np.int64)
             count = np.diff(edges) - window + 1

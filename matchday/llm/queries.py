@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import byte_pairs, byte_repeats, decontamination, languages, passages
+from matchday.llm import byte_pairs, byte_repeats, decontamination, languages, near_duplicates, passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None)
     vocabulary = byte_pairs.read_ranks(ranks or byte_pairs.default_ranks())
     coded = byte_pairs.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     return coded.select("doc_id", "n_tokens", _sha256(F.col("ids")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of each document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))

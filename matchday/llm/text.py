@@ -51,6 +51,26 @@ def chunks(
             row = stop
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, most: int, size: str | None = None) -> Iterator[pa.Table]:
+    """Rows sorted by an integer key, in blocks that never part a group: a block closes at the
+    first end of a group at which it holds ``most`` rows, or bytes of the column ``size``."""
+    held, total = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            keys = batch.column(key).to_numpy()
+            if held and total >= most and held[-1].column(key)[-1].as_py() != keys[0]:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, total = [], 0
+            sizes = np.cumsum(pc.binary_length(batch.column(size)).to_numpy()) if size else np.arange(1, len(keys) + 1)
+            ends = np.append(np.flatnonzero(np.diff(keys)) + 1, len(keys))
+            stop = int(ends[min(np.searchsorted(sizes[ends - 1], max(1, most - total)), len(ends) - 1)])
+            held.append(batch.slice(0, stop))
+            total += int(sizes[stop - 1])
+            batch = batch.slice(stop)
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def runs_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of true flags that don't cross an offset."""
     edge = np.zeros(len(inside) + 1, bool)
