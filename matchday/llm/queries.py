@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import byte_pairs, byte_repeats, decontamination, languages, near_duplicates, passages
+from matchday.llm import (
+    byte_pairs, byte_repeats, decontamination, languages, line_runs, near_duplicates, passages, quality_rules, secrets, token_counts,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +63,28 @@ def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None)
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of each document, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines left of each document without later copies of repeated runs of lines."""
+    left = line_runs.delete_repeated_lines(_table(spark, folder, "documents"), report=True)
+    return left.select("doc_id", "n_lines", "n_deleted", _sha256(F.coalesce("kept", F.lit(""))).alias("kept_sha256"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str, pieces: str | None = None) -> DataFrame:
+    """Number of tokens of each document under a unigram vocabulary."""
+    vocabulary = token_counts.read_pieces(pieces or token_counts.default_pieces())
+    return token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).select("doc_id", "n_tokens")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules, and which documents pass them."""
+    judged = quality_rules.judge(_table(spark, folder, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold credentials or strings that look like them."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda x, kind=kind: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind, *_ in secrets.KNOWN]
+    return found.select("doc_id", *counts, _sha256(secrets.joined(F.col("base"))).alias("base_sha256"), secrets.joined(F.col("spans")).alias("spans"))
