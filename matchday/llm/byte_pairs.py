@@ -33,7 +33,7 @@ from matchday.llm.text import chunks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 200
 #: Words a worker remembers, and words merged in one query.
-REMEMBERED, AT_ONCE = 400_000, 50_000
+REMEMBERED, AT_ONCE = 900_000, 50_000
 
 MERGE_SQL = """
 WITH RECURSIVE step(round, word, pos, token) AS (
@@ -162,7 +162,7 @@ class Words:
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         split = [self.split(x) for x in texts]
-        new = set().union(*split) - self.known.keys()
+        new = {w for words in split for w in words if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)

@@ -86,5 +86,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold credentials or strings that look like them."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda x, kind=kind: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind, *_ in secrets.KNOWN]
+    counts = [F.size(F.expr(f"filter(base, x -> x.kind = '{kind}')")).cast("bigint").alias(f"n_{kind}") for kind, *_ in secrets.KNOWN]
     return found.select("doc_id", *counts, _sha256(secrets.joined(F.col("base"))).alias("base_sha256"), secrets.joined(F.col("spans")).alias("spans"))

@@ -57,6 +57,15 @@ class Counter:
 
     def word(self, word: str) -> int:
         n = len(word)
+        if self.single.issuperset(word):
+            # Each character ends a piece. The automaton lists those that begin first first.
+            scores, counts, last = [0.0] * (n + 1), [0] * (n + 1), 0
+            for end, (size, score) in self.pieces.iter(word):
+                start, end = end + 1 - size, end + 1
+                score += scores[start]
+                if end != last or score > scores[end]:
+                    scores[end], counts[end], last = score, counts[start] + 1, end
+            return counts[n]
         ending: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
         for end, piece in self.pieces.iter(word):
             ending[end + 1].append(piece)
@@ -80,7 +89,7 @@ class Counter:
         if not text:
             return 0
         words = text.replace(SPACE, " ").removeprefix(" ").split(" ")
-        new = set(words) - self.known.keys()
+        new = {x for x in words if x not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set(words)
