@@ -13,16 +13,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _initial_plus_rest(name: Column) -> Column:
-    # First character of the trimmed name plus the words after the first one, joined
-    # by underscores.
-    trimmed = F.trim(name)
-    rest = F.regexp_extract(F.regexp_replace(trimmed, " ", "_"), r"^[^_]*_(.+)$", 1)
-    return F.concat(F.lower(F.substring(trimmed, 1, 1)), F.trim(F.lower(rest)))
+def _letters_without_dots(name: Column) -> Column:
+    return F.translate(F.lower(name), ". ", "")
 
 
-def _dotless(name: Column) -> Column:
-    return F.trim(F.lower(F.regexp_replace(F.regexp_replace(name, r"\.", ""), " ", "")))
+def _initial_and_surname(words: Column) -> Column:
+    surname = F.array_join(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), "_")
+    return F.lower(F.concat(F.left(words[0], F.lit(1)), surname))
+
+
+def _person_key(name: Column, full_name: Column) -> Column:
+    abbreviated = F.contains(name, F.lit("."))
+    words = F.split(F.trim(name), " ")
+    return (
+        F.when(abbreviated, _letters_without_dots(name))
+        .when(F.contains(full_name, F.lit(" ")), _initial_and_surname(words))
+        .otherwise(F.lower(F.trim(name)))
+    )
 
 
 def lineup_name_key(c) -> Column:
@@ -31,30 +38,23 @@ def lineup_name_key(c) -> Column:
     ('Ana De Luz' -> 'ade_luz'); else the lower-cased name. The space test is on the
     name as written, so a trailing space counts."""
     name = _col(c)
-    return (
-        F.when(F.instr(name, ".") > 0, _dotless(name))
-        .when(F.instr(name, " ") > 0, _initial_plus_rest(name))
-        .otherwise(F.trim(F.lower(name)))
-    )
+    return _person_key(name, name)
 
 
 def ratings_name_key(c) -> Column:
     """As :func:`lineup_name_key`, but the space test is on the trimmed name, so
     'Nilo ' gives 'nilo'."""
     name = _col(c)
-    return (
-        F.when(F.instr(name, ".") > 0, _dotless(name))
-        .when(F.instr(F.trim(name), " ") > 0, _initial_plus_rest(name))
-        .otherwise(F.trim(F.lower(name)))
-    )
+    return _person_key(name, F.trim(name))
 
 
 def fantasy_name_key(c) -> Column:
     """Key of a fantasy name 'First_Last_<id>': first character plus the second
-    underscore segment, lower-cased, inner spaces kept ('Ana_De Luz_7' -> 'ade luz')."""
-    name = _col(c)
-    second = F.regexp_replace(F.regexp_replace(name, r"^[^_]+_", ""), r"_.*$", "")
-    return F.trim(F.lower(F.concat(F.substring(name, 1, 1), second)))
+    underscore segment, lower-cased, inner spaces kept ('Ana_De Luz_7' -> 'ade luz').
+    A name of one segment counts as its own second one."""
+    segments = F.split(_col(c), "_")
+    last = F.coalesce(F.get(segments, F.lit(1)), segments[0])
+    return F.trim(F.lower(F.concat(F.left(segments[0], F.lit(1)), last)))
 
 
 def initial_surname_key(first, last) -> Column:

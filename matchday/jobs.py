@@ -97,7 +97,8 @@ def player_appearance_streaks(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def current_player_match_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return players.current_player_match_stats(Feeds(spark, feeds_dir).player_match_stats)
+    current = players.current_player_match_stats(Feeds(spark, feeds_dir).player_match_stats)
+    return load_table(spark, current, "current_player_match_stats", area="staging")
 
 
 # Staging: parse the API documents, write the staging tables and their quarantine.
@@ -272,7 +273,9 @@ def crosswalk_candidates(spark: SparkSession, feeds_dir: str) -> DataFrame:
     cands = identity.crosswalk_candidates(api.stage_lineup_players(f.api_responses).docs, f.game_ratings,
                                           f.fantasy_gameweeks)
     written = load_table(spark, cands, "crosswalk_candidates", area="identity")
-    written.write.mode("overwrite").option("header", True).csv(table_path(spark, "exports", "crosswalk_candidates"))
+    # Outer spaces of a name matter to its key.
+    exact = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    written.write.mode("overwrite").options(header=True, **exact).csv(table_path(spark, "exports", "crosswalk_candidates"))
     return written
 
 
@@ -369,26 +372,13 @@ def refresh_activity_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def dim_users_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The user-level history, kept up to date: hits later than the last run's
-    watermark are merged into the stored history (closing a current period when the
-    level changes); the first run builds it from the whole log. Each run writes the
-    history as a new snapshot of the users_history_state table and returns it."""
+    """The user-level history, kept up to date. Hits may arrive late or share an instant with
+    earlier ones, so each run derives the periods from the whole log and writes them as one
+    new snapshot of the users_history_state table; a stopped run leaves the last one."""
     tag = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
     state = table_path(spark, "activity", f"users_history_state-{tag}")
     log = Feeds(spark, feeds_dir).play_log.where(F.col("userid").isNotNull())
-    current = warehouse.read_current(spark, state)
-    marks = warehouse.read_current(spark, f"{state}/_watermark")
-    if current is None or marks is None:
-        history = activity.dim_users_history(log)
-        new_mark = log.agg(F.max("ts")).first()[0]
-    else:
-        since = marks.first()["ts"]
-        fresh = log.where(F.col("ts") > F.lit(since))
-        new_mark = fresh.agg(F.max("ts")).first()[0] or since
-        history = activity.merge_user_history(current, fresh)
-    written = warehouse.write_snapshot(spark, state, history)
-    warehouse.write_snapshot(spark, f"{state}/_watermark", spark.createDataFrame([(new_mark,)], "ts bigint"))
-    return written
+    return warehouse.write_snapshot(spark, state, activity.dim_users_history(log))
 
 
 # Profiling and data quality (stated for the player match statistics feed).
@@ -550,11 +540,11 @@ def upsert_fixtures_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def incremental_daily_refresh(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
-    """One daily run: take feed rows that arrived since the last run's watermark,
-    merge them into the compacted feed state, rebuild the fourteen tables from that
-    state and advance the watermark. Returns the sizes of the written tables and the
+    """One daily run: take the rows of feed files that are new or changed since the last
+    run, merge them into the compacted feed state, rebuild the fourteen tables from that
+    state and note the files. Returns the sizes of the written tables and the
     rows taken from each feed."""
-    # State and watermarks belong to one feed folder.
+    # The state belongs to one feed folder.
     tag = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
     return warehouse.incremental_run(spark, Feeds(spark, feeds_dir), table_path(spark, "incremental", tag), season)
 
@@ -582,7 +572,7 @@ def gameweek_csv_folder_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame
     """Export the fantasy gameweek feed as one CSV file per round, then read the whole
     folder back with the declared schema and the source file of every row."""
     folder = table_path(spark, "landing", "fantasy_gameweeks_csv")
-    write_csv_per_value(Feeds(spark, feeds_dir).fantasy_gameweeks, folder, "round", prefix="gw")
+    folder = write_csv_per_value(Feeds(spark, feeds_dir).fantasy_gameweeks, folder, "round", prefix="gw")
     df = read_csv_folder(spark, folder, schema("fantasy_gameweeks"))
     return df.select("source_file", "id", "name", "round", "kickoff_time", "minutes", "total_points", "element")
 

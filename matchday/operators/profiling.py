@@ -110,6 +110,14 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return agg.select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("duplicates"))
 
 
+def share_in_percent(part: Column, whole: Column) -> Column:
+    """round(part / whole, 3) x 100, half up, in integers so that it is rounded only once;
+    null for an empty whole."""
+    part, whole = part.cast("decimal(30,0)"), whole.cast("decimal(30,0)")
+    thousandths = F.floor((F.lit(2000) * part + whole - (F.lit(2000) * part + whole) % (F.lit(2) * whole)) / (F.lit(2) * whole))
+    return F.when(whole > 0, thousandths.cast("double") / 10)
+
+
 def missing_overall(df: DataFrame) -> DataFrame:
     """Cells, missing cells and round(missing / cells, 3) x 100 (half away from zero
     at the third decimal); null for a table with no cells."""
@@ -117,8 +125,7 @@ def missing_overall(df: DataFrame) -> DataFrame:
     nulls = F.size(F.filter(F.array(*[_is_missing(df, c) for c in df.columns]), lambda x: x))
     agg = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(nulls), F.lit(0)).cast("bigint").alias("missing"))
     cells = (F.col("rows") * F.lit(n)).cast("bigint")
-    pct = F.when(cells > 0, F.round(F.col("missing").cast("decimal(38,0)") / cells, 3) * F.lit(100))
-    return agg.select(cells.alias("cells"), "missing", pct.cast("double").alias("missing_pct"))
+    return agg.select(cells.alias("cells"), "missing", share_in_percent(F.col("missing"), cells).alias("missing_pct"))
 
 
 def missing_patterns(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.operators.profiling import _is_missing
+from matchday.operators.profiling import _is_missing, share_in_percent
 
 
 @dataclass
@@ -28,8 +28,8 @@ def completeness_gate(df: DataFrame, batch_key: str, max_pct: float = 50.0) -> G
     n = len(df.columns)
     nulls = F.size(F.filter(F.array(*[_is_missing(df, c) for c in df.columns]), lambda x: x))
     per = df.groupBy(batch_key).agg(F.count(F.lit(1)).alias("rows"), F.sum(nulls).alias("_nulls"))
-    pct = F.round(F.col("_nulls").cast("decimal(38,0)") / (F.col("rows") * F.lit(n)), 3) * F.lit(100)
-    summary = per.select(batch_key, "rows", pct.cast("double").alias("missing_pct")).withColumn(
+    pct = share_in_percent(F.col("_nulls"), F.col("rows") * F.lit(n))
+    summary = per.select(batch_key, "rows", pct.alias("missing_pct")).withColumn(
         "accepted", F.col("missing_pct") <= F.lit(max_pct)
     )
     decision = summary.select(batch_key, "accepted")

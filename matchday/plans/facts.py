@@ -192,8 +192,9 @@ FANTASY_MATCH_MEASURES = {
 
 def fact_match_players(squads: DataFrame, player_match_stats: DataFrame, fixtures: DataFrame, id_map: DataFrame,
                        fantasy_gameweeks: DataFrame, season: Season = Season()) -> DataFrame:
-    """Per squad row and appearance: the provider's match statistics and the fantasy
-    gameweek measures of the same player and kick-off.
+    """One row per squad player and appearance: the provider's match statistics and the
+    fantasy gameweek measures of the same player and kick-off. A player listed in several
+    squads, or a fantasy row delivered again under a new id, adds no row.
 
     Starts from squads, so a squad player who never appears keeps one row with null
     match and zero offsides, and statistics of non-squad players are dropped. Fantasy
@@ -212,7 +213,9 @@ def fact_match_players(squads: DataFrame, player_match_stats: DataFrame, fixture
             for out, (src, kind) in FANTASY_MATCH_MEASURES.items()
         ],
     )
-    roster = squads.select("player_id").join(
+    fantasy = fantasy.groupBy("fantasy_id", "kick_ntz").agg(F.max(F.struct(*FANTASY_MATCH_MEASURES)).alias("_row"))
+    fantasy = fantasy.select("fantasy_id", "kick_ntz", "_row.*")
+    roster = squads.select("player_id").distinct().join(
         id_map.select(F.col("player_original_id").alias("player_id"), "fantasy_id"), "player_id", "left"
     )
     measures = []

@@ -65,37 +65,6 @@ def crosswalk_candidates(lineup_players: DataFrame, ratings: DataFrame, fantasy_
     )
 
 
-def _name_keys_sql() -> str:
-    def lineup(c: str, space_test: str) -> str:
-        return f"""CASE WHEN instr({c}, '.') > 0 THEN trim(lower(replace(replace({c}, '.', ''), ' ', '')))
-            WHEN instr({space_test}, ' ') > 0 THEN concat(lower(left(trim({c}), 1)),
-              trim(lower(regexp_extract(replace(trim({c}), ' ', '_'), '^[^_]*_(.+)$', 1))))
-            ELSE trim(lower({c})) END"""
-
-    return f"""
-lineup AS (SELECT DISTINCT player_id AS lineup_player_id, player AS lineup_name,
-                  {lineup('player', 'player')} AS lineup_key FROM lineup_players),
-rated AS (SELECT DISTINCT Player_id AS fifa_id, Name AS fifa_name,
-                 {lineup('Name', 'trim(Name)')} AS fifa_key FROM game_ratings),
-fantasy AS (SELECT DISTINCT TRY_CAST(nullif(regexp_extract(name, '_([0-9]+)$', 1), '') AS BIGINT) AS fantasy_id,
-                   name AS fantasy_name,
-                   trim(lower(concat(left(name, 1),
-                     regexp_replace(regexp_replace(name, '^[^_]+_', ''), '_.*$', '')))) AS fantasy_key
-            FROM fantasy_gameweeks)"""
-
-
-def crosswalk_candidates_sql() -> str:
-    from matchday.sources.api_documents import STAGE_LINEUP_PLAYERS_SQL
-
-    return f"""
-WITH lineup_players AS ({STAGE_LINEUP_PLAYERS_SQL}), {_name_keys_sql()}
-SELECT l.*, r.fifa_id, r.fifa_name, r.fifa_key, f.fantasy_id, f.fantasy_name, f.fantasy_key
-FROM lineup l LEFT JOIN rated r ON l.lineup_key = r.fifa_key LEFT JOIN fantasy f ON l.lineup_key = f.fantasy_key
-"""
-
-
-CROSSWALK_CANDIDATES_SQL = crosswalk_candidates_sql()
-
 # --- Debug views of the join keys -------------------------------------------------
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchday.operators.quality import Check, check_report
 from matchday.operators.relational import latest_per_key
 from matchday.schemas import Season
-from matchday.session import frozen_scope
+from matchday.session import freeze, frozen_scope
 from matchday.sources.tables import write_table
 
 TABLES = [
@@ -152,14 +152,6 @@ FEED_STATE = {
 }
 
 
-def arrival_micros(feed: str) -> F.Column:
-    """Arrival time of a feed row in epoch microseconds (fetch time, or the update
-    time of player statistics)."""
-    if feed == "player_match_stats":
-        return F.col("updateAt") * F.lit(1_000_000)
-    return F.unix_micros("fetched_at")
-
-
 def compact_state(feed: str, current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     """The compacted state of a feed after adding new rows: the latest version per
     key for re-fetched feeds, the latest valid document per endpoint and key for API
@@ -190,32 +182,35 @@ def write_snapshot(spark: SparkSession, target: str, df: DataFrame) -> DataFrame
 
 
 def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season = Season()) -> DataFrame:
-    """Take only rows that arrived after each feed's watermark, fold them into the
-    compacted feed state, rebuild and write the fourteen tables from that state and
-    then advance the watermarks (last, so a stopped run is simply run again).
+    """Take the rows of feed files that are new or changed, fold them into the compacted feed
+    state, rebuild and write the fourteen tables from that state and then note the files
+    (last, so a stopped run is simply run again: folding a file in twice changes nothing).
 
+    What is new is told by file, not by a time in the row, since rows may arrive late.
     Returns one row per written table (table_name, row_count, key_count) and one per
     feed (``feed:<name>``, rows taken, null)."""
     from matchday.jobs import build_tables
     from matchday.sources.feeds import Feeds
 
-    marks_table = read_current(spark, f"{state_dir}/_watermarks")
-    marks = {r["feed"]: r["since"] for r in marks_table.collect()} if marks_table is not None else {}
-    state, taken, new_marks = {}, [], []
+    seen = read_current(spark, f"{state_dir}/_files")
+    state, taken, files = {}, [], None
     for feed in INCREMENTAL_FEEDS:
-        raw = feeds.table(feed).withColumn("_arrival", arrival_micros(feed))
-        since = marks.get(feed)
-        # The boundary instant is read again: a row fetched at that instant may land
-        # after the previous run, and folding a row in twice changes nothing.
-        new = raw if since is None else raw.where(F.col("_arrival") >= F.lit(since))
-        stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("_arrival").alias("m")).first()
-        taken.append((f"feed:{feed}", int(stats["n"]), None))
-        new_marks.append((feed, stats["m"] if stats["m"] is not None else since))
+        raw = feeds.table(feed)
+        parts = ("file_path", "file_size", "file_modification_time")
+        raw = raw.select("*", F.struct(F.lit(feed).alias("feed"), *[F.col(f"_metadata.{x}").alias(x) for x in parts]).alias("_file"))
+        own = raw.select("_file.*").distinct()
+        files = own if files is None else files.unionByName(own)
+        new = raw if seen is None else raw.join(seen.select(F.struct(*seen.columns).alias("_file")), "_file", "left_anti")
+        new = new.drop("_file")
+        count = new.count()
+        taken.append((f"feed:{feed}", count, None))
         current = read_current(spark, f"{state_dir}/{feed}")
-        if stats["n"] == 0 and current is not None:
+        if count == 0 and current is not None:
             state[feed] = current
             continue
-        state[feed] = write_snapshot(spark, f"{state_dir}/{feed}", compact_state(feed, current, new.drop("_arrival")))
+        state[feed] = write_snapshot(spark, f"{state_dir}/{feed}", compact_state(feed, current, new))
+    # Noted before the tables are built from them; a file that lands meanwhile is taken next time.
+    files = freeze(files, "files")
 
     class StateFeeds(Feeds):
         def table(self, name: str) -> DataFrame:
@@ -224,6 +219,5 @@ def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season =
     paths = write_tables(spark, build_tables(StateFeeds(spark, feeds.folder), season), f"{state_dir}/warehouse",
                          season.null_token)
     sizes = table_report(spark, paths)
-    write_snapshot(spark, f"{state_dir}/_watermarks",
-                    spark.createDataFrame(new_marks, "feed string, since bigint"))
+    write_snapshot(spark, f"{state_dir}/_files", files)
     return sizes.unionByName(spark.createDataFrame(taken, "table_name string, row_count bigint, key_count bigint"))

@@ -3,23 +3,28 @@ one typed table with the source file of every row."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def write_csv_per_value(df: DataFrame, path: str, column: str, prefix: str = "gw") -> str:
-    """Write one UTF-8 CSV file per value of ``column`` into ``path`` as
-    ``<prefix><value>.csv``, each with one header line; nulls are empty fields.
+    """Write one UTF-8 CSV file per value of ``column`` into a new folder below ``path`` as
+    ``<prefix><value>.csv``, each with one header line, and return that folder. Nulls are
+    empty fields; spaces around a text stay. Files of earlier runs aren't touched.
 
     Spark writes a folder per value; each holds a single file
     because rows are first clustered by the value. The file names are then set with
     the Hadoop file system API, so the writer works on any cluster storage.
     """
-    staging = path.rstrip("/") + "/_parts"
+    path = f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    staging = f"{path}/_parts"
     # The value is copied into a separate folder column so the files keep ``column``.
     (df.withColumn("_value", F.col(column)).repartition("_value").write.mode("overwrite").partitionBy("_value")
-       .option("header", True).option("emptyValue", "").option("encoding", "UTF-8").csv(staging))
+       .option("header", True).option("emptyValue", "").option("encoding", "UTF-8")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(staging))
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path
@@ -32,7 +37,9 @@ def write_csv_per_value(df: DataFrame, path: str, column: str, prefix: str = "gw
         parts = [s.getPath() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().startswith("part-")]
         for i, part in enumerate(sorted(parts, key=lambda p: p.getName())):
             suffix = "" if i == 0 else f"_{i}"
-            fs.rename(part, hpath(path.rstrip("/") + f"/{prefix}{value}{suffix}.csv"))
+            target = hpath(f"{path}/{prefix}{value}{suffix}.csv")
+            if not fs.rename(part, target):
+                raise OSError(f"{part} could not be renamed to {target}")
     fs.delete(hpath(staging), True)
     return path
 

@@ -44,6 +44,9 @@ def test_match_player_fact_roster_and_fantasy_cases(spark):
     fantasy = _rows(spark, "fantasy_gameweeks", [
         {"id": 1, "name": "Ana_Reyes_501", "kickoff_time": "2024-01-01T12:00:00Z", "total_points": "6",
          "threat": "12.7", "selected": 100, "element": "501", "fixture": "1", "round": "1", "was_home": "True"},
+        # The same row delivered again under a new id.
+        {"id": 3, "name": "Ana_Reyes_501", "kickoff_time": "2024-01-01T12:00:00Z", "total_points": "6",
+         "threat": "12.7", "selected": 100, "element": "501", "fixture": "1", "round": "1", "was_home": "True"},
         # One second off the real kick-off of match 101: it must not attach.
         {"id": 2, "name": "Ana_Reyes_501", "kickoff_time": "2024-01-02T12:00:01Z", "total_points": "2",
          "selected": 100, "element": "501", "fixture": "2", "round": "2", "was_home": "False"},
@@ -52,7 +55,7 @@ def test_match_player_fact_roster_and_fantasy_cases(spark):
     by = {}
     for r in out:
         by.setdefault((r.player_id, r.fixture_id), []).append(r)
-    assert sorted(len(v) for v in by.values()) == [1, 2, 2]
+    assert sorted(len(v) for v in by.values()) == [1, 1, 1]
     assert set(by) == {(1, 100), (1, 101), (2, None)}
     never = by[(2, None)][0]
     assert never.team_id is None and never.player_fixture_offsides == 0

@@ -98,3 +98,11 @@ def test_hash_key_null(spark):
 
     got = one(spark, "a bigint, b string", [(1, "x"), (None, "x")], hash_key("a", "b"))
     assert got[0] is not None and got[1] is None
+
+
+def test_name_keys_by_words_and_segments(spark):
+    names = [("Ana Reyes",), ("A. Reyes",), ("A. De Luz",), ("Ana De Luz",), ("Nilo",), ("Nilo ",), (None,)]
+    assert one(spark, "n string", names, lineup_name_key("n")) == ["areyes", "areyes", "adeluz", "ade_luz", "nilo", "n", None]
+    assert one(spark, "n string", names, ratings_name_key("n")) == ["areyes", "areyes", "adeluz", "ade_luz", "nilo", "nilo", None]
+    fantasy = [("Ana_Reyes_42",), ("Ana_De Luz_7",), ("Ana_Reyes",), (None,)]
+    assert one(spark, "n string", fantasy, fantasy_name_key("n")) == ["areyes", "ade luz", "areyes", None]

@@ -182,22 +182,23 @@ def test_incremental_runs_reach_the_full_refresh_state(spark, sf001):
     from matchday.session import table_path
     from matchday.sources.feeds import Feeds
 
-    early = _scratch("feeds-early-")
-    cutoff = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Files land one after the other; which rows a file holds has nothing to do with their times.
+    landing, state = _scratch("feeds-landing-"), _scratch("incremental-")
+    later = []
     for name in os.listdir(sf001):
         table = pq.read_table(os.path.join(sf001, name))
-        if "fetched_at" in table.column_names:
-            keep = [v is not None and v < cutoff for v in table.column("fetched_at").to_pylist()]
-            table = table.filter(keep)
-        elif name == "player_match_stats.parquet":
-            keep = [v < cutoff.timestamp() for v in table.column("updateAt").to_pylist()]
-            table = table.filter(keep)
-        pq.write_table(table, os.path.join(early, name))
-    state = _scratch("incremental-")
-    warehouse.incremental_run(spark, Feeds(spark, early), state)
-    report = warehouse.incremental_run(spark, Feeds(spark, sf001), state).collect()
+        if name.removesuffix(".parquet") not in warehouse.INCREMENTAL_FEEDS:
+            pq.write_table(table, os.path.join(landing, name))
+            continue
+        os.mkdir(os.path.join(landing, name))
+        pq.write_table(table.take(list(range(0, len(table), 2))), os.path.join(landing, name, "part-0.parquet"))
+        later.append((table.take(list(range(1, len(table), 2))), os.path.join(landing, name, "part-1.parquet")))
+    warehouse.incremental_run(spark, Feeds(spark, landing), state)
+    for table, path in later:
+        pq.write_table(table, path)
+    report = warehouse.incremental_run(spark, Feeds(spark, landing), state).collect()
     taken = {r.table_name: r.row_count for r in report if r.table_name.startswith("feed:")}
-    assert 0 < taken["feed:fixtures"] < Feeds(spark, sf001).fixtures.count()
+    assert taken["feed:fixtures"] == Feeds(spark, sf001).fixtures.count() // 2
     jobs.refresh_warehouse(spark, sf001, Season())
     full = table_path(spark, "warehouse")
     for name in warehouse.TABLES:

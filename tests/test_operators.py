@@ -202,3 +202,13 @@ def test_connected_components_on_a_long_chain_and_a_star(spark):
     assert {got[f"c{i:03d}"] for i in range(300)} == {"c000"}
     assert {got[f"s{i:03d}"] for i in range(50)} | {got["hub"]} == {"hub"}
     assert got["alone"] == "alone"
+
+
+def test_missing_share_is_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from matchday.operators.profiling import share_in_percent
+
+    rows = [(904, 1053), (1, 2000), (1, 3), (0, 7), (0, 0)]
+    got = spark.createDataFrame(rows, "part long, whole long").select(share_in_percent(F.col("part"), F.col("whole"))).collect()
+    assert [r[0] for r in got] == [85.8, 0.1, 33.3, 0.0, None]
