@@ -113,15 +113,17 @@ def fit(
     languages = sorted({x for x, _ in rows})
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((COLUMNS, len(languages)), np.float32))
-    known = np.concatenate([x for _, x in presence(pa.array([x for _, x in rows]))]).astype(np.float64)
-    marks = known[np.random.default_rng(7).permutation(len(known))[:landmarks]]
-    values, vectors = np.linalg.eigh(marks @ marks.T)
+    texts = [x for _, x in rows]
+    chosen = np.random.default_rng(7).permutation(len(texts))[:landmarks]
+    marks = np.concatenate([x for _, x in presence(pa.array([texts[k] for k in chosen]))])
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values[-1]
-    whiten = vectors[:, good] / np.sqrt(values[good])
-    features = known @ (marks.T @ whiten)
+    project = marks.T @ (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
+    # Only the kernel's few coordinates of the training texts are kept, not their n-grams.
+    features = np.concatenate([x @ project for _, x in presence(pa.array(texts))]).astype(np.float64)
     targets = np.array([[1.0 if x == y else -1.0 for y in languages] for x, _ in rows])
     # Every language weighs as much as any other, however many texts it has.
     weight = 1 / np.maximum((targets > 0).sum(axis=0), 1)[np.argmax(targets, axis=1)]
     gram = features.T @ (features * weight[:, None])
     solved = np.linalg.solve(gram + ridge * np.eye(len(gram)), features.T @ (targets * weight[:, None]))
-    return LanguageModel(languages, (marks.T @ whiten @ solved).astype(np.float32))
+    return LanguageModel(languages, project @ solved.astype(np.float32))
