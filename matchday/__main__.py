@@ -36,15 +36,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--load-time", help="load time stamped on written tables, 'YYYY-MM-DD HH:MM:SS' (UTC); "
                                             "jobs that write the warehouse use a fixed default so reruns match")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    if args.load_time and "season" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} stamps no load time")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"matchday-{args.job}").getOrCreate()
     if args.warehouse:
         spark.conf.set("spark.matchday.warehouse.dir", args.warehouse)
-    job = getattr(jobs, args.job)
     kwargs = {}
-    if args.load_time and "season" in inspect.signature(job).parameters:
+    if args.load_time:
         kwargs["season"] = Season(load_time=args.load_time)
     result = job(spark, args.feeds_dir, **kwargs)
     if args.output:

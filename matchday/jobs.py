@@ -6,7 +6,6 @@ written table.
 
 from __future__ import annotations
 
-import datetime as _dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,66 +201,66 @@ def build_tables(feeds: Feeds, season: Season = Season(), staged: dict[str, Data
     }
 
 
-def _table_job(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
+def _table_job(spark: SparkSession, feeds_dir: str, table: str, season: Season) -> DataFrame:
     with frozen_scope(spark):
-        built = build_tables(Feeds(spark, feeds_dir))[table]()
+        built = build_tables(Feeds(spark, feeds_dir), season)[table]()
         return load_table(spark, built, table)
 
 
-def dim_league(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimLeague")
+def dim_league(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimLeague", season)
 
 
-def dim_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimTeams")
+def dim_teams(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimTeams", season)
 
 
-def dim_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimPlayers")
+def dim_players(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimPlayers", season)
 
 
-def dim_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimStandings")
+def dim_standings(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimStandings", season)
 
 
-def dim_fixtures(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimFixtures")
+def dim_fixtures(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimFixtures", season)
 
 
-def dim_rounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimRounds")
+def dim_rounds(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimRounds", season)
 
 
-def dim_squads(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimSquads")
+def dim_squads(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimSquads", season)
 
 
-def dim_lineup_desc(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimGameweekLineupDesc")
+def dim_lineup_desc(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimGameweekLineupDesc", season)
 
 
-def dim_lineup_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "dimGameweekLineupPlayers")
+def dim_lineup_players(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "dimGameweekLineupPlayers", season)
 
 
-def fact_season_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "factSeasonMetricsTeams")
+def fact_season_teams(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factSeasonMetricsTeams", season)
 
 
-def fact_season_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "factSeasonMetricsPlayers")
+def fact_season_players(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factSeasonMetricsPlayers", season)
 
 
-def fact_match_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "factGameweekMetricsTeams")
+def fact_match_teams(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factGameweekMetricsTeams", season)
 
 
-def fact_match_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "factGameweekMetricsPlayers")
+def fact_match_players(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factGameweekMetricsPlayers", season)
 
 
-def fact_match_events(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return _table_job(spark, feeds_dir, "factFixtureEvents")
+def fact_match_events(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
+    return _table_job(spark, feeds_dir, "factFixtureEvents", season)
 
 
 # Identity resolution.
@@ -515,21 +514,25 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str, season: Season = Seas
     return sizes
 
 
-def warehouse_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Refresh the warehouse from these feeds, run the default checks on the written
-    tables, report every check, then raise if any failed."""
-    refresh_warehouse(spark, feeds_dir)
+def warehouse_quality_report(
+    spark: SparkSession, feeds_dir: str, season: Season = Season(), checks: list[quality.Check] | None = None
+) -> DataFrame:
+    """Refresh the warehouse from these feeds, run the given checks (or the default ones) on
+    the written tables, report every check, then raise if any failed."""
+    refresh_warehouse(spark, feeds_dir, season)
     target = table_path(spark, "warehouse")
     tables = {warehouse.TABLE_JOBS[name]: spark.read.parquet(f"{target}/{name}") for name in warehouse.TABLES}
-    checks = warehouse.default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
+    if checks is None:
+        checks = warehouse.default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
     return quality.run_checks(tables, checks)
 
 
 def upsert_fixtures_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Apply the fixtures feed as monthly batches of fetches, newest month first and
-    one month twice, to show that order and replays do not change the target."""
+    one month twice, as order and replays do not change the target. Each feed folder has
+    one target, so a stopped run goes on from the months already merged."""
     f = Feeds(spark, feeds_dir).fixtures
-    target = table_path(spark, "upserts", "fixtures_latest_" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f"))
+    target = table_path(spark, "upserts", "fixtures_latest-" + hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12])
     months = [r[0] for r in f.select(F.date_format("fetched_at", "yyyy-MM").alias("m")).distinct().orderBy(F.desc("m")).collect()]
     order = months + months[:1]
     out = None

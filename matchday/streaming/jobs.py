@@ -71,8 +71,10 @@ def stream_fixtures_upsert(spark: SparkSession, source: str, files_per_batch: in
 
 
 def _row_key(df: DataFrame) -> F.Column:
-    # Identity of a whole row (nulls included) for duplicate checks across batches.
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    # Identity of a whole row (nulls included) for duplicate checks across batches; JSON would
+    # keep only milliseconds by default.
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), exact), 256)
 
 
 def _batch_folders(spark: SparkSession, target: str) -> list[str]:

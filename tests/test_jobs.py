@@ -403,3 +403,23 @@ def test_command_line_load_time_reaches_written_tables(spark, sf001, tmp_path):
     stamps = spark.read.parquet(table_path(spark, "warehouse", "dimLeague")).select("last_data_update").distinct()
     assert [r[0] for r in stamps.collect()] == [dt.datetime(2024, 7, 1, 6, 0)]
     jobs.refresh_warehouse(spark, sf001)
+
+
+def test_event_keys_tell_microseconds_apart(spark):
+    from matchday.streaming.jobs import _row_key
+
+    at = dt.datetime(2024, 1, 1, 12, 0, 0, 1)
+    rows = spark.createDataFrame([(1, at), (1, at + dt.timedelta(microseconds=1)), (1, at)], "id int, fetched_at timestamp")
+    assert rows.select(_row_key(rows)).distinct().count() == 2
+
+
+def test_table_jobs_take_the_season(spark, sf001):
+    from matchday.schemas import Season
+
+    league = jobs.dim_league(spark, sf001, Season(load_time="2025-02-03 04:05:06"))
+    assert {r.last_data_update for r in league.collect()} == {dt.datetime(2025, 2, 3, 4, 5, 6)}
+
+
+def test_upsert_runs_again_on_the_same_target(spark, sf001):
+    first = sorted(map(repr, jobs.upsert_fixtures_latest(spark, sf001).collect()))
+    assert first == sorted(map(repr, jobs.upsert_fixtures_latest(spark, sf001).collect()))
