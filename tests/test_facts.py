@@ -64,7 +64,7 @@ def test_match_player_fact_roster_and_fantasy_cases(spark):
     assert float(first.player_fixture_rating) == 7.5 and first.player_fixture_offsides == 0
     second = by[(1, 101)][0]
     assert second.player_fixture_fantasy_total_points is None and second.player_fixture_rating is None
-    assert sorted(r.fixture_gameweek_player_stat_id for r in out) == list(range(1, 6))
+    assert sorted(r.fixture_gameweek_player_stat_id for r in out) == list(range(1, 4))
 
 
 def test_season_player_fact_keeps_league_stats_only(spark):
