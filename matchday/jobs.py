@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from matchday.operators import profiling, quality
 from matchday.operators.relational import truncate_text
-from matchday.plans import activity, dimensions, facts, forecast, identity, players, reconciliation, results, warehouse
+from matchday.plans import (
+    activity, dimensions, facts, forecast, form, identity, players, reconciliation, results, squads, warehouse,
+)
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
 from matchday.session import freeze, frozen_scope, table_path
 from matchday.sources import api_documents as api
@@ -52,6 +54,24 @@ def points_progression(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return results.points_progression(Feeds(spark, feeds_dir).fixtures)
 
 
+def league_positions_by_round(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return form.league_positions_by_round(Feeds(spark, feeds_dir).fixtures)
+
+
+def momentum_effect(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return form.momentum_effect(Feeds(spark, feeds_dir).fixtures)
+
+
+def player_form_vs_rating(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return form.player_form_vs_rating(f.player_match_stats, f.fixtures, f.player_id_map, f.game_ratings)
+
+
+def player_goal_difference_on_pitch(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return form.player_goal_difference_on_pitch(api.stage_lineup_players(f.api_responses).docs, f.match_events, f.fixtures)
+
+
 def fixture_fetch_latency(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return results.fixture_fetch_latency(Feeds(spark, feeds_dir).fixtures)
 
@@ -235,6 +255,11 @@ def dim_squads(spark: SparkSession, feeds_dir: str, season: Season = Season()) -
     return _table_job(spark, feeds_dir, "dimSquads", season)
 
 
+def dim_squads_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    responses = spark.read.parquet(feed_path(spark, feeds_dir, "squad_responses"))
+    return load_table(spark, squads.dim_squads_history(responses), "dimSquadsHistory")
+
+
 def dim_lineup_desc(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
     return _table_job(spark, feeds_dir, "dimGameweekLineupDesc", season)
 
@@ -503,15 +528,19 @@ def stage_all(spark: SparkSession, responses: DataFrame) -> dict[str, DataFrame]
     return {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
+def _refresh(spark: SparkSession, feeds_dir: str, season: Season, checks: list[quality.Check] | None = None):
+    f = Feeds(spark, feeds_dir)
+    staged = stage_all(spark, f.api_responses)
+    listed = f.squad_players.agg(F.count_distinct("player_id")).first()[0]
+    return warehouse.refresh_warehouse(spark, build_tables(f, season, staged), table_path(spark, "warehouse"), listed,
+                                       season, checks)
+
+
 def refresh_warehouse(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
     """Stage every feed (quarantine written apart), build and write the fourteen
     tables with one load time, run the quality checks on what was written and report
     the sizes of the written tables."""
-    f = Feeds(spark, feeds_dir)
-    staged = stage_all(spark, f.api_responses)
-    sizes, _ = warehouse.refresh_warehouse(spark, build_tables(f, season, staged), table_path(spark, "warehouse"),
-                                           season)
-    return sizes
+    return _refresh(spark, feeds_dir, season)[0]
 
 
 def warehouse_quality_report(
@@ -519,12 +548,10 @@ def warehouse_quality_report(
 ) -> DataFrame:
     """Refresh the warehouse from these feeds, run the given checks (or the default ones) on
     the written tables, report every check, then raise if any failed."""
-    refresh_warehouse(spark, feeds_dir, season)
-    target = table_path(spark, "warehouse")
-    tables = {warehouse.TABLE_JOBS[name]: spark.read.parquet(f"{target}/{name}") for name in warehouse.TABLES}
-    if checks is None:
-        checks = warehouse.default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
-    return quality.run_checks(tables, checks)
+    report = _refresh(spark, feeds_dir, season, checks)[1]
+    if not all(r["passed"] for r in report):
+        raise quality.ChecksFailed(report)
+    return spark.createDataFrame(report, quality.REPORT)
 
 
 def upsert_fixtures_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:

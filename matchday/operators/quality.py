@@ -4,10 +4,10 @@ check before failing."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.operators.profiling import _is_missing, share_in_percent
@@ -148,39 +148,45 @@ class ChecksFailed(AssertionError):
         super().__init__(f"{len(failed)} check(s) failed: {', '.join(failed)}")
 
 
-def check_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Every check's actual and expected value and whether they agree. All checks of
-    a table share one aggregation pass."""
-    parts = []
-    for table in dict.fromkeys(c.table_name for c in checks):
-        mine = [c for c in checks if c.table_name == table]
-        needed = {(c.template, c.column_name) for c in mine} | {
-            (c.expected, c.column_name) for c in mine if isinstance(c.expected, str)
-        }
-        names = {tc: f"v{i}" for i, tc in enumerate(sorted(needed))}
-        one = tables[table].agg(*[TEMPLATES[t](col).alias(names[(t, col)]) for t, col in names])
-        rows = [
-            F.struct(
-                F.lit(c.label).alias("label"), F.lit(c.table_name).alias("table_name"),
-                F.lit(c.column_name).alias("column_name"), F.lit(c.template).alias("template"),
-                F.col(names[(c.template, c.column_name)]).cast("bigint").alias("actual"),
-                (F.col(names[(c.expected, c.column_name)]) if isinstance(c.expected, str)
-                 else F.lit(c.expected)).cast("bigint").alias("expected"),
-            )
-            for c in mine
-        ]
-        parts.append(one.select(F.inline(F.array(*rows))))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.coalesce(F.col("actual") == F.col("expected"), F.lit(False)))
-
-
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], raise_on_failure: bool = True) -> DataFrame:
-    """Compute the whole report (it has one row per check), then raise
-    :class:`ChecksFailed` if any check failed; otherwise return the report."""
-    report = check_report(tables, checks)
-    rows = [r.asDict() for r in report.collect()]
-    if raise_on_failure and not all(r["passed"] for r in rows):
+def measure(tables: Mapping[str, DataFrame], wanted: Iterable[tuple[str, str, str]]) -> dict[tuple[str, str, str], int]:
+    """The value of every (table, template, column), with one aggregate per table. The result
+    has one entry for each that was asked for, whatever the size of the tables."""
+    wanted = sorted(set(wanted))
+    parts = None
+    for table in dict.fromkeys(t for t, _, _ in wanted):
+        mine = [(template, column) for t, template, column in wanted if t == table]
+        one = tables[table].agg(F.array(*[TEMPLATES[t](c).cast("bigint") for t, c in mine]).alias("found"))
+        one = one.select(F.lit(table).alias("table_name"), "found")
+        parts = one if parts is None else parts.unionByName(one)
+    found = {r["table_name"]: iter(r["found"]) for r in parts.collect()} if parts is not None else {}
+    return {key: next(found[key[0]]) for key in wanted}
+
+
+REPORT = ("label string, table_name string, column_name string, template string, actual bigint, expected bigint, "
+          "passed boolean")
+
+
+def measures_of(checks: Sequence[Check]) -> set[tuple[str, str, str]]:
+    """What has to be measured for these checks."""
+    found = {(c.table_name, c.template, c.column_name) for c in checks}
+    return found | {(c.table_name, c.expected, c.column_name) for c in checks if isinstance(c.expected, str)}
+
+
+def judge(checks: Sequence[Check], measured: Mapping[tuple[str, str, str], int]) -> list[dict]:
+    """Every check with its actual and expected value and whether they agree."""
+    rows = []
+    for c in checks:
+        actual = measured[c.table_name, c.template, c.column_name]
+        expected = measured[c.table_name, c.expected, c.column_name] if isinstance(c.expected, str) else c.expected
+        rows.append({"label": c.label, "table_name": c.table_name, "column_name": c.column_name, "template": c.template,
+                     "actual": actual, "expected": expected, "passed": actual == expected})
+    return rows
+
+
+def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Judge all checks, then raise :class:`ChecksFailed` with the whole report if any
+    failed; otherwise return the report."""
+    rows = judge(checks, measure(tables, measures_of(checks)))
+    if not all(r["passed"] for r in rows):
         raise ChecksFailed(rows)
-    return report.sparkSession.createDataFrame(rows, report.schema) if rows else report
+    return spark.createDataFrame(rows, REPORT)

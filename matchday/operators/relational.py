@@ -13,7 +13,12 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampType,
+)
+
+
+FIXED_WIDTH = (BooleanType, IntegerType, LongType, DoubleType, DateType, TimestampType)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -24,6 +29,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
+    ordered = [df.schema[c].dataType for c in order_by]
+    if ordered in ([LongType()], [TimestampType()]) and all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in others):
+        # Spark combines values of fixed width in a hash table; a struct makes it sort all rows.
+        last = F.col(order_by[0])
+        last = F.unix_micros(last) if ordered == [TimestampType()] else last
+        last = F.coalesce(last, F.lit(-(1 << 63)))
+        return df.groupBy(*keys).agg(*[F.max_by(c, last).alias(c) for c in others]).select(*df.columns)
     picked = df.groupBy(*keys).agg(
         F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order_by])).alias("_latest")
     )

@@ -48,7 +48,7 @@ FROM current_fixtures GROUP BY league_id
 def dim_teams(team_profiles: DataFrame, fixtures: DataFrame, season: Season = Season()) -> DataFrame:
     """Distinct team rows from the teams documents with founding date, national flag,
     venue fields and the league's name; the short code is dropped."""
-    rows = team_profiles.join(F.broadcast(league_names(fixtures)), "league_id", "left").select(
+    rows = team_profiles.join(league_names(fixtures), "league_id", "left").select(
         "team_id",
         F.col("country").alias("team_country"),
         year_to_date("founded").alias("team_founded_date"),

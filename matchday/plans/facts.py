@@ -117,7 +117,7 @@ def fact_season_players(squads: DataFrame, season_stats: DataFrame, id_map: Data
     # Rows equal in (league, player, team) are copies, so projecting before removing
     # repeats gives the same rows while shuffling only the needed columns.
     stats = season_stats.select("player_id", "team_id", "league", *SEASON_MEASURES).distinct().join(
-        F.broadcast(leagues), F.col("league") == F.col("league_name")
+        leagues, F.col("league") == F.col("league_name")
     ).select("player_id", "team_id", "league_id", *[F.col(c).alias(f"season_{c}") for c in SEASON_MEASURES])
     players = squads.select("player_id").distinct()
     rated = ratings.select(

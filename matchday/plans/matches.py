@@ -35,11 +35,12 @@ PLAYED_COLUMNS = (
 def played_matches(fixtures: DataFrame, *columns: str) -> DataFrame:
     """Current rows with status FT and both goal counts known (with ``columns``, only
     those plus the match's league, kick-off, teams and goals)."""
-    cur = current_fixtures(fixtures, *_needed(columns, ("statusShort", *PLAYED_COLUMNS))) if columns else \
-        current_fixtures(fixtures, "statusShort", *PLAYED_COLUMNS)
+    # The status as a boolean keeps the rows at fixed width, which spares a sort.
+    final = (F.col("statusShort") == "FT").alias("_final")
+    cur = latest_per_key(fixtures.select(*_needed(columns, PLAYED_COLUMNS), final), ["fixture_id"], ["fetched_at"])
     return cur.where(
-        (F.col("statusShort") == "FT") & F.col("goalsHomeTeam").isNotNull() & F.col("goalsAwayTeam").isNotNull()
-    )
+        F.col("_final") & F.col("goalsHomeTeam").isNotNull() & F.col("goalsAwayTeam").isNotNull()
+    ).drop("_final")
 
 
 def team_sides(played: DataFrame) -> DataFrame:

@@ -24,25 +24,23 @@ def standings_reconciliation(standings: DataFrame, fixtures: DataFrame) -> DataF
     """Per provider standings row: played, points and goal difference as the provider
     gives them and as computed from played matches of that league and team up to the
     provider's update date (UTC kick-off date); ``agrees`` when all three match."""
-    sides = team_sides(played_matches(fixtures)).select(
-        "league_id", "team_id", epoch_to_date("event_timestamp").alias("d"), "goals_for", "goals_against"
-    )
+    won = F.count_if(F.col("goals_for") > F.col("goals_against"))
+    drawn = F.count_if(F.col("goals_for") == F.col("goals_against"))
+    # Totals per day first: the join sees one row per team and match day, however much a club plays.
+    days = team_sides(played_matches(fixtures)).groupBy(
+        F.col("league_id").alias("l"), F.col("team_id").alias("t"), epoch_to_date("event_timestamp").alias("d")
+    ).agg(F.count(F.lit(1)).alias("played"), (F.lit(3) * won + drawn).alias("points"),
+          F.sum(F.col("goals_for") - F.col("goals_against")).alias("goal_diff"))
     prov = standings.select(
         "league_id", "team_id", F.col("all_matchsPlayed").alias("provider_played"),
         F.col("points").alias("provider_points"), F.col("goalsDiff").alias("provider_goal_diff"),
         F.col("lastUpdate").try_cast("date").alias("upto"),
     )
     joined = prov.join(
-        sides.withColumnsRenamed({"league_id": "l", "team_id": "t"}),
-        (F.col("league_id") == F.col("l")) & (F.col("team_id") == F.col("t")) & (F.col("d") <= F.col("upto")),
-        "left",
+        days, (F.col("league_id") == F.col("l")) & (F.col("team_id") == F.col("t")) & (F.col("d") <= F.col("upto")), "left"
     )
-    won = F.count_if(F.col("goals_for") > F.col("goals_against"))
-    drawn = F.count_if(F.col("goals_for") == F.col("goals_against"))
     agg = joined.groupBy("league_id", "team_id", "provider_played", "provider_points", "provider_goal_diff").agg(
-        F.count(F.col("d")).alias("computed_played"),
-        (F.lit(3) * won + drawn).alias("computed_points"),
-        F.coalesce(F.sum(F.col("goals_for") - F.col("goals_against")), F.lit(0)).cast("bigint").alias("computed_goal_diff"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"computed_{c}") for c in ("played", "points", "goal_diff")]
     )
     return agg.select(
         "league_id", "team_id", "provider_played", "computed_played", "provider_points", "computed_points",
@@ -96,7 +94,7 @@ def season_stats_reconciliation(season_stats: DataFrame, player_match_stats: Dat
     season = season_stats.select(
         "player_id", "team_id", "league", F.col("games_appearances").alias("season_appearances"),
         F.col("games_minutes_played").alias("season_minutes"), F.col("goals_total").alias("season_goals"),
-    ).distinct().join(F.broadcast(leagues), "league", "left_semi")
+    ).distinct().join(leagues, "league", "left_semi")
     rows = season.join(match_side, ["player_id", "team_id", "league"], "left").select(
         "player_id", "team_id", "league", "season_appearances",
         F.coalesce("match_appearances", F.lit(0)).alias("match_appearances"), "season_minutes",

@@ -9,13 +9,13 @@ ever read, so a merge that dies half-way leaves the previous snapshot in force.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators.quality import Check, check_report
+from matchday.operators.quality import REPORT, Check, judge, measure, measures_of
 from matchday.operators.relational import latest_per_key
 from matchday.schemas import Season
 from matchday.session import freeze, frozen_scope
@@ -38,14 +38,15 @@ TABLE_JOBS = {
 }
 
 
-def default_checks(tables: Iterable[str], first_columns: Mapping[str, str]) -> list[Check]:
-    """For each table: its row count must equal the distinct count of its first
-    column, and that column must have no nulls."""
+def default_checks(first_columns: Mapping[str, str], listed_players: int) -> list[Check]:
+    """For each table: its first column must have no nulls, and a different value in every
+    row. ``dim_players`` holds a player of two squads twice, so there the distinct
+    players must be as many as the squads list."""
     out = []
-    for t in tables:
-        key = first_columns[t]
-        out.append(Check(f"{t}_key_unique", t, key, "row_count", "distinct_count"))
-        out.append(Check(f"{t}_key_not_null", t, key, "null_count", 0))
+    for table, key in first_columns.items():
+        out.append(Check(f"{table}_key_unique", table, key, "row_count", "distinct_count") if table != "dim_players"
+                   else Check("dim_players_complete", table, key, "distinct_count", listed_players))
+        out.append(Check(f"{table}_key_not_null", table, key, "null_count", 0))
     return out
 
 
@@ -69,33 +70,38 @@ def write_tables(spark: SparkSession, builders: Mapping[str, Callable[[], DataFr
     return {n: done[n] for n in builders}
 
 
-def table_report(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Rows written and distinct non-null values of the first column, per table
-    (named by the job that builds it)."""
-    parts = []
-    for name, path in paths.items():
-        df = spark.read.parquet(path)
-        key = df.columns[0]
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("key_count"))
-                     .select(F.lit(TABLE_JOBS.get(name, name)).alias("table_name"), "row_count", "key_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+SIZES = "table_name string, row_count bigint, key_count bigint"
+
+
+def written_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The tables at ``paths``, named by the job that builds each."""
+    return {TABLE_JOBS.get(name, name): spark.read.parquet(path) for name, path in paths.items()}
+
+
+def size_measures(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
+    return [(name, template, df.columns[0]) for name, df in tables.items() for template in ("row_count", "distinct_count")]
+
+
+def size_rows(tables: Mapping[str, DataFrame], measured: Mapping[tuple[str, str, str], int]) -> list[tuple]:
+    """Per table: rows, and distinct non-null values of its first column."""
+    return [(name, measured[name, "row_count", df.columns[0]], measured[name, "distinct_count", df.columns[0]])
+            for name, df in tables.items()]
 
 
 def refresh_warehouse(spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], target: str,
-                      season: Season = Season()) -> tuple[DataFrame, DataFrame]:
+                      listed_players: int, season: Season = Season(), checks: Sequence[Check] | None = None,
+                      ) -> tuple[DataFrame, list[dict]]:
     """Full refresh: write every table with one load time (null text becomes the
-    season's null token, unless that is None), then report sizes and run the default
-    quality checks over the written tables. Returns (sizes, check report)."""
-    paths = write_tables(spark, builders, target, season.null_token)
-    sizes = table_report(spark, paths)
-    tables = {TABLE_JOBS.get(n, n): spark.read.parquet(p) for n, p in paths.items()}
-    checks = default_checks(tables, {n: t.columns[0] for n, t in tables.items()})
-    report = check_report(tables, checks)
-    write_table(report, f"{target}/_quality_report", mode="overwrite")
-    return sizes, report
+    season's null token, unless that is None), then read each written table once for its size
+    and its checks (the default ones unless given). Returns (sizes, check report); the
+    report is also written beside the tables."""
+    tables = written_tables(spark, write_tables(spark, builders, target, season.null_token))
+    if checks is None:
+        checks = default_checks({n: t.columns[0] for n, t in tables.items()}, listed_players)
+    measured = measure(tables, {*size_measures(tables), *measures_of(checks)})
+    report = judge(checks, measured)
+    write_table(spark.createDataFrame(report, REPORT), f"{target}/_quality_report", mode="overwrite")
+    return spark.createDataFrame(size_rows(tables, measured), SIZES), report
 
 
 # --- Keyed upsert of fixture fetches -------------------------------------------
@@ -218,6 +224,7 @@ def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season =
 
     paths = write_tables(spark, build_tables(StateFeeds(spark, feeds.folder), season), f"{state_dir}/warehouse",
                          season.null_token)
-    sizes = table_report(spark, paths)
+    tables = written_tables(spark, paths)
+    sizes = size_rows(tables, measure(tables, size_measures(tables)))
     write_snapshot(spark, f"{state_dir}/_files", files)
-    return sizes.unionByName(spark.createDataFrame(taken, "table_name string, row_count bigint, key_count bigint"))
+    return spark.createDataFrame([*sizes, *taken], SIZES)

@@ -12,7 +12,7 @@ from collections import Counter
 FEED_TABLES = [
     "fixtures", "match_events", "player_match_stats", "api_responses", "squad_players",
     "player_season_stats", "game_ratings", "fantasy_gameweeks", "fantasy_season", "player_id_map",
-    "song_catalog", "play_log",
+    "song_catalog", "play_log", "squad_responses",
 ]
 
 

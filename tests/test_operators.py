@@ -120,7 +120,7 @@ def test_check_runner_reports_all_then_fails(spark):
               quality.Check("no_nulls", "t", "k", "null_count", 0),
               quality.Check("rows", "t", "k", "row_count", 3)]
     with pytest.raises(quality.ChecksFailed) as err:
-        quality.run_checks({"t": t}, checks)
+        quality.run_checks(spark, {"t": t}, checks)
     report = {r["label"]: r["passed"] for r in err.value.report}
     assert report == {"unique": False, "no_nulls": False, "rows": True}
 
