@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from matchday.operators import profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import (
-    activity, dimensions, facts, forecast, form, identity, players, reconciliation, results, squads, warehouse,
+    activity, dimensions, facts, forecast, form, identity, marts, players, reconciliation, results, squads,
+    warehouse,
 )
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
 from matchday.session import freeze, frozen_scope, table_path
@@ -387,7 +388,7 @@ def refresh_activity_star(spark: SparkSession, feeds_dir: str) -> DataFrame:
     for name, key in ACTIVITY_IDS.items():
         checks.append(quality.Check(f"{name}_not_empty", name, key, "row_count", 0))
         checks.append(quality.Check(f"{name}_id_not_null", name, key, "null_count", 0))
-    report = {r["label"]: r["actual"] for r in quality.check_report(tables, checks).collect()}
+    report = {r["label"]: r["actual"] for r in quality.judge(checks, quality.measure(tables, quality.measures_of(checks)))}
     problems = [n for n in ACTIVITY_IDS if report[f"{n}_not_empty"] == 0 or report[f"{n}_id_not_null"] != 0]
     if problems:
         raise quality.ChecksFailed([{"label": p, "passed": False} for p in problems])
@@ -554,6 +555,15 @@ def warehouse_quality_report(
     return spark.createDataFrame(report, quality.REPORT)
 
 
+def publish_league_marts(
+    spark: SparkSession, feeds_dir: str, season: Season = Season(), leagues: list[int | None] | None = None
+) -> DataFrame:
+    """Refresh the warehouse, then publish it split by league (all of them, or those given)."""
+    refresh_warehouse(spark, feeds_dir, season)
+    paths = {name: table_path(spark, "warehouse", name) for name in warehouse.TABLES}
+    return marts.publish_league_marts(spark, warehouse.written_tables(spark, paths), table_path(spark, "marts"), leagues)
+
+
 def upsert_fixtures_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Apply the fixtures feed as monthly batches of fetches, newest month first and
     one month twice, as order and replays do not change the target. Each feed folder has

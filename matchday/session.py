@@ -71,6 +71,21 @@ def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
     return freeze_path(df, label)[0]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path`` that Spark has written to the end."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    below = [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(p for p in below if path_exists(spark, f"{p}/_SUCCESS"))
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def test_csv_folder_round_trip_keeps_text_and_lineage(spark):
     rows = [(1, "Zoë_O'Neil_3", "1"), (2, "José_Luz_4", "1"), (3, "Ana_Reyes", "2"), (4, None, "2")]
     df = spark.createDataFrame(rows, "id bigint, name string, round string")
     path = tempfile.mkdtemp(prefix="csv-", dir=_scratch())
-    write_csv_per_value(df, path, "round")
+    path = write_csv_per_value(df, path, "round")
     assert sorted(n for n in os.listdir(path) if not n.startswith(".")) == ["gw1.csv", "gw2.csv"]
     back = read_csv_folder(spark, path, ddl_to_schema("id bigint, name string, round string"))
     got = sorted((r.source_file, r.id, r.name, r.round) for r in back.collect())
@@ -127,3 +128,42 @@ def test_feeds_stored_as_folders_of_part_files(spark, sf001):
     a = Feeds(spark, folder).fixtures
     b = Feeds(spark, sf001).fixtures
     assert a.schema == b.schema and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_landed_documents_are_fetched_once_per_run(spark, tmp_path):
+    from matchday.sources.fetch import land_documents
+
+    keys = spark.createDataFrame([(k,) for k in range(5)] + [(3,), (None,)], "team_id bigint")
+    target = str(tmp_path)
+
+    def stopping(key):  # the job ends when this key's turn comes
+        if key == 4:
+            raise SystemExit
+        return 200, "first"
+
+    with pytest.raises(Exception):
+        land_documents(keys, "team_id", stopping, target, "monday", group_size=1, min_interval=0)
+    got = land_documents(keys, "team_id", lambda key: (200, "second"), target, "monday", group_size=1, min_interval=0)
+    bodies = {r.request_key: r.body for r in got.collect()}
+    assert got.count() == 5 and set(bodies) == set(range(5)) and bodies[4] == "second"
+    again = land_documents(keys, "team_id", stopping, target, "monday", min_interval=0)
+    assert {r.request_key: r.body for r in again.collect()} == bodies
+    other = land_documents(keys, "team_id", lambda key: (200, "third"), target, "tuesday", min_interval=0)
+    assert {r.body for r in other.collect()} == {"third"} and again.count() == 5
+
+
+def test_season_files_take_the_requested_team_and_the_declared_types(spark, tmp_path):
+    from matchday.schemas import schema
+    from matchday.sources.season_files import stage_player_season_files
+
+    folder = tmp_path / "2023" / "players"
+    folder.mkdir(parents=True)
+    (folder / "33.json").write_text(
+        '{"shots": {"on": 2, "total": 5}, "team_id": 0, "player_id": 7, "player_name": " Ana ", "rating": 6.5}\n'
+        '{"player_id": 7, "team_id": 0}\n{"player_id": 7, "team_id": 0}\n')
+    (folder / "-4.json").write_text('{"penalty": {"saved": 1}, "player_id": 8}\n')
+    got = stage_player_season_files(spark, "{root}/{season}/players/*.json", root=str(tmp_path), season=2023)
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in schema("player_season_stats")]
+    rows = sorted((r.team_id, r.player_id, r.player_name, r.shots_total, r.shots_on, r.penalty_saved) for r in
+                  got.where("player_name is not null or penalty_saved is not null").collect())
+    assert rows == [(-4, 8, None, None, None, 1), (33, 7, " Ana ", 5, 2, None)] and got.count() == 4
