@@ -64,11 +64,6 @@ def year_to_date(year) -> Column:
     return F.make_date(_col(year).cast("int"), F.lit(1), F.lit(1))
 
 
-def bool_to_text(c) -> Column:
-    """Boolean to the text TRUE or FALSE."""
-    return F.upper(_col(c).cast("string"))
-
-
 def lenient_int(c) -> Column:
     """Text or number to int: read as a decimal, truncated toward zero; empty text,
     junk and out-of-range values give null ('4.0' -> 4, '-4.9' -> -4)."""
@@ -90,11 +85,6 @@ def null_if_sentinel(c, token: str = "–") -> Column:
     return F.nullif(_col(c), F.lit(token))
 
 
-def zero_if_null(c, zero=0) -> Column:
-    """A missing count means zero; the literal takes the column's kind (int or text)."""
-    return F.coalesce(_col(c), F.lit(zero))
-
-
 def base_rating(c) -> Column:
     """Position rating 'base+bonus' to its base: the first two characters as an
     integer ('88+2' -> 88, '9+2' -> null, '100' -> 10)."""

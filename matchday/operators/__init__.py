@@ -7,18 +7,15 @@ from matchday.operators.relational import (
     flatten_structs,
     latest_per_key,
     literal_table,
-    project_rename,
     sql_transform,
     tag_request_key,
     tagged_union,
     truncate_text,
-    with_constants,
-    with_load_time,
 )
 from matchday.operators.keys import with_surrogate_key
 
 __all__ = [
     "conform", "distinct_rows", "fill_null_text", "flatten_structs", "latest_per_key", "literal_table",
-    "project_rename", "sql_transform", "tag_request_key", "tagged_union", "truncate_text", "with_constants",
-    "with_load_time", "with_surrogate_key",
+    "sql_transform", "tag_request_key", "tagged_union", "truncate_text",
+    "with_surrogate_key",
 ]

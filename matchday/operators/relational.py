@@ -47,27 +47,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select output columns in order; a value is a source column name or an expression."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def with_constants(df: DataFrame, **values) -> DataFrame:
-    """Literal columns such as a league id or a gameweek number."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
-
-
 def load_time_literal(at: _dt.datetime | str) -> Column:
     """A ``timestamp_ntz`` literal for the run's load time, independent of time zone."""
     text = at if isinstance(at, str) else at.replace(tzinfo=None).isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
 
 
-def with_load_time(df: DataFrame, at: _dt.datetime | str, name: str = "last_data_update") -> DataFrame:
-    """One load-time value in every row."""
-    return df.withColumn(name, load_time_literal(at))
-
-
 def fill_null_text(df: DataFrame, token: str | None = "NULL") -> DataFrame:
     """Null strings become ``token``; other types stay null. ``None`` turns it off."""
     if token is None:
