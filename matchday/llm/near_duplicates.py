@@ -5,9 +5,14 @@ class from the start, so copies cost nothing. In each of several independent tre
 branched by the least shingle under one hash function after the other: two classes with
 similarity J stay together at each branching with probability J. A node with at most
 ``NODE`` classes is compared exhaustively; a larger one is branched on. Independent trees
-repeat this, so that a pair at the threshold, even four branchings deep, meets in one of
+repeat this, so that a pair at the threshold, even ``WHOLE`` branchings deep, meets in one of
 them with a probability over 0.999.
 
+Nodes that are still larger after ``WHOLE`` branchings are crowded. Branching them further finds
+most of their links at little cost, but not all. So each crowded node is then compared whole:
+it is dealt into shares, and every share meets every other one in a block of its own, except
+where links found before have already joined all classes of both.
+
 Within a node, bytes of the minwise values tell which links are likely, and these are
 confirmed on the full sets. The pairs of few classes are gathered over all trees and tested
 once. Where more classes are alike, their sets are brought to the node and links are only
@@ -35,6 +40,8 @@ from matchday.operators.graph import connected_components
 from matchday.session import freeze
 
 TREES, DEPTH = 12, 8
+#: Branchings after which every node is compared whole, however large it is.
+WHOLE = 4
 #: Classes compared exhaustively.
 NODE = 400
 #: Classes of a node up to which its likely pairs are tested one by one.
@@ -95,31 +102,39 @@ def _least_equal(percent: int) -> int:
     return int(TREES * DEPTH * max(0.0, share - 3.7 * (share * (1 - share) / (TREES * DEPTH)) ** 0.5))
 
 
-def _nodes(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Classes and sketches of a block of nodes, and where each node starts and its size."""
-    node, classes = block.column("node").to_numpy(), block.column("class").to_numpy()
+def _nodes(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Classes, their groups and sketches of a block of nodes, and where each node starts and
+    its size."""
+    node, classes, groups = (block.column(x).to_numpy() for x in ("node", "class", "group"))
     sketches = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
     starts = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]]))
-    return classes, sketches, starts, np.diff(np.append(starts, len(node)))
+    return classes, groups, sketches, starts, np.diff(np.append(starts, len(node)))
 
 
 def _alike(sketches: np.ndarray) -> np.ndarray:
     return np.stack([(sketches == x).sum(axis=1) for x in sketches])
 
 
+def _likely(sketches: np.ndarray, groups: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Equal sketch bytes of all pairs, and which pairs of different groups have enough of them."""
+    alike = _alike(sketches)
+    return alike, np.triu((alike >= least) & (groups[:, None] != groups), 1)
+
+
 def _compared(nodes: DataFrame, percent: int) -> DataFrame:
     """Rows (``a``, ``b``) for each likely pair of a node with few classes, and (``node``, ``a``)
-    for each class that is likely linked within a larger node."""
+    for each class that is likely linked within a larger node. Classes of one ``group`` are
+    joined already."""
     least = _least_equal(percent)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "node", 20_000):
-            classes, sketches, starts, sizes = _nodes(block)
+            classes, groups, sketches, starts, sizes = _nodes(block)
             two = starts[sizes == 2]
-            two = two[(sketches[two] == sketches[two + 1]).sum(axis=1) >= least]
+            two = two[((sketches[two] == sketches[two + 1]).sum(axis=1) >= least) & (groups[two] != groups[two + 1])]
             pairs, members = [np.stack([two, two + 1], axis=1)], [np.zeros(0, np.int64)]
             for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
-                likely = np.triu(_alike(sketches[start : start + size]) >= least, 1)
+                _, likely = _likely(sketches[start : start + size], groups[start : start + size], least)
                 if size <= FEW:
                     pairs.append(start + np.argwhere(likely))
                 else:
@@ -134,9 +149,11 @@ def _compared(nodes: DataFrame, percent: int) -> DataFrame:
     return nodes.repartition("node").sortWithinPartitions("node").mapInArrow(work, "node bigint, a bigint, b bigint")
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Branches the classes in every tree until their nodes are small, and compares those."""
-    found = None
+def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """Branches the classes in every tree until their nodes are small, and compares those. Also
+    the crowded nodes (``node``, ``class``), if there are any."""
+    found = crowded = None
+    alone = F.col("class").alias("group")
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     open_ = classes.where("n_shingles > 0").select("class", "paths", "sketch", tree)
     for level in range(DEPTH):
@@ -144,18 +161,56 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
         sizes = at.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         at = at.join(sizes, "node") if level else at.select("class", "tree", "node").join(sizes, "node").join(classes.select("class", "paths", "sketch"), "class")
         at = freeze(at.select("class", "paths", "sketch", "tree", "node", "size"), "near")
-        links = _compared(at.where(F.col("size") <= NODE).select("node", "class", "sketch"), percent)
+        links = _compared(at.where(F.col("size") <= NODE).select("node", "class", alone, "sketch"), percent)
         found = links if found is None else found.unionByName(links)
         open_ = at.where(F.col("size") > NODE).select("class", "paths", "sketch", "tree")
         if open_.isEmpty():
-            return found
+            return found, crowded
+        if level == WHOLE - 1:
+            crowded = at.where(F.col("size") > NODE).select("node", "class")
     # Classes that share all branchings and are still many: each goes with the least of its
-    # node, and with a share of the others that is small enough.
+    # node, and with a share of the others that is small enough. That joins most of them.
     left = at.where(F.col("size") > NODE)
     pivots = left.groupBy("node").agg(F.min("class").alias("a"))
     shares = F.xxhash64("node", F.pmod(F.xxhash64("class", "tree"), F.ceil(F.col("size") * 2 / NODE)))
     star = left.join(pivots, "node").where("a < class").select(F.lit(None).cast("bigint").alias("node"), "a", F.col("class").alias("b"))
-    return found.unionByName(star).unionByName(_compared(left.select(shares.alias("node"), "class", "sketch"), percent))
+    return found.unionByName(star).unionByName(_compared(left.select(shares.alias("node"), "class", alone, "sketch"), percent)), crowded
+
+
+def _grouped(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The classes of crowded nodes with the group that links have joined them to, without the
+    nodes that are one group."""
+    known = groups.select(F.col("node").alias("class"), F.col("component").alias("group"))
+    members = crowded.join(known, "class", "left").select("node", "class", F.coalesce("group", "class").alias("group"))
+    apart = members.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return freeze(members.join(apart.select("node"), "node"), "near")
+
+
+def _around_hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of the class with most links in a crowded node and each class not joined to it: one
+    original can have many copies that are only alike to it."""
+    ends = links.select(F.col("a").alias("class")).union(links.select("b")).groupBy("class").agg(F.count("*").alias("degree"))
+    hubs = members.join(ends.where(F.col("degree") > FEW), "class").groupBy("node").agg(F.max(F.struct("degree", "class", "group")).alias("hub"))
+    apart = members.join(hubs, "node").where(F.col("group") != F.col("hub.group"))
+    return apart.select(F.lit(None).cast("bigint").alias("node"), F.col("hub.class").alias("a"), F.col("class").alias("b"))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Every pair of shares of a crowded node as a ``node`` of its own. A group that fills a share
+    has shares for itself, and these don't meet each other."""
+    share = NODE // 2
+    large = members.groupBy("node", "group").agg(F.count("*").alias("n")).where(F.col("n") >= share).select("node", "group", F.xxhash64("node", "group").alias("family"))
+    dealt = members.join(large, ["node", "group"], "left").withColumn("family", F.coalesce("family", "node"))
+    sizes = dealt.groupBy("node", "family").agg(F.ceil(F.count("*") / share).alias("shares"))
+    lot = F.xxhash64("family", F.pmod(F.xxhash64("class", "node"), F.col("shares")))
+    dealt = freeze(dealt.join(sizes, ["node", "family"]).select("node", "class", "group", "family", lot.alias("lot")), "near")
+    lots = dealt.select("node", "family", "lot").distinct()
+    pairs = lots.join(lots.toDF("node", "family2", "lot2"), "node").where(
+        (F.col("lot") <= F.col("lot2")) & ((F.col("family") != F.col("family2")) | (F.col("family") == F.col("node")))
+    )
+    block = F.xxhash64("node", "lot", "lot2").alias("block")
+    meets = pairs.select(block, F.explode(F.array_distinct(F.array("lot", "lot2"))).alias("lot"))
+    return dealt.join(meets, "lot").select(F.col("block").alias("node"), "class", "group")
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -166,12 +221,12 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
-def _spanning(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Confirmed links that join all classes of a node which any confirmed links join."""
-    alike = np.triu(_alike(sketches), 1)
-    rows, columns = np.nonzero(alike >= _least_equal(percent))
+def _spanning(sets: list[np.ndarray], groups: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Confirmed links that join all groups of a node which any confirmed links join."""
+    alike, likely = _likely(sketches, groups, _least_equal(percent))
+    rows, columns = np.nonzero(likely)
     order = np.argsort(-alike[rows, columns], kind="stable")
-    group, links = np.arange(len(sets)), []
+    group, links = groups.copy(), []
     for i, j in zip(rows[order].tolist(), columns[order].tolist(), strict=True):
         if group[i] != group[j] and _similar(sets[i], sets[j], percent):
             group[group == group[j]] = group[i]
@@ -197,11 +252,11 @@ def _confirmed(texts: DataFrame, classes: DataFrame, sketches: DataFrame, likely
 
     def node_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "node", 4 << 20, "set"):
-            names, marks, starts, sizes = _nodes(block)
+            names, groups, marks, starts, sizes = _nodes(block)
             own = [np.frombuffer(v.as_buffer(), np.uint32) for v in block.column("set")]
             links = [np.zeros((0, 2), np.int64)]
             for a, n in zip(starts.tolist(), sizes.tolist(), strict=True):
-                links.append(a + np.array(_spanning(own[a : a + n], marks[a : a + n], percent), np.int64).reshape(-1, 2))
+                links.append(a + np.array(_spanning(own[a : a + n], groups[a : a + n], marks[a : a + n], percent), np.int64).reshape(-1, 2))
             found = names[np.concatenate(links)]
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
@@ -214,11 +269,25 @@ def _confirmed(texts: DataFrame, classes: DataFrame, sketches: DataFrame, likely
     of = classes.join(needed, "class").select("class", "at.k1", "at.k2")
     found = freeze(texts.select(*KEYS, "text").join(of, KEYS).select("class", "text").mapInArrow(sets, "class bigint, set binary").dropDuplicates(["class"]), "near")
     by_pair = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    by_node = members.join(found, "class").join(sketches.select("class", "sketch"), "class").select("node", "class", "sketch", "set")
+    by_node = members.join(found, "class").join(sketches.select("class", "group", "sketch"), "class").select("node", "class", "group", "sketch", "set")
     by_node = by_node.repartition("node").sortWithinPartitions("node")
     return by_pair.mapInArrow(pair_links, "a bigint, b bigint").unionByName(by_node.mapInArrow(node_links, "a bigint, b bigint"))
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
+    return connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links, which are few, have joined some of them."""
+    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    groups = freeze(groups.unionByName(ends.join(groups, "node", "left_anti").withColumn("component", F.col("node"))), "near")
+    between = links.join(groups.toDF("a", "src"), "a").join(groups.toDF("b", "dst"), "b")
+    joined = _groups(between.select(F.col("src").alias("a"), F.col("dst").alias("b")).distinct())
+    return groups.join(joined.toDF("component", "to"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 85
 ) -> DataFrame:
@@ -234,10 +303,20 @@ def near_duplicates(
     ), "near")
     classes = signed.join(heads.select("at.k1", "at.k2", "class"), [*KEYS, "class"]).select("class", "n_shingles", "paths", "sketch").dropDuplicates(["class"])
     classes = freeze(classes, "near")
-    likely = freeze(_candidates(classes, percent), "near")
-    links = freeze(_confirmed(texts, heads, classes, likely, words, percent), "near")
-    ends = links.select(F.col("a").alias("node")).union(links.select("b"))
-    groups = connected_components(ends, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    likely, crowded = _candidates(classes, percent)
+    alone = classes.select("class", F.col("class").alias("group"), "sketch")
+    links = freeze(_confirmed(texts, heads, alone, freeze(likely, "near"), words, percent), "near")
+    groups = _groups(links)
+    if crowded is not None:
+        members = _grouped(crowded, groups)
+        for pairs in (lambda: _around_hubs(members, links), lambda: _compared(_blocks(members).join(classes.select("class", "sketch"), "class"), percent)):
+            likely = freeze(pairs(), "near")
+            if not likely.isEmpty():
+                joined = members.select("class", "group").distinct().join(classes.select("class", "sketch"), "class")
+                more = freeze(_confirmed(texts, heads, joined, likely, words, percent), "near")
+                if not more.isEmpty():
+                    groups = freeze(_merged(groups, more), "near")
+                    members = _grouped(crowded, groups)
     named = groups.join(heads.select(F.col("class").alias("node"), "head"), "node")
     least = named.groupBy("component").agg(F.min("head").alias("least"))
     linked = named.join(least, "component").select(F.col("node").alias("class"), "least")

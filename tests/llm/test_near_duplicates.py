@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from matchday.llm import near_duplicates as near
 
@@ -55,6 +56,31 @@ def test_recall_when_nodes_are_branched_deeply(spark, monkeypatch):
     assert sum(got[k] == want[k] for k in want) >= 0.97 * len(want)
 
 
+def changed(words, places, word):
+    return [word if k in places else x for k, x in enumerate(words)]
+
+
+def test_many_copies_that_are_only_alike_to_one_original(spark):
+    # Three words changed, five or more apart: 0.88 alike to the original, below 0.85 to each other.
+    original = [f"w{k}" for k in range(244)]
+    places = random.Random(3).sample(list(combinations(range(5, 240, 5), 3)), 2500)
+    documents = [" ".join(original), *(" ".join(changed(original, p, f"x{k}")) for k, p in enumerate(places))]
+    got = components(spark, list(enumerate(documents)))
+    assert {component for _, component, _ in got.values()} == {0}
+
+
+def test_pairs_of_copies_within_a_crowd_of_similar_documents(spark, monkeypatch):
+    monkeypatch.setattr(near, "NODE", 40)
+    rng = random.Random(4)
+    form = [f"w{k}" for k in range(300)]
+    documents = []
+    for k in range(300):
+        filled = changed(form, rng.sample(range(10, 295, 10), 4), f"x{k}")
+        documents += [" ".join(filled), " ".join(changed(filled, rng.sample(range(5, 295, 10), 4), f"y{k}"))]
+    documents = list(enumerate(documents))
+    assert components(spark, documents) == brute_force(documents)
+
+
 def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (None, None)], "doc_id long, text string")
     got = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(docs).collect()}
