@@ -19,6 +19,7 @@ get their own row. An item id that is null is reported as an empty string.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.text import ALPHANUMERIC, LOWER, chunks, covered, ranges, runs_of, word_hashes
+from matchday.session import freeze
 
 #: Bytes of test items searched in one pass over the corpus.
 BLOCK_BYTES = 32 << 20
@@ -232,13 +234,15 @@ def find_phrases(
     Test items beyond ``block_bytes`` take one pass over the corpus per block; the passes'
     rows are then brought together by document."""
     texts = documents.select(documents[id_column].alias("doc_id"), documents[text_column].alias("text"))
-    schema = texts.select("doc_id").schema.simpleString()[7:-1].replace(":", " ") + ", " + FOUND
     blocks = [x for x in _blocks(items, item_id_column, item_text_column, window, block_bytes)] or [Phrases.of([], window)]
+    if len(blocks) > 1:
+        # Ids can be null or repeat, so each row has a stored number that all passes see.
+        texts = freeze(texts.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id")).alias("doc_id"), "text"), "phrases")
+    schema = texts.select("doc_id").schema.simpleString()[7:-1].replace(":", " ") + ", " + FOUND
     arrow = _arrow_schema(texts)
     passes = [texts.mapInArrow(lambda rows, phrases=x: _search(rows, phrases, "text", arrow, False), schema) for x in blocks]
     if len(passes) == 1:
         return passes[0]
-    # Rows of a document are told apart from those of its copies by nothing but their id.
     together = passes[0]
     for one in passes[1:]:
         together = together.unionByName(one)
@@ -251,7 +255,8 @@ def find_phrases(
     )
     return (
         together.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged.alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
-        .select("doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"]).alias("n_hit"), "items", "spans")
+        .select("doc_id.id", "n_words", F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"]).alias("n_hit"), "items", "spans")
+        .withColumnRenamed("id", "doc_id")
     )
 
 
@@ -269,8 +274,24 @@ def cut_phrases(
 ) -> DataFrame:
     """The documents, all columns kept, with every occurrence of a test phrase cut out of
     the text; what stands between and around the phrases stays as it was."""
-    for phrases in _blocks(items, item_id_column, item_text_column, window, block_bytes):
-        documents = documents.mapInArrow(
-            lambda rows, phrases=phrases: _search(rows, phrases, text_column, None, True), documents.schema
-        )
-    return documents
+    blocks = list(islice(_blocks(items, item_id_column, item_text_column, window, block_bytes), 2))
+    if not blocks:
+        return documents
+    if len(blocks) == 1:
+        return documents.mapInArrow(lambda rows: _search(rows, blocks[0], text_column, None, True), documents.schema)
+    # All blocks are searched in the original texts, as a cut would hide phrases that overlap it.
+    numbered = freeze(documents.withColumn("_row", F.monotonically_increasing_id()), "phrases")
+    found = find_phrases(numbered, items, "_row", text_column, item_id_column, item_text_column, window, block_bytes)
+    spans = found.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
+    names = documents.columns
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in chunks(batches, text_column):
+            starts, ends, _ = _words(data, offsets)
+            first = np.searchsorted(starts, offsets)
+            hits = rows.column("_spans")
+            begin = np.repeat(first[:-1], pa.compute.list_value_length(hits).to_numpy())
+            from_, to = (x.to_numpy() + begin for x in hits.flatten().flatten())
+            yield _without(rows, data, offsets, text_column, starts, ends, covered(from_, to, len(starts)), first).select(names)
+
+    return numbered.join(spans, "_row").mapInArrow(cut, documents.schema)

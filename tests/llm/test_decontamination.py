@@ -63,3 +63,15 @@ def test_cutting_leaves_the_rest_of_the_text(spark):
     assert [tuple(r) for r in cut_phrases(docs, bench).orderBy("doc_id").collect()] == [
         (1, "Start. ! End é.", 9), (2, None, None), (3, "nothing here", 1)
     ]
+
+
+def test_several_blocks_of_items_give_the_results_of_one(spark):
+    docs = spark.createDataFrame([(1, "x a b c d e f y"), (1, "a b c z"), (None, "d e f"), (None, "z"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "a b c d"), ("j", "c d e f"), ("k", "a b c"), ("l", "d e f")], "item_id string, text string").coalesce(1)
+    found, left = [], []
+    for size in (1000, 1):
+        rows = find_phrases(docs, items, window=3, block_bytes=size).collect()
+        found.append(sorted(str((r.doc_id, r.n_words, r.n_hit, sorted(r["items"]), r.spans)) for r in rows))
+        left.append(sorted(str(tuple(r)) for r in cut_phrases(docs, items, window=3, block_bytes=size).collect()))
+    assert found[0] == found[1]
+    assert left[0] == left[1]
