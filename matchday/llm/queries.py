@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm import (
-    byte_pairs, byte_repeats, decontamination, languages, line_runs, near_duplicates, passages, quality_rules, secrets, token_counts,
+    byte_pairs, byte_repeats, decontamination, languages, line_runs, near_duplicates, packing, passages, quality_rules, secrets, token_counts,
 )
 
 
@@ -88,3 +88,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.find_secrets(_table(spark, folder, "documents"))
     counts = [F.size(F.expr(f"filter(base, x -> x.kind = '{kind}')")).cast("bigint").alias(f"n_{kind}") for kind, *_ in secrets.KNOWN]
     return found.select("doc_id", *counts, _sha256(secrets.joined(F.col("base"))).alias("base_sha256"), secrets.joined(F.col("spans")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of each piece of a document in training sequences of 2048 tokens."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(documents, tokenizer or packing.default_tokenizer())
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
