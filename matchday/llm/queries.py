@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm import (
-    byte_pairs, byte_repeats, decontamination, languages, line_runs, near_duplicates, packing, passages, quality_rules, secrets, token_counts,
+    byte_pairs, byte_repeats, decontamination, filter_audit, languages, line_runs, near_duplicates, packing, passages, quality_rules, secrets, token_counts,
 )
 
 
@@ -95,3 +95,11 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     pieces = packing.token_pieces(documents, tokenizer or packing.default_tokenizer())
     return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each language's documents, in all their orders."""
+    failed = filter_audit.failed_filters(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    return filter_audit.audit(failed, _table(spark, folder, "labels")).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    )
