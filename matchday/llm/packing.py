@@ -19,15 +19,15 @@ documents of their own; a table without rows gives none.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.byte_pairs import PATTERN
 from matchday.llm.text import chunks, ranges
 from matchday.session import freeze
 
@@ -38,64 +38,43 @@ BLOCK = 200_000
 FAN_IN = 16
 #: A sequence with fewer free places than this share of its length is closed.
 CLOSED = 1 / 256
-#: Word pieces whose tokens a worker remembers.
-REMEMBERED = 400_000
-#: Between a letter or digit and a space with another one behind it, tokens never join.
-_SEAM = re.compile(r"(?<=\w)(?= \w)")
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-class Encoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers. Equal stretches between
-    spaces are encoded once."""
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
+    """Token ids of a text under a byte-level vocabulary; names of special tokens are ordinary text."""
+    import regex
+    import tiktoken
 
-    _made: dict[str, Encoder] = {}
+    coding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def encode(text: str) -> np.ndarray:
+        try:
+            return coding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # a stretch of white space that is too long for the library's pattern search
+            return np.array([x for part in regex.findall(PATTERN, text) for x in coding._encode_single_piece(part)], np.uint32)
 
-        self.tokenizer = Tokenizer.from_file(path)
-        # The names of special tokens are ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    @classmethod
-    def of(cls, path: str) -> Encoder:
-        """The worker's encoder for this file, which outlives a task."""
-        if path not in cls._made:
-            cls._made[path] = cls(path)
-        return cls._made[path]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [_SEAM.split(x) if x else [] for x in texts]
-        new = list({p for pieces in split for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list({p for pieces in split for p in pieces})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+    return encode
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = 0, text_column: str = "text", keep_ids: bool = False
+    documents: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, end: int = 0, text_column: str = "text", keep_ids: bool = False
 ) -> DataFrame:
     """One row per piece: the documents' other columns, ``piece``, ``start`` (tokens of the document
     before it), ``length``, ``ids_crc32`` and, on request, the ``ids`` themselves."""
     added = "piece int, start bigint, length bigint, ids_crc32 bigint" + (", ids array<int>" if keep_ids else "")
     names = [x.split()[0] for x in added.split(", ")]
     kept = [x for x in documents.columns if x not in (text_column, *names)]
+    # A vocabulary file has a fixed size.
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = Encoder.of(tokenizer), np.array([end], "<u4").tobytes()
+        encode, last = encoder(shared.value), np.array([end], "<u4").tobytes()
         for rows, _, _ in chunks(batches, text_column):
-            coded = [ids + last for ids in encoder.encode(rows.column(text_column).to_pylist())]
+            coded = [encode(text or "").astype("<u4").tobytes() + last for text in rows.column(text_column).to_pylist()]
             sizes = np.array([len(ids) // 4 for ids in coded], np.int64)
             count = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), count)

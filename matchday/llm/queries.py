@@ -90,10 +90,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, _sha256(secrets.joined(F.col("base"))).alias("base_sha256"), secrets.joined(F.col("spans")).alias("spans"))
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """The place of each piece of a document in training sequences of 2048 tokens."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    pieces = packing.token_pieces(documents, tokenizer or packing.default_tokenizer())
+    pieces = packing.token_pieces(documents, byte_pairs.read_ranks(ranks or packing.default_ranks()))
     return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

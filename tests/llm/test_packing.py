@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 from matchday.llm import packing
+from matchday.llm.byte_pairs import read_ranks
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(packing.default_tokenizer())
+    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found.encode_special_tokens = True
     return found
 
@@ -23,13 +24,13 @@ def words(rng, n):
 
 def texts():
     rng = random.Random(4)
-    return [None, "", " ", "\n", *(words(rng, rng.choice([1, 9, 80, 700])) for _ in range(60)), words(rng, 9000), "no_space" * 3000]
+    return [None, "", " ", "\n", *(words(rng, rng.choice([1, 9, 80, 700])) for _ in range(60)), words(rng, 9000), "no_space" * 3000, " " * 600_000 + "x"]
 
 
 def test_every_piece_holds_its_tokens(spark, tokenizer):
     rows = [(k, text, "clash") for k, text in enumerate(texts())] + [(3, "again", "clash"), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, piece string").repartition(4)
-    got = packing.pack(packing.token_pieces(docs, packing.default_tokenizer(), keep_ids=True)).collect()
+    got = packing.pack(packing.token_pieces(docs, read_ranks(packing.default_ranks()), keep_ids=True)).collect()
     wanted = []
     for doc_id, text, _ in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
@@ -76,4 +77,13 @@ def test_best_fit_takes_the_fullest_bin():
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, size int")
-    assert packing.pack(packing.token_pieces(docs, packing.default_tokenizer())).collect() == []
+    assert packing.pack(packing.token_pieces(docs, read_ranks(packing.default_ranks()))).collect() == []
+
+
+def test_tokens_equal_another_library(tokenizer):
+    """Letters, marks and white space in all mixtures, against the same vocabulary as merges."""
+    rng, encode = random.Random(9), packing.encoder(read_ranks(packing.default_ranks()))
+    letters = [chr(k) for k in (*range(9, 14), *range(32, 127), *range(0xA0, 0x250), *range(0x4E00, 0x4E20), 0x2167, 0x1F600)] + [" "] * 60 + list("etaoins") * 9
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randint(1, 60)))
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
