@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from matchday.operators import profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import (
-    activity, dimensions, facts, forecast, form, identity, marts, players, reconciliation, results, squads,
+    activity, dimensions, facts, forecast, form, identity, incremental, marts, players, reconciliation, results, squads,
     warehouse,
 )
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
 from matchday.session import freeze, frozen_scope, table_path
 from matchday.sources import api_documents as api
+from matchday.sources import versions
 from matchday.sources.csv_folder import read_csv_folder, write_csv_per_value
 from matchday.sources.feeds import Feeds, feed_path
 from matchday.sources.landing import read_positional_json, write_positional_json
@@ -580,13 +581,24 @@ def upsert_fixtures_latest(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def incremental_daily_refresh(spark: SparkSession, feeds_dir: str, season: Season = Season()) -> DataFrame:
-    """One daily run: take the rows of feed files that are new or changed since the last
-    run, merge them into the compacted feed state, rebuild the fourteen tables from that
-    state and note the files. Returns the sizes of the written tables and the
-    rows taken from each feed."""
-    # The state belongs to one feed folder.
-    tag = hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
-    return warehouse.incremental_run(spark, Feeds(spark, feeds_dir), table_path(spark, "incremental", tag), season)
+    """One daily run: read the feed files that are new or changed since the last run, replace the
+    parts of the fourteen tables that they touch and publish these together. Returns the sizes of
+    the tables and the rows taken from each feed."""
+    return incremental.incremental_run(spark, Feeds(spark, feeds_dir), incremental_root(spark, feeds_dir), season)
+
+
+def incremental_root(spark: SparkSession, feeds_dir: str) -> str:
+    """Where the daily runs over a feed folder keep its warehouse."""
+    return table_path(spark, "incremental", hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12])
+
+
+def publish_warehouse(
+    spark: SparkSession, feeds: Feeds, root: str, checks: list[quality.Check], season: Season = Season()
+) -> versions.Version:
+    """Build the fourteen tables from these feeds and publish them below ``root`` as one version,
+    unless a check fails; readers (:func:`matchday.plans.incremental.warehouse_tables`) always
+    find the last one published."""
+    return incremental.publish_warehouse(spark, build_tables(feeds, season, stage_all(spark, feeds.api_responses)), root, checks, season)
 
 
 # Landing files, text limits and CSV folders.

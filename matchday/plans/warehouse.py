@@ -1,5 +1,5 @@
 """Warehouse runs: full refresh of the fourteen tables, the quality report over
-them, keyed upserts of fixture fetches and the incremental daily run.
+them, and keyed upserts of fixture fetches.
 
 Tables are plain Parquet folders. Overwrites are per table, so a rerun (or a rerun
 after a stop part-way) rewrites every table with the same rows. Upserts write a new
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchday.operators.quality import REPORT, Check, judge, measure, measures_of
 from matchday.operators.relational import latest_per_key
 from matchday.schemas import Season
-from matchday.session import freeze, frozen_scope
+from matchday.session import frozen_scope
 from matchday.sources.tables import write_table
 
 TABLES = [
@@ -147,84 +147,8 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, keys: list[str],
     return spark.read.parquet(path)
 
 
-# --- Incremental daily run -------------------------------------------------------
-
-INCREMENTAL_FEEDS = ["fixtures", "match_events", "player_match_stats", "api_responses"]
-
-# How re-fetched feeds are compacted: key columns and ordering of the current version.
-FEED_STATE = {
-    "fixtures": (["fixture_id"], ["fetched_at"]),
-    "player_match_stats": (["fixture_id", "player_id"], ["updateAt"]),
-}
-
-
-def compact_state(feed: str, current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """The compacted state of a feed after adding new rows: the latest version per
-    key for re-fetched feeds, the latest valid document per endpoint and key for API
-    responses, and distinct rows for append-only events. Every job reads its feeds
-    through exactly these reductions, so tables built from the state equal tables
-    built from the full feeds."""
-    rows = new_rows if current is None else current.unionByName(new_rows)
-    if feed in FEED_STATE:
-        keys, order = FEED_STATE[feed]
-        return latest_per_key(rows, keys, order)
-    if feed == "api_responses":
-        from matchday.sources.api_documents import PAYLOAD_KEY, classify
-
-        valid = None
-        for endpoint in PAYLOAD_KEY:
-            ok = classify(rows, endpoint).where(F.col("reason").isNull()).select("response_id")
-            valid = ok if valid is None else valid.unionByName(ok)
-        kept = rows.join(valid, "response_id", "left_semi")
-        return latest_per_key(kept, ["endpoint", "league_id", "fixture_id"], ["fetched_at", "response_id"])
-    return rows.distinct()
-
-
 def write_snapshot(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
     snaps = _snapshots(spark, target)
     path = f"{target}/snapshot={(snaps[-1] + 1) if snaps else 0}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def incremental_run(spark: SparkSession, feeds, state_dir: str, season: Season = Season()) -> DataFrame:
-    """Take the rows of feed files that are new or changed, fold them into the compacted feed
-    state, rebuild and write the fourteen tables from that state and then note the files
-    (last, so a stopped run is simply run again: folding a file in twice changes nothing).
-
-    What is new is told by file, not by a time in the row, since rows may arrive late.
-    Returns one row per written table (table_name, row_count, key_count) and one per
-    feed (``feed:<name>``, rows taken, null)."""
-    from matchday.jobs import build_tables
-    from matchday.sources.feeds import Feeds
-
-    seen = read_current(spark, f"{state_dir}/_files")
-    state, taken, files = {}, [], None
-    for feed in INCREMENTAL_FEEDS:
-        raw = feeds.table(feed)
-        parts = ("file_path", "file_size", "file_modification_time")
-        raw = raw.select("*", F.struct(F.lit(feed).alias("feed"), *[F.col(f"_metadata.{x}").alias(x) for x in parts]).alias("_file"))
-        own = raw.select("_file.*").distinct()
-        files = own if files is None else files.unionByName(own)
-        new = raw if seen is None else raw.join(seen.select(F.struct(*seen.columns).alias("_file")), "_file", "left_anti")
-        new = new.drop("_file")
-        count = new.count()
-        taken.append((f"feed:{feed}", count, None))
-        current = read_current(spark, f"{state_dir}/{feed}")
-        if count == 0 and current is not None:
-            state[feed] = current
-            continue
-        state[feed] = write_snapshot(spark, f"{state_dir}/{feed}", compact_state(feed, current, new))
-    # Noted before the tables are built from them; a file that lands meanwhile is taken next time.
-    files = freeze(files, "files")
-
-    class StateFeeds(Feeds):
-        def table(self, name: str) -> DataFrame:
-            return state[name] if name in state else super().table(name)
-
-    paths = write_tables(spark, build_tables(StateFeeds(spark, feeds.folder), season), f"{state_dir}/warehouse",
-                         season.null_token)
-    tables = written_tables(spark, paths)
-    sizes = size_rows(tables, measure(tables, size_measures(tables)))
-    write_snapshot(spark, f"{state_dir}/_files", files)
-    return spark.createDataFrame([*sizes, *taken], SIZES)

@@ -21,13 +21,18 @@ def feed_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one feed with its declared column order and types.
+    """Read one feed with its declared column order and types."""
+    return read_files(spark, name, [feed_path(spark, folder, name)])
+
+
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Some files or folders of a feed, with its declared column order and types.
 
     The projection is a plain select of the declared columns, so Catalyst still
     prunes unused columns and pushes filters into the Parquet scan.
     """
     declared = schema(name)
-    df = spark.read.parquet(feed_path(spark, folder, name))
+    df = spark.read.parquet(*paths) if paths else spark.createDataFrame([], declared)
     return df.select(
         *[
             (F.col(f.name) if df.schema[f.name].dataType == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)

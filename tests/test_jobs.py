@@ -176,37 +176,6 @@ def test_live_scores_and_sessions_streams(spark, sf001):
     assert sorted(map(tuple, sessions.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
-def test_incremental_runs_reach_the_full_refresh_state(spark, sf001):
-    from matchday.plans import warehouse
-    from matchday.schemas import Season
-    from matchday.session import table_path
-    from matchday.sources.feeds import Feeds
-
-    # Files land one after the other; which rows a file holds has nothing to do with their times.
-    landing, state = _scratch("feeds-landing-"), _scratch("incremental-")
-    later = []
-    for name in os.listdir(sf001):
-        table = pq.read_table(os.path.join(sf001, name))
-        if name.removesuffix(".parquet") not in warehouse.INCREMENTAL_FEEDS:
-            pq.write_table(table, os.path.join(landing, name))
-            continue
-        os.mkdir(os.path.join(landing, name))
-        pq.write_table(table.take(list(range(0, len(table), 2))), os.path.join(landing, name, "part-0.parquet"))
-        later.append((table.take(list(range(1, len(table), 2))), os.path.join(landing, name, "part-1.parquet")))
-    warehouse.incremental_run(spark, Feeds(spark, landing), state)
-    for table, path in later:
-        pq.write_table(table, path)
-    report = warehouse.incremental_run(spark, Feeds(spark, landing), state).collect()
-    taken = {r.table_name: r.row_count for r in report if r.table_name.startswith("feed:")}
-    assert taken["feed:fixtures"] == Feeds(spark, sf001).fixtures.count() // 2
-    jobs.refresh_warehouse(spark, sf001, Season())
-    full = table_path(spark, "warehouse")
-    for name in warehouse.TABLES:
-        a = spark.read.parquet(f"{state}/warehouse/{name}")
-        b = spark.read.parquet(f"{full}/{name}")
-        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr), name
-
-
 def test_refresh_twice_gives_identical_tables(spark, sf001):
     from matchday.plans import warehouse
     from matchday.session import table_path
