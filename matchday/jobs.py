@@ -11,10 +11,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import profiling, quality
+from matchday.operators import discovery, profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import (
-    activity, dimensions, facts, forecast, form, identity, incremental, marts, players, reconciliation, results, squads,
+    activity, dimensions, facts, forecast, form, identity, incremental, marts, players, reconciliation, recovery, results, squads,
     warehouse,
 )
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
@@ -332,6 +332,11 @@ def fantasy_join_match_rate(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return identity.fantasy_join_match_rate(f.fantasy_gameweeks, f.player_id_map, f.player_match_stats, f.fixtures)
 
 
+def fantasy_match_recovery(spark: SparkSession, feeds_dir: str, most: int = recovery.MOST) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return recovery.fantasy_match_recovery(f.fantasy_gameweeks, f.player_match_stats, f.fixtures, f.player_id_map, most)
+
+
 def player_identity_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     return identity.player_identity_clusters(f.player_id_map, api.stage_lineup_players(f.api_responses).docs,
@@ -460,6 +465,26 @@ def check_foreign_key(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return quality.check_foreign_key(f.player_match_stats, "player_id", f.squad_players, "player_id")
 
 
+KEYLESS_FEEDS = ("fixtures", "match_events", "player_match_stats", "squad_players", "player_season_stats")
+#: Feeds without a declared schema in this library are read as they are.
+ALL_FEEDS = (*FEEDS, "squad_responses", "fantasy_history")
+
+
+def discover_keys(spark: SparkSession, feeds_dir: str, tables: tuple[str, ...] = KEYLESS_FEEDS, most: int = 3) -> DataFrame:
+    """Every smallest set of columns that identifies a row, per table."""
+    rows = [(name, ",".join(key), len(key)) for name in tables for key in discovery.discover_keys(_any_feed(spark, feeds_dir, name), most)]
+    return spark.createDataFrame(rows, "table_name string, key_columns string, column_count int")
+
+
+def discover_references(spark: SparkSession, feeds_dir: str, tables: tuple[str, ...] = ALL_FEEDS) -> DataFrame:
+    """Which columns of the feeds refer to which feed's first column, and how completely."""
+    return discovery.discover_references({name: _any_feed(spark, feeds_dir, name) for name in tables})
+
+
+def _any_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    return Feeds(spark, feeds_dir).table(name) if name in FEEDS else spark.read.parquet(feed_path(spark, feeds_dir, name))
+
+
 def table_key_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     return quality.table_key_counts({name: f.table(name) for name in FEEDS})
@@ -587,9 +612,9 @@ def incremental_daily_refresh(spark: SparkSession, feeds_dir: str, season: Seaso
     return incremental.incremental_run(spark, Feeds(spark, feeds_dir), incremental_root(spark, feeds_dir), season)
 
 
-def incremental_root(spark: SparkSession, feeds_dir: str) -> str:
+def incremental_root(spark: SparkSession, folder: str) -> str:
     """Where the daily runs over a feed folder keep its warehouse."""
-    return table_path(spark, "incremental", hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12])
+    return table_path(spark, "incremental", hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
 
 
 def publish_warehouse(
