@@ -34,7 +34,7 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
 
 
 def presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Blocks of rows, each row a unit vector over the n-grams present in one text."""
+    """Blocks of rows, each row marking the n-grams present in one text."""
     letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL]+", " ")
     batch = pa.RecordBatch.from_arrays([letters], ["text"])
     done = 0
@@ -53,11 +53,26 @@ def presence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
                     code ^= code >> np.uint32(15)
                 whole = owner[:n] == owner[size - 1 : size - 1 + n]
                 found[owner[:n][whole], code[whole] & np.uint32(COLUMNS - 1)] = True
-            rows_ = found.astype(np.float32)
-            yield done, rows_ / np.sqrt(np.maximum(found.sum(axis=1), 1), dtype=np.float32)[:, None]
+            yield done, found
             done += len(edges) - 1
 
 
+def _unit(found: np.ndarray) -> np.ndarray:
+    """The rows as vectors of length one."""
+    return found.astype(np.float32) / np.sqrt(np.maximum(found.sum(axis=1), 1), dtype=np.float32)[:, None]
+
+
+def _present(texts: DataFrame) -> DataFrame:
+    """Languages with the n-grams present in each whole text, one bit for each column."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, _ in chunks(batches):
+            bits = [row.tobytes() for _, found in presence(rows.column("text")) for row in np.packbits(found, axis=1)]
+            yield pa.RecordBatch.from_arrays([rows.column("language"), pa.array(bits, pa.binary())], ["language", "present"])
+
+    return texts.select("language", "text").mapInArrow(work, "language string, present binary")
+
+
 @dataclass
 class LanguageModel:
     """Known languages and the weight of every n-gram column for each."""
@@ -74,17 +89,17 @@ class LanguageModel:
         languages, weights = self.languages, self.weights
 
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = pc.fill_null(batch.column(at), "")
+            for rows, _, _ in chunks(batches, text_column):
+                texts = pc.fill_null(rows.column(at), "")
                 scores = np.zeros((len(texts), max(1, len(languages))), np.float32)
                 for row, block in presence(texts) if languages else ():
-                    scores[row : row + len(block)] = block @ weights
+                    scores[row : row + len(block)] = _unit(block) @ weights
                 best = scores.argmax(axis=1)
                 share = np.exp(8 * (scores - scores.max(axis=1, keepdims=True)))
                 named = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(languages)
                 labels = pa.array([*languages, UNKNOWN]).take(pa.array(np.where(named, best, len(languages))))
                 share = np.where(named, 1 / share.sum(axis=1), 0.0)
-                yield pa.RecordBatch.from_arrays([*batch.columns, labels, pa.array(share, pa.float64())], [*batch.schema.names, *names])
+                yield pa.RecordBatch.from_arrays([*rows.columns, labels, pa.array(share, pa.float64())], [*rows.schema.names, *names])
 
         schema = kept.withColumns({names[0]: F.lit("").cast("string"), names[1]: F.lit(0.0)}).schema
         for field in schema:
@@ -94,33 +109,35 @@ class LanguageModel:
 
 def fit(
     documents: DataFrame, text_column: str = "text", language_column: str = "lang", order: Column | None = None,
-    per_language: int = 600, landmarks: int = 300, longest: int = 20_000, ridge: float = 1e-2,
+    per_language: int = 600, landmarks: int = 300, ridge: float = 1e-2,
 ) -> LanguageModel:
     """Learn from at most ``per_language`` texts of each language: those first in ``order``
     (by default the order of a hash of the text). Rows without a text or language don't count.
 
-    Training reads the first ``longest`` characters of a text, so what reaches the driver has
-    a fixed bound for each language; predictions always read whole texts."""
+    Whole texts are turned into marks of their n-grams by Spark tasks. Only these reach the driver,
+    2 KB for each text of the sample."""
     text, language = documents[text_column], documents[language_column].cast("string")
     order = F.xxhash64(text) if order is None else order
     usable = documents.where(text.rlike(r"\p{L}") & language.isNotNull())
     ranked = usable.select(
-        language.alias("language"), F.substring(text, 1, longest).alias("text"),
+        language.alias("language"), text.alias("text"),
         F.row_number().over(Window.partitionBy(language).orderBy(order)).alias("place"),
     )
-    sample = ranked.where(F.col("place") <= per_language).select("language", "text")
-    rows = sorted((r.language, r.text) for r in sample.collect())
+    sample = _present(ranked.where(F.col("place") <= per_language)).collect()
+    rows = sorted((r.language, bytes(r.present)) for r in sample)
     languages = sorted({x for x, _ in rows})
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((COLUMNS, len(languages)), np.float32))
-    texts = [x for _, x in rows]
-    chosen = np.random.default_rng(7).permutation(len(texts))[:landmarks]
-    marks = np.concatenate([x for _, x in presence(pa.array([texts[k] for k in chosen]))])
+
+    def grams(chosen: Iterable[int]) -> np.ndarray:
+        return _unit(np.unpackbits(np.array([np.frombuffer(rows[k][1], np.uint8) for k in chosen]), axis=1))
+
+    marks = grams(np.random.default_rng(7).permutation(len(rows))[:landmarks])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values[-1]
     project = marks.T @ (vectors[:, good] / np.sqrt(values[good])).astype(np.float32)
     # Only the kernel's few coordinates of the training texts are kept, not their n-grams.
-    features = np.concatenate([x @ project for _, x in presence(pa.array(texts))]).astype(np.float64)
+    features = np.concatenate([grams(range(k, min(k + 256, len(rows)))) @ project for k in range(0, len(rows), 256)]).astype(np.float64)
     targets = np.array([[1.0 if x == y else -1.0 for y in languages] for x, _ in rows])
     # Every language weighs as much as any other, however many texts it has.
     weight = 1 / np.maximum((targets > 0).sum(axis=0), 1)[np.argmax(targets, axis=1)]

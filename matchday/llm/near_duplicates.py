@@ -28,6 +28,7 @@ none and is linked with nothing; a null id is never the name of a component that
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -150,31 +151,38 @@ def _compared(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
-    """Branches the classes in every tree until their nodes are small, and compares those. Also
-    the crowded nodes (``node``, ``class``), if there are any."""
-    found = crowded = None
-    alone = F.col("class").alias("group")
+    """Branches the classes in every tree until their nodes are small, and compares all small nodes
+    together. Also the crowded nodes (``node``, ``class``), if there are any."""
+    crowded = None
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    open_ = classes.where("n_shingles > 0").select("class", "paths", "sketch", tree)
+    full = classes.where("n_shingles > 0").select("class", "paths", "sketch")
+    open_ = full.select("class", tree, F.get("paths", F.col("tree") * DEPTH).alias("node"))
+    small = []
     for level in range(DEPTH):
-        at = open_.withColumn("node", F.get("paths", F.col("tree") * DEPTH + level))
-        sizes = at.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        at = at.join(sizes, "node") if level else at.select("class", "tree", "node").join(sizes, "node").join(classes.select("class", "paths", "sketch"), "class")
-        at = freeze(at.select("class", "paths", "sketch", "tree", "node", "size"), "near")
-        links = _compared(at.where(F.col("size") <= NODE).select("node", "class", alone, "sketch"), percent)
-        found = links if found is None else found.unionByName(links)
-        open_ = at.where(F.col("size") > NODE).select("class", "paths", "sketch", "tree")
+        at = open_ if level == 0 else open_.withColumn("node", F.get("path", F.lit(level)))
+        at = at.join(at.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+        if level == 0:
+            at = at.join(full, "class").withColumn("path", F.slice("paths", F.col("tree") * DEPTH + 1, F.lit(DEPTH)))
+        # Only nodes that are branched on need the rest of their path.
+        at = freeze(at.select("class", "tree", "node", "size", "sketch", F.when(F.col("size") > NODE, F.col("path")).alias("path")), "near")
+        small.append(at.where(F.col("size") <= NODE))
+        open_ = at.where(F.col("size") > NODE).drop("size")
         if open_.isEmpty():
-            return found, crowded
+            break
         if level == WHOLE - 1:
-            crowded = at.where(F.col("size") > NODE).select("node", "class")
-    # Classes that share all branchings and are still many: each goes with the least of its
-    # node, and with a share of the others that is small enough. That joins most of them.
-    left = at.where(F.col("size") > NODE)
-    pivots = left.groupBy("node").agg(F.min("class").alias("a"))
-    shares = F.xxhash64("node", F.pmod(F.xxhash64("class", "tree"), F.ceil(F.col("size") * 2 / NODE)))
-    star = left.join(pivots, "node").where("a < class").select(F.lit(None).cast("bigint").alias("node"), "a", F.col("class").alias("b"))
-    return found.unionByName(star).unionByName(_compared(left.select(shares.alias("node"), "class", alone, "sketch"), percent)), crowded
+            crowded = open_.select("node", "class")
+    star = None
+    if level == DEPTH - 1:
+        # Classes that share all branchings and are still many: each goes with the least of its
+        # node, and with a share of the others that is small enough. That joins most of them.
+        pivots = open_.groupBy("node").agg(F.min("class").alias("a"), F.count("*").alias("size"))
+        open_ = open_.join(pivots, "node")
+        shares = F.xxhash64("node", F.pmod(F.xxhash64("class", "tree"), F.ceil(F.col("size") * 2 / NODE)))
+        star = open_.where("a < class").select(F.lit(None).cast("bigint").alias("node"), "a", F.col("class").alias("b"))
+        small.append(open_.withColumn("node", shares))
+    nodes = reduce(DataFrame.unionByName, (x.select("node", "class", F.col("class").alias("group"), "sketch") for x in small))
+    found = _compared(nodes, percent)
+    return found if star is None else found.unionByName(star), crowded
 
 
 def _grouped(crowded: DataFrame, groups: DataFrame) -> DataFrame:

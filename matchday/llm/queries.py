@@ -47,7 +47,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     marked as held out, so that accuracy can be measured on them."""
     documents = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = languages.fit(documents.where(~held_out), order=F.xxhash64("doc_id"))
+    model = languages.fit(documents.where(~held_out))
     return model.predict(documents.select("doc_id", "text", held_out.alias("held_out"))).select(
         "doc_id", "held_out", "lang_pred", "score"
     )
