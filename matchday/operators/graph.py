@@ -24,22 +24,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     spark = nodes.sparkSession
     labels, path = freeze_path(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "graph")
     for _ in range(max_rounds):
-        sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        none = F.lit(None).cast(labels.schema["label"].dataType).alias("old")
+        sent = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label", none)
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        merged = own.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         # Pointer jumping: a node also takes its label's own label, so chains shrink
         # geometrically instead of by one edge per round.
         hop = merged.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
         jumped = merged.join(hop, merged.label == hop._via, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"), "old"
         )
         updated, new_path = freeze_path(jumped, "graph")
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
+        changed = not updated.where(F.col("label") != F.col("old")).isEmpty()
+        updated = updated.drop("old")
         # The previous round's labels are no longer read by anything.
         remove_path(spark, path)
         labels, path = updated, new_path
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
