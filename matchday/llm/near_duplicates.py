@@ -17,8 +17,7 @@ Within a node, bytes of the minwise values tell which links are likely, and thes
 confirmed on the full sets. The pairs of few classes are gathered over all trees and tested
 once. Where more classes are alike, their sets are brought to the node and links are only
 tested between classes that no earlier link has joined, so that a large group never turns
-into all its pairs. Shingles are compared by 32 bits of their hash there. Components follow
-from the confirmed links.
+into all its pairs. Components follow from the confirmed links.
 
 A-Z equals a-z; words are separated by spaces and \\t \\n \\v \\f \\r. Defined cases: a text with
 fewer words than a shingle has one, the whole sequence; a null text or one without words has
@@ -242,42 +241,50 @@ def _spanning(sets: list[np.ndarray], groups: np.ndarray, sketches: np.ndarray,
     return links
 
 
-def _confirmed(texts: DataFrame, classes: DataFrame, sketches: DataFrame, likely: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) whose full sets have ``100 * common >= percent * union``."""
+def _possible(likely: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Without pairs whose sizes alone rule a link out."""
+    likely, size = freeze(likely, "near"), classes.select("class", "n_shingles")
+    pairs = likely.where("b is not null").select("a", "b").distinct().join(size.toDF("a", "m"), "a").join(size.toDF("b", "n"), "b")
+    pairs = pairs.where(100 * F.least("m", "n") >= percent * F.greatest("m", "n")).select(F.lit(None).cast("bigint").alias("node"), "a", "b")
+    return freeze(pairs.unionByName(likely.where("b is null")), "near")
+
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(texts: DataFrame, classes: DataFrame, needed: DataFrame, words: int) -> DataFrame:
+    """The whole shingle set of each needed ``class``."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
             found, first = shingles(data, offsets, words)
-            low = found.astype(np.uint32)
-            own = [np.unique(low[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+            own = [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column("class"), pa.array(own, pa.binary())], ["class", "set"])
 
+    of = classes.join(needed.distinct(), "class").select("class", "at.k1", "at.k2")
+    found = texts.select(*KEYS, "text").join(of, KEYS).select("class", "text").mapInArrow(work, "class bigint, set binary")
+    return freeze(found.dropDuplicates(["class"]), "near")
+
+
+def _confirmed(sets: DataFrame, sketches: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) whose full sets have ``100 * common >= percent * union``."""
+
     def pair_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = ([np.frombuffer(v.as_buffer(), np.uint32) for v in batch.column(c)] for c in "xy")
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(c)] for c in "xy")
             good = pa.array([_similar(a, b, percent) for a, b in zip(x, y, strict=True)], pa.bool_())
             yield batch.select(["a", "b"]).filter(good)
 
     def node_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "node", 4 << 20, "set"):
             names, groups, marks, starts, sizes = _nodes(block)
-            own = [np.frombuffer(v.as_buffer(), np.uint32) for v in block.column("set")]
+            own = [np.frombuffer(v.as_buffer(), np.uint64) for v in block.column("set")]
             links = [np.zeros((0, 2), np.int64)]
             for a, n in zip(starts.tolist(), sizes.tolist(), strict=True):
                 links.append(a + np.array(_spanning(own[a : a + n], groups[a : a + n], marks[a : a + n], percent), np.int64).reshape(-1, 2))
             found = names[np.concatenate(links)]
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-    size = classes.select("class", "n_shingles")
-    pairs = likely.where("b is not null").select("a", "b").distinct().join(size.toDF("a", "m"), "a").join(size.toDF("b", "n"), "b")
-    # Sets whose sizes alone rule a link out aren't fetched.
-    pairs = freeze(pairs.where(100 * F.least("m", "n") >= percent * F.greatest("m", "n")).select("a", "b"), "near")
+    by_pair = likely.where("b is not null").select("a", "b").join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     members = likely.where("b is null").select("node", F.col("a").alias("class"))
-    needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(members.select("class")).distinct()
-    of = classes.join(needed, "class").select("class", "at.k1", "at.k2")
-    found = freeze(texts.select(*KEYS, "text").join(of, KEYS).select("class", "text").mapInArrow(sets, "class bigint, set binary").dropDuplicates(["class"]), "near")
-    by_pair = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    by_node = members.join(found, "class").join(sketches.select("class", "group", "sketch"), "class").select("node", "class", "group", "sketch", "set")
+    by_node = members.join(sets, "class").join(sketches.select("class", "group", "sketch"), "class").select("node", "class", "group", "sketch", "set")
     by_node = by_node.repartition("node").sortWithinPartitions("node")
     return by_pair.mapInArrow(pair_links, "a bigint, b bigint").unionByName(by_node.mapInArrow(node_links, "a bigint, b bigint"))
 
@@ -313,15 +320,19 @@ def near_duplicates(
     classes = freeze(classes, "near")
     likely, crowded = _candidates(classes, percent)
     alone = classes.select("class", F.col("class").alias("group"), "sketch")
-    links = freeze(_confirmed(texts, heads, alone, freeze(likely, "near"), words, percent), "near")
+    likely = _possible(likely, heads, percent)
+    needed = likely.select(F.col("a").alias("class")).unionByName(likely.where("b is not null").select(F.col("b").alias("class")))
+    # Crowded nodes are looked at again further down; texts are moved only once for all.
+    sets = _full_sets(texts, heads, needed if crowded is None else needed.unionByName(crowded.select("class")), words)
+    links = freeze(_confirmed(sets, alone, likely, percent), "near")
     groups = _groups(links)
     if crowded is not None:
         members = _grouped(crowded, groups)
         for pairs in (lambda: _around_hubs(members, links), lambda: _compared(_blocks(members).join(classes.select("class", "sketch"), "class"), percent)):
-            likely = freeze(pairs(), "near")
+            likely = _possible(pairs(), heads, percent)
             if not likely.isEmpty():
                 joined = members.select("class", "group").distinct().join(classes.select("class", "sketch"), "class")
-                more = freeze(_confirmed(texts, heads, joined, likely, words, percent), "near")
+                more = freeze(_confirmed(sets, joined, likely, percent), "near")
                 if not more.isEmpty():
                     groups = freeze(_merged(groups, more), "near")
                     members = _grouped(crowded, groups)
