@@ -44,7 +44,8 @@ def publish_league_marts(spark: SparkSession, tables: Mapping[str, DataFrame], t
         rows = with_league(table, tables).where(published(F.col("mart")))
         before = set()
         if path_exists(spark, path):
-            old = spark.read.parquet(path).select(F.col("mart").cast("bigint").alias("mart"))
+            # A folder without rows tells no schema.
+            old = spark.read.schema(rows.schema).parquet(path).select(F.col("mart").cast("bigint").alias("mart"))
             before = {r["mart"] for r in old.where(published(F.col("mart"))).distinct().collect()}
         rows.hint("rebalance", "mart").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "mart").parquet(path)

@@ -27,3 +27,9 @@ def test_publishing_one_league_leaves_the_others(spark, tmp_path):
     assert contents("fact_match_events") == [(0, 4), (1, 1), (1, 2)]
     publish_league_marts(spark, second, str(tmp_path), [None])
     assert contents("fact_match_events") == [(0, 9), (1, 1), (1, 2)]
+
+
+def test_a_league_without_rows_first(spark, tmp_path):
+    tables = {"dim_fixtures": spark.createDataFrame([(10, 1)], "fixture_id bigint, league_id bigint")}
+    assert publish_league_marts(spark, tables, str(tmp_path), [2]).collect() == []
+    assert [tuple(r) for r in publish_league_marts(spark, tables, str(tmp_path)).collect()] == [(1, "dim_fixtures", 1)]
