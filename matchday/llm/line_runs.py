@@ -12,8 +12,8 @@ maximal repeated runs. All copies but the first (by document id, then line) are
 
 Lines are compared without white space at either end; lines without a word never count and
 go with the text around them. Defined cases: a null text stays null; an empty text has no
-lines; equal documents all but the first lose their runs; of a document repeated under one id
-both rows count as copies of each other and the run stays in both; null ids come first.
+lines; null ids come first. Every row is a document of its own, also if its id or all of it
+occurs again: of equal documents all but one lose their runs, under one id or several.
 """
 
 from __future__ import annotations
@@ -57,12 +57,20 @@ def _shortest(words: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndar
     return runs[:, 0], runs[:, 1]
 
 
-def repeated_runs(documents: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
+def _numbered(documents: DataFrame, id_column: str, text_column: str, columns: list[str]) -> DataFrame:
+    """``id``, ``text``, the other ``columns`` as ``row``, and a key of the row: ``k1`` orders
+    rows of one id by content, ``k2`` tells equal rows apart. Stored, so that a key stays with
+    its row when a task runs again."""
+    key, text = documents[id_column], documents[text_column]
+    return freeze(documents.select(
+        F.xxhash64(key, text).alias("k1"), F.monotonically_increasing_id().alias("k2"), key.alias("id"), text.alias("text"),
+        F.struct(*[documents[x] for x in columns]).alias("row"),
+    ), "lines")
+
+
+def repeated_runs(numbered: DataFrame, min_words: int) -> DataFrame:
     """``k1``, ``k2`` and ``spans`` (first and last line of later copies) by document."""
-    texts = documents.select(
-        F.xxhash64(documents[id_column], documents[text_column]).alias("k1"), F.hash(documents[text_column], documents[id_column]).alias("k2"),
-        documents[id_column].alias("id"), documents[text_column].alias("text"),
-    )
+    texts = numbered.select(*KEYS, "id", "text")
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):
@@ -79,7 +87,7 @@ def repeated_runs(documents: DataFrame, id_column: str, text_column: str, min_wo
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    lines = freeze(texts.mapInArrow(runs, f"k1 bigint, k2 int, id {kind}, line int, name bigint, sizes array<int>"), "lines")
+    lines = freeze(texts.mapInArrow(runs, f"k1 bigint, k2 bigint, id {kind}, line int, name bigint, sizes array<int>"), "lines")
     position = F.struct("id", *KEYS, "line")
     # A line that occurs once can't be in a repeated run.
     groups = lines.groupBy("name").agg(F.min(position).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -110,10 +118,9 @@ def delete_repeated_lines(
 
     With ``report``, one row per document instead: ``doc_id``, ``n_lines`` (with a word),
     ``n_deleted`` and ``kept`` (the text left)."""
-    spans = repeated_runs(documents, id_column, text_column, min_words)
-    keys = [F.xxhash64(documents[id_column], documents[text_column]), F.hash(documents[text_column], documents[id_column])]
-    row = F.struct(*[documents[x] for x in ([id_column] if report else documents.columns) if x != text_column]).alias("row")
-    joined = documents.select(*[k.alias(x) for k, x in zip(keys, KEYS, strict=True)], documents[text_column].alias("text"), row).join(spans, KEYS, "left")
+    columns = [id_column] if report else [x for x in documents.columns if x != text_column]
+    numbered = _numbered(documents, id_column, text_column, columns)
+    joined = numbered.join(repeated_runs(numbered, min_words), KEYS, "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches):

@@ -59,3 +59,11 @@ def test_other_text_and_columns_stay(spark):
     got = {r.doc_id: (r.text, r.spans) for r in delete_repeated_lines(docs).collect()}
     assert got == {1: (f"{line}\nb", 5), 2: (" x\n\ny\n", 6), 3: (None, 7), None: ("", 8), 4: ("", None)}
     assert delete_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_equal_rows_under_one_id_are_copies(spark):
+    text = "\n".join(f"word{k}" for k in range(30))
+    docs = spark.createDataFrame([(7, text, k) for k in range(1000)] + [(8, text, 0), (7, None, 0), (7, "", 0)], "doc_id long, text string, n int").repartition(3)
+    out = delete_repeated_lines(docs).collect()
+    assert len(out) == 1003 and sorted(r.text for r in out if r.text) == [text]
+    assert sorted(r.n for r in out if r.doc_id == 7 and r.text is not None)[-1] == 999
