@@ -6,7 +6,7 @@ the text is also split by the pattern, and positions are sums of the lengths in
 other long string of letters, digits and ``+/_=-`` is a candidate: a window slides over it
 and its Shannon entropy is kept up to date from the count of the character that enters and
 the one that leaves. It is reported if the entropy of some window reaches the limit of its
-character class, and the allow-list doesn't name it.
+character class. Parts that the allow-list names are cut out first.
 
 Spans count code points, ends exclusive. Defined cases: a null or empty text has no spans;
 matches of one kind don't overlap, spans of different kinds may; the text is read whole.
@@ -29,9 +29,9 @@ KNOWN = (
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character class and the entropy in bits at which a window of it looks random.
-CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F-]+$", 3.4), (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.9), (r"^(?=.*[a-z])(?=.*[A-Z]).*[A-Z].*[A-Z].*[A-Z]", 4.1))
-#: Strings that are random by design but no secrets: UUIDs, and runs of the alphabet.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|abcdefghij|0123456789|example|placeholder"
+CLASSES = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F-]+$", 3.4), (r"^([a-z]+|[A-Z]+)$", 3.75), (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.9), (r"^(?=.*[a-z])(?=.*[A-Z]).*[A-Z].*[A-Z].*[A-Z]", 4.1))
+#: Parts that are random by design but no secrets: UUIDs, and runs of the alphabet.
+ALLOWED = r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|abcdefghij|0123456789|example|placeholder"
 
 _SPAN = "array<struct<start: int, rank: int, stop: int, kind: string>>"
 
@@ -63,29 +63,51 @@ def _spans(matches: Column, kind: str, rank: int) -> Column:
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
-    """The greatest Shannon entropy, in bits, of any ``window`` neighbouring characters."""
+    """The greatest Shannon entropy, in bits, of any ``window`` (below 128) neighbouring
+    characters of an ASCII string.
+
+    The counts of the characters in the window are carried along as a string: its character at
+    a code's place has the count as its own code. Each step changes two of them."""
     weight = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
-    count = lambda part, x: (F.length(part) - F.length(F.replace(part, x, F.lit("")))).cast("double")
+    count = lambda counts, code: F.ascii(F.substring(counts, code + 1, F.lit(1)))
+    set_to = lambda counts, code, n: F.overlay(counts, F.char(n), code + 1, F.lit(1))
+
+    def slide(state: Column, step: Column) -> Column:
+        def leave(state: Column) -> Column:
+            n = count(state["counts"], step["last"])
+            return F.struct(set_to(state["counts"], step["last"], n - 1).alias("counts"), (state["total"] + weight(n - 1) - weight(n)).alias("total"), state["top"].alias("top"))
+
+        def enter(state: Column) -> Column:
+            n = count(state["counts"], step["next"])
+            total = state["total"] + weight(n + 1) - weight(n)
+            bits = F.when(step["full"], F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
+            return F.struct(set_to(state["counts"], step["next"], n + 1).alias("counts"), total.alias("total"), F.greatest(state["top"], bits).alias("top"))
+
+        # One-element arrays name a state, so that it is worked out once.
+        left = F.when(step["last"].isNull(), state).otherwise(leave(state))
+        return F.transform(F.array(left), enter)[0]
+
+    codes = F.transform(F.split(string, ""), lambda x: F.ascii(x))
+    steps = F.transform(F.array(codes), lambda own: F.zip_with(
+        own, F.slice(F.concat(F.array_repeat(F.lit(None).cast("int"), window), own), F.lit(1), F.size(own)),
+        lambda entering, leaving: F.struct(entering.alias("next"), leaving.alias("last")),
+    ))[0]
+    steps = F.transform(steps, lambda x, k: F.struct(x["next"].alias("next"), x["last"].alias("last"), (k >= window - 1).alias("full")))
+    start = F.struct(F.lit("\0" * 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("top"))
+    return F.aggregate(steps, start, slide, lambda s: s["top"])
 
-    def slide(state: Column, k: Column) -> Column:
-        entering, last = F.substring(string, k, F.lit(1)), F.greatest(k - window, F.lit(1))
-        before = count(F.substring(string, last, k - last), entering)
-        total = state["total"] + weight(before + 1) - weight(before)
-        leaving = F.substring(string, k - window, F.lit(1))
-        after = count(F.substring(string, k - window + 1, F.lit(window)), leaving)
-        total = F.when(k > window, total + weight(after) - weight(after + 1)).otherwise(total)
-        bits = F.when(k >= window, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), F.greatest(state["top"], bits).alias("top"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("top")), slide, lambda s: s["top"])
+def _random(string: Column) -> Column:
+    """Whether any part of a candidate that the allow-list leaves looks random."""
 
+    def looks_random(part: Column) -> Column:
+        limit = F.when(F.length(part) < WINDOW, F.lit(99.0))
+        for pattern, bits in CLASSES:
+            limit = limit.when(part.rlike(pattern), F.lit(bits))
+        limit = limit.otherwise(F.lit(99.0))
+        return F.when(limit < 9, window_entropy(part) >= limit).otherwise(False)
 
-def _random(string: Column) -> Column:
-    limit = F.when(string.rlike(ALLOWED), F.lit(99.0))
-    for pattern, bits in CLASSES:
-        limit = limit.when(string.rlike(pattern), F.lit(bits))
-    limit = limit.otherwise(F.lit(99.0))
-    return F.when(limit < 9, window_entropy(string) >= limit).otherwise(False)
+    return F.exists(F.split(string, ALLOWED, -1), looks_random)
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
