@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,12 +97,25 @@ def remove_path(spark: SparkSession, path: str) -> None:
 @contextmanager
 def frozen_scope(spark: SparkSession):
     """Within the block, tables frozen by this thread are recorded; when the block
-    ends (its results written elsewhere) they are deleted."""
+    ends (its results written elsewhere) they are deleted. The block gets the list of
+    their folders, and may take out what is to stay."""
     outer = getattr(_scope, "paths", None)
     _scope.paths = []
     try:
-        yield
+        yield _scope.paths
     finally:
         made, _scope.paths = _scope.paths, outer
         for path in made:
             remove_path(spark, path)
+
+
+def freeze_result(spark: SparkSession, build: Callable[[], DataFrame], label: str = "frozen") -> DataFrame:
+    """Materialise the table that ``build`` returns, and delete every other table frozen
+    on the way to it."""
+    with frozen_scope(spark) as made:
+        result, path = freeze_path(build(), label)
+        made.remove(path)
+    outer = getattr(_scope, "paths", None)
+    if outer is not None:
+        outer.append(path)
+    return result
