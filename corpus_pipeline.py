@@ -3,19 +3,23 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of
 tables, and returns documents with the same columns; the last one adds their tokens. ``run``
 applies them in order and writes every result to the shared checkpoint folder, so a lost
-executor never goes back further than one stage.
+executor never goes back further than one stage. What a stage stores on the way is removed.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm import byte_pairs, decontamination, languages, line_runs, near_duplicates
-from matchday.session import freeze
+from matchday.session import freeze, freeze_result
 
 #: Least share of the predicted language among all known ones.
 LEAST_SCORE = 0.4
+#: Hundredths of their shingles that near duplicates share.
+SIMILAR = 80
 
 
 def _with_text(documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -38,9 +42,12 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """Keeps one document of each group of near duplicates, that of the least id. Every row is a
+    document, also if its id occurs again, so rows get a stored number of their own."""
+    rows = freeze(docs.withColumn("_row", F.monotonically_increasing_id()), "near")
+    named = rows.select(F.struct("doc_id", "_row").alias("name"), "text")
+    found = near_duplicates.near_duplicates(named, id_column="name", percent=SIMILAR)
+    return rows.join(found.where("kept").select("doc_id._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def benchmark_phrases(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,5 +74,5 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = freeze(stage(spark, docs, folder), name)
+        docs = freeze_result(spark, partial(stage, spark, docs, folder), name)
     return docs
