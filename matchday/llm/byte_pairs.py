@@ -49,9 +49,9 @@ WITH RECURSIVE step(round, word, pos, token) AS (
   SELECT round + 1, word, pos, CASE WHEN pos = (pair & 4294967295) THEN (pair >> 32)::INT ELSE token END
   FROM near JOIN best USING (word) WHERE before IS DISTINCT FROM (pair & 4294967295))
 )
-SELECT word, list(token ORDER BY pos) AS tokens, string_agg(bytes, '' ORDER BY pos) AS bytes
+SELECT word, list(token ORDER BY pos) AS tokens
 FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) USING (word, round)
-JOIN vocabulary ON id = token GROUP BY word
+GROUP BY word
 """
 
 DECODE_SQL = """
@@ -87,7 +87,7 @@ class Words:
         import regex
 
         self.ranks, self.split = ranks, regex.compile(PATTERN).findall
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, bytes] = {}
         merges = np.array(
             [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks],
             np.int32,
@@ -104,15 +104,14 @@ class Words:
             self.db.unregister("source")
 
     def learn(self, words: set[str]) -> None:
-        """Adds the ids (little-endian, 32 bits each) and decoded bytes of new words."""
+        """Adds the ids of new words (little-endian, 32 bits each)."""
         short = []
         for word in words:
             data = word.encode()
             if data in self.ranks:
-                self.known[word] = np.uint32(self.ranks[data]).tobytes(), data
+                self.known[word] = self.ranks[data].to_bytes(4, "little")
             elif len(data) > LONG_WORD:
-                tokens = self._merge_long(data)
-                self.known[word] = np.array(tokens, "<u4").tobytes(), self.decode(tokens, [0] * len(tokens), 1)[0]
+                self.known[word] = np.array(self._merge_long(data), "<u4").tobytes()
             else:
                 short.append((word, data))
         for begin in range(0, len(short), AT_ONCE):
@@ -122,8 +121,8 @@ class Words:
             self.db.register("words", pa.table({
                 "word": np.repeat(np.arange(len(part), dtype=np.int32), sizes), "pos": np.arange(len(data), dtype=np.int32), "token": self.single[data],
             }))
-            for k, tokens, text in self.db.execute(MERGE_SQL).fetchall():
-                self.known[part[k][0]] = np.array(tokens, "<u4").tobytes(), text.encode("latin-1")
+            for k, tokens in self.db.execute(MERGE_SQL).fetchall():
+                self.known[part[k][0]] = np.array(tokens, "<u4").tobytes()
             self.db.unregister("words")
 
     def _merge_long(self, data: bytes) -> list[int]:
@@ -150,25 +149,23 @@ class Words:
             offer(before[i])
         return [self.ranks[data[i : i + size[i]]] for i in range(n) if size[i]]
 
-    def decode(self, tokens: Iterable[int], rows: Iterable[int], count: int) -> list[bytes]:
-        """The bytes of ``count`` rows, whose tokens stand one after the other."""
-        ids = pa.array(tokens, pa.int32())
-        self.db.register("tokens", pa.table({"row": pa.array(rows, pa.int64()), "pos": np.arange(len(ids)), "id": ids}))
-        texts = [b""] * count
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The bytes of rows with ``sizes`` tokens each, whose ids stand one after the other."""
+        self.db.register("tokens", pa.table({"row": np.repeat(np.arange(len(sizes)), sizes), "pos": np.arange(len(ids)), "id": ids.astype(np.int32)}))
+        texts = [b""] * len(sizes)
         for row, text in self.db.execute(DECODE_SQL).fetchall():
             texts[row] = text.encode("latin-1")
         self.db.unregister("tokens")
         return texts
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(x) for x in texts]
         new = {w for words in split for w in words if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set().union(*split)
         self.learn(new)
-        found = [[self.known[w] for w in words] for words in split]
-        return [b"".join([x[0] for x in words]) for words in found], [b"".join([x[1] for x in words]) for words in found]
+        return [b"".join([self.known[w] for w in words]) for words in split]
 
 
 def _shared(table: DataFrame, ranks: dict[bytes, int]) -> tuple[str, Broadcast]:
@@ -185,7 +182,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text_column: str = "te
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in chunks(batches, text_column):
-            ids, decoded = Words.of(name, shared).encode([x or "" for x in rows.column(text_column).to_pylist()])
+            words = Words.of(name, shared)
+            ids = words.encode([x or "" for x in rows.column(text_column).to_pylist()])
+            decoded = words.decode(np.frombuffer(b"".join(ids), "<u4"), np.array([len(x) // 4 for x in ids]))
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
                 [*rows.schema.names, *names],
@@ -205,8 +204,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_column: str = "ids")
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in chunks(batches, ids_column):
-            sizes = np.diff(offsets) // 4
-            texts = Words.of(name, shared).decode(np.frombuffer(data.tobytes(), "<u4").astype(np.int32), np.repeat(np.arange(len(sizes)), sizes), len(sizes))
+            texts = Words.of(name, shared).decode(np.frombuffer(data.tobytes(), "<u4"), np.diff(offsets) // 4)
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([x.decode(errors="replace") for x in texts], pa.string())], [*rows.schema.names, "text"])
 
     schema = kept.withColumn("text", F.lit("").cast("string")).schema

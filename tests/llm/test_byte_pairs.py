@@ -41,3 +41,11 @@ def test_empty_table_and_clashing_columns(spark, ranks):
     docs = spark.createDataFrame([(1, "a b", 5)], "doc_id long, text string, n_tokens int")
     assert [r.n_tokens for r in encode(docs, ranks).collect()] == [2]
     assert encode(docs.limit(0), ranks).collect() == []
+
+
+def test_bytes_are_decoded_from_the_ids(spark, ranks):
+    wrong = {b" they" if token == b" the" else b" the" if token == b" they" else token: rank for token, rank in ranks.items()}
+    coded = encode(spark.createDataFrame([(1, "see the cat")], "doc_id long, text string"), ranks)
+    assert [r.text for r in decode(coded, wrong).collect()] == ["see they cat"]
+    twice = ranks | {b" the": ranks[b" they"]}
+    assert [bytes(r.decoded) for r in encode(coded.select("doc_id", "text"), twice).collect()] != [b"see the cat"]
