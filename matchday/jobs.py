@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from matchday.operators import discovery, profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import (
-    activity, dimensions, facts, forecast, form, identity, incremental, marts, players, reconciliation, recovery, results, squads,
-    warehouse,
+    activity, dimensions, facts, forecast, form, identity, incremental, marts, players, reconciliation, recovery, results, scouting,
+    squads, warehouse,
 )
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
 from matchday.session import freeze, frozen_scope, table_path
@@ -337,6 +337,15 @@ def fantasy_match_recovery(spark: SparkSession, feeds_dir: str, most: int = reco
     return recovery.fantasy_match_recovery(f.fantasy_gameweeks, f.player_match_stats, f.fixtures, f.player_id_map, most)
 
 
+def formation_matchups(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    return scouting.formation_matchups(api.lineup_formations(f.api_responses), f.fixtures)
+
+
+def similar_players(spark: SparkSession, feeds_dir: str, count: int = 5) -> DataFrame:
+    return scouting.similar_players(Feeds(spark, feeds_dir).game_ratings, count)
+
+
 def player_identity_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     return identity.player_identity_clusters(f.player_id_map, api.stage_lineup_players(f.api_responses).docs,

@@ -111,14 +111,18 @@ def fact_season_players(squads: DataFrame, season_stats: DataFrame, id_map: Data
 
     Keeping only league stats is written as an inner join with the leagues of the
     fixtures (a left join filtered on its right side would mean the same); the league
-    is the one whose name the stats carry.
+    is the one of that name in which the row's team plays. For a team without a match in
+    any of them it is the one of least id.
     """
-    leagues = current_fixtures(fixtures, "league_name", "league_id").groupBy("league_name").agg(F.min("league_id").alias("league_id"))
+    matches = current_fixtures(fixtures, "league_name", "league_id", "homeTeam_team_id", "awayTeam_team_id")
+    leagues = matches.groupBy("league_name").agg(F.min("league_id").alias("any_league"))
+    playing = matches.select("league_name", "league_id", F.explode(F.array("homeTeam_team_id", "awayTeam_team_id")).alias("team_id"))
+    playing = playing.groupBy("league_name", "team_id").agg(F.min("league_id").alias("own_league"))
     # Rows equal in (league, player, team) are copies, so projecting before removing
     # repeats gives the same rows while shuffling only the needed columns.
     stats = season_stats.select("player_id", "team_id", "league", *SEASON_MEASURES).distinct().join(
         leagues, F.col("league") == F.col("league_name")
-    ).select("player_id", "team_id", "league_id", *[F.col(c).alias(f"season_{c}") for c in SEASON_MEASURES])
+    ).join(playing, ["league_name", "team_id"], "left").select("player_id", "team_id", F.coalesce("own_league", "any_league").alias("league_id"), *[F.col(c).alias(f"season_{c}") for c in SEASON_MEASURES])
     players = squads.select("player_id").distinct()
     rated = ratings.select(
         F.col("Player_id").alias("fifa_id"),

@@ -234,6 +234,14 @@ def stage_lineup_teams(responses: DataFrame) -> Documents:
     return Documents(rows, quarantine)
 
 
+def lineup_formations(responses: DataFrame) -> DataFrame:
+    """``fixture_id``, ``team_id`` and ``formation`` of each match's latest lineups document. Names
+    of teams are spelled in many ways there, so the team is the one that its players carry."""
+    teams, _ = _lineup_entries(responses)
+    listed = F.concat(*[F.coalesce(F.col(f"team.{x}.team_id"), F.array().cast("array<bigint>")) for x in ("startXI", "substitutes")])
+    return teams.select("fixture_id", F.col("team.formation").alias("formation"), F.explode(F.array_distinct(listed)).alias("team_id"))
+
+
 def stage_lineup_players(responses: DataFrame) -> Documents:
     """One row per listed player (starters and substitutes) of each match's latest
     lineups document, tagged 'StartingXI' or 'Sub'."""

@@ -85,3 +85,12 @@ def test_season_player_fact_keeps_league_stats_only(spark):
     assert (r.player_id, r.team_id, r.league_id, r.season_games_appearances) == (1, 10, 1, 30)
     assert (r.fifa_Overall, r.fifa_LS_rating, r.fifa_Crossing_rating) == (80, 78, 65)
     assert r.season_player_metrics_id == 1
+
+
+def test_season_players_of_equally_named_leagues_stay_apart(spark):
+    fixtures = _rows(spark, "fixtures", [_fixture(100), _fixture(200, league_id=2, homeTeam_team_id=30, awayTeam_team_id=40)])
+    squads = _rows(spark, "squad_players", [{"player_id": k, "team_id": k * 10} for k in (1, 3, 5)])
+    season = _rows(spark, "player_season_stats", [{"player_id": k, "team_id": k * 10, "league": "Test League"} for k in (1, 3, 5)])
+    none = [_rows(spark, x, []) for x in ("player_id_map", "game_ratings", "fantasy_season")]
+    out = facts.fact_season_players(squads, season, *none, fixtures).collect()
+    assert {r.player_id: r.league_id for r in out} == {1: 1, 3: 2, 5: 1}  # team 50 plays in neither
