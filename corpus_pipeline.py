@@ -42,12 +42,14 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, that of the least id. Every row is a
-    document, also if its id occurs again, so rows get a stored number of their own."""
-    rows = freeze(docs.withColumn("_row", F.monotonically_increasing_id()), "near")
-    named = rows.select(F.struct("doc_id", "_row").alias("name"), "text")
-    found = near_duplicates.near_duplicates(named, id_column="name", percent=SIMILAR)
-    return rows.join(found.where("kept").select("doc_id._row"), "_row", "left_semi").select(*docs.columns)
+    """Keeps one document of each group of near duplicates, that of the least id. Texts under one
+    id are told apart by their hash, and of rows equal in both the first is kept."""
+    named = docs.withColumn("_name", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    found = near_duplicates.near_duplicates(named.select("_name", "text"), id_column="_name", percent=SIMILAR)
+    kept = freeze(found.where("kept").groupBy(F.col("doc_id").alias("_name")).agg(F.count("*").alias("n")), "near")
+    once = named.join(kept.where("n = 1"), "_name", "left_semi")
+    repeated = named.join(kept.where("n > 1"), "_name", "left_semi").dropDuplicates(["_name"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def benchmark_phrases(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
