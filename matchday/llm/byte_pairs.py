@@ -34,6 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LONG_WORD = 200
 #: Words a worker remembers, and words merged in one query.
 REMEMBERED, AT_ONCE = 900_000, 50_000
+#: Bytes of text whose new words are gathered for a query.
+GATHERED = 2 << 20
 
 MERGE_SQL = """
 WITH RECURSIVE step(round, word, pos, token) AS (
@@ -181,7 +183,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text_column: str = "te
     name, shared = _shared(documents, ranks)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _, _ in chunks(batches, text_column):
+        for rows, _, _ in chunks(batches, text_column, GATHERED):
             words = Words.of(name, shared)
             ids = words.encode([x or "" for x in rows.column(text_column).to_pylist()])
             decoded = words.decode(np.frombuffer(b"".join(ids), "<u4"), np.array([len(x) // 4 for x in ids]))

@@ -59,13 +59,17 @@ def _shortest(words: np.ndarray, first: np.ndarray, least: int) -> tuple[np.ndar
 
 def _numbered(documents: DataFrame, id_column: str, text_column: str, columns: list[str]) -> DataFrame:
     """``id``, ``text``, the other ``columns`` as ``row``, and a key of the row: ``k1`` orders
-    rows of one id by content, ``k2`` tells equal rows apart. Stored, so that a key stays with
-    its row when a task runs again."""
+    rows of one id by content, ``k2`` tells equal rows apart.
+
+    Only rows that share ``k1`` get numbers, and only these are stored, so that a number stays
+    with its row when a task runs again."""
     key, text = documents[id_column], documents[text_column]
-    return freeze(documents.select(
-        F.xxhash64(key, text).alias("k1"), F.monotonically_increasing_id().alias("k2"), key.alias("id"), text.alias("text"),
-        F.struct(*[documents[x] for x in columns]).alias("row"),
-    ), "lines")
+    named = documents.select(
+        F.xxhash64(key, text).alias("k1"), key.alias("id"), text.alias("text"), F.struct(*[documents[x] for x in columns]).alias("row")
+    )
+    again = freeze(named.groupBy("k1").agg(F.count("*").alias("n")).where("n > 1").select("k1"), "lines")
+    repeated = freeze(named.join(again, "k1", "left_semi").withColumn("k2", F.monotonically_increasing_id()), "lines")
+    return named.join(again, "k1", "left_anti").withColumn("k2", F.lit(0).cast("bigint")).unionByName(repeated)
 
 
 def repeated_runs(numbered: DataFrame, min_words: int) -> DataFrame:

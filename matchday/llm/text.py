@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once in a task; a longer text is a chunk of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
@@ -49,6 +49,8 @@ def chunks(
             stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
             yield batch.slice(row, stop - row), data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
             row = stop
+    # Workers live on after a task, so they give back what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, most: int, size: str | None = None) -> Iterator[pa.Table]:
