@@ -8,7 +8,8 @@ writes in ``foreachBatch``:
   replayed batch merges to the same rows);
 * appends write each batch into its own ``batch=<id>`` folder with overwrite, after an
   anti-join with earlier batches, so a replay rewrites the same folder instead of
-  appending twice;
+  appending twice. Batches are kept in parts by week of fetching, which exact repeats
+  share even when their match has moved, and only the weeks of a batch's rows are read;
 * running aggregates store each batch's partial aggregate in its own folder and
   combine the partials when read, so no unbounded state is kept between batches;
   only the hourly counts keep Spark state, bounded by the watermark.
@@ -87,6 +88,44 @@ def _batch_folders(spark: SparkSession, target: str) -> list[str]:
             and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
 
 
+#: What a stored row adds to its job's columns: its identity, and where it is kept.
+STORED = "_key string, _week int, batch bigint"
+WEEK = 7 * 24 * 3600
+
+
+def _with_identity(batch: DataFrame) -> DataFrame:
+    """The distinct rows of a batch with their identity and week of fetching (-1 for none)."""
+    week = F.coalesce(F.floor(F.unix_seconds("fetched_at") / WEEK), F.lit(-1)).cast("int")
+    return batch.distinct().withColumn("_key", _row_key(batch)).withColumn("_week", week)
+
+
+def stored_rows(spark: SparkSession, target: str, columns: str, weeks: list[int] | None = None,
+                but: int | None = None) -> DataFrame:
+    """Rows of the finished batches below ``target`` (without batch ``but``), read from the
+    folders of the given weeks only."""
+    folders = [p for p in _batch_folders(spark, target) if not p.rstrip("/").endswith(f"batch={but}")]
+    declared = f"{columns}, {STORED}"
+    if not folders:
+        return spark.createDataFrame([], declared)
+    rows = spark.read.schema(declared).option("basePath", target).parquet(*folders)
+    return rows if weeks is None else rows.where(F.col("_week").isin(weeks))
+
+
+def _unseen(rows: DataFrame, target: str, columns: str, batch_id: int) -> DataFrame:
+    """Rows that no earlier batch has stored. Their weeks are a short list however many rows
+    come; within a week, files are sorted by match, so row-group statistics prune further."""
+    weeks = sorted(r[0] for r in rows.select("_week").distinct().collect())
+    earlier = stored_rows(rows.sparkSession, target, columns, weeks, but=batch_id)
+    matches = rows.select("fixture_id").distinct()
+    return rows.join(earlier.join(matches, "fixture_id", "left_semi").select("_week", "_key"), ["_week", "_key"], "left_anti")
+
+
+def _store(rows: DataFrame, target: str, batch_id: int) -> None:
+    # Rebalancing gives small weeks one file and splits large ones.
+    by_week = rows.hint("rebalance", "_week").sortWithinPartitions("_week", "fixture_id")
+    by_week.write.mode("overwrite").partitionBy("_week").parquet(f"{target}/batch={batch_id}")
+
+
 EVENT_STREAM_COLUMNS = (
     "fixture_id bigint, team_id bigint, player_id bigint, assist_player_id bigint, event_type string, "
     "event_detail string, event_match_minute int, event_match_minute_plus int, event_timestamp timestamp_ntz, "
@@ -99,52 +138,26 @@ def stream_match_events(spark: SparkSession, source: str, fixtures: DataFrame,
     """Append each new distinct event, stamped with its clock time, to the event fact;
     rows already appended by an earlier batch (exact repeats) are skipped, however
     late they arrive."""
-    ckpt, target = stream_location(spark, "match_events", f"{source}|{pattern}")
+    ckpt, target = stream_location(spark, "match_events_by_week", f"{source}|{pattern}")
     kick = current_fixtures(fixtures, "event_timestamp").select("fixture_id", F.col("event_timestamp").alias("kickoff"))
     stream = read_feed_stream(spark, source, "match_events", files_per_batch, pattern)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = batch.distinct().withColumn("_key", _row_key(batch))
-        earlier = [p for p in _batch_folders(s, target) if not p.rstrip("/").endswith(f"batch={batch_id}")]
-        if earlier:
-            # Only earlier events of the matches in this batch can be repeats; batches
-            # are stored sorted by match, so row-group statistics prune the rest.
-            matches = rows.select("fixture_id").distinct()
-            seen = s.read.parquet(*earlier).join(matches, "fixture_id", "left_semi").select("_key")
-            rows = rows.join(seen, "_key", "left_anti")
+        rows = _unseen(_with_identity(batch), target, EVENT_STREAM_COLUMNS, batch_id)
         out = rows.join(kick, "fixture_id", "left").select(
-            "_key", "fixture_id", "team_id", "player_id", F.col("assist_id").alias("assist_player_id"),
+            "_key", "_week", "fixture_id", "team_id", "player_id", F.col("assist_id").alias("assist_player_id"),
             F.col("type").alias("event_type"), F.col("detail").alias("event_detail"),
             F.col("elapsed").alias("event_match_minute"), F.col("elapsed_plus").alias("event_match_minute_plus"),
             event_clock("kickoff", "elapsed", "elapsed_plus").alias("event_timestamp"), "fetched_at",
         )
-        out.sortWithinPartitions("fixture_id").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        _store(out, target, batch_id)
 
     _run(stream.writeStream.foreachBatch(append), ckpt)
-    folders = _batch_folders(spark, target)
-    if not folders:
-        return spark.createDataFrame([], EVENT_STREAM_COLUMNS)
-    return spark.read.parquet(*folders).drop("_key")
-
-
-def _partials(spark: SparkSession, name: str, source: str, stream: DataFrame, partial) -> DataFrame | None:
-    """Run ``partial(batch, earlier_folders)`` on every micro-batch and store its
-    result in the batch's own folder (overwritten on replay, so exactly once). No
-    state is kept by Spark between batches; returns all stored partials."""
-    ckpt, target = stream_location(spark, name, source)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        earlier = [p for p in _batch_folders(s, target) if not p.rstrip("/").endswith(f"batch={batch_id}")]
-        partial(batch, earlier).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-
-    _run(stream.writeStream.foreachBatch(store), ckpt)
-    folders = _batch_folders(spark, target)
-    return spark.read.parquet(*folders) if folders else None
+    return stored_rows(spark, target, EVENT_STREAM_COLUMNS).drop("_key", "_week", "batch")
 
 
 GOALS = ("Normal Goal", "Penalty", "Own Goal")
+GOAL_COLUMNS = "fixture_id bigint, team_id bigint"
 
 
 def stream_live_scores(spark: SparkSession, source: str, fixtures: DataFrame,
@@ -155,17 +168,14 @@ def stream_live_scores(spark: SparkSession, source: str, fixtures: DataFrame,
     events = read_feed_stream(spark, source, "match_events", files_per_batch, pattern)
     goals = events.where((F.col("type") == "Goal") & F.col("detail").isin(*GOALS))
 
-    def new_goals(batch: DataFrame, earlier: list[str]) -> DataFrame:
-        rows = batch.distinct().withColumn("_key", _row_key(batch))
-        if earlier:
-            matches = rows.select("fixture_id").distinct()
-            seen = batch.sparkSession.read.parquet(*earlier).join(matches, "fixture_id", "left_semi").select("_key")
-            rows = rows.join(seen, "_key", "left_anti")
-        return rows.select("_key", "fixture_id", "team_id").sortWithinPartitions("fixture_id")
-
-    stored = _partials(spark, "live_scores", f"{source}|{pattern}", goals, new_goals)
-    tally = (stored.groupBy("fixture_id", "team_id").agg(F.count(F.lit(1)).alias("goals")) if stored is not None
-             else spark.createDataFrame([], "fixture_id bigint, team_id bigint, goals bigint"))
+    ckpt, target = stream_location(spark, "live_scores_by_week", f"{source}|{pattern}")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = _unseen(_with_identity(batch), target, GOAL_COLUMNS, batch_id)
+        _store(rows.select("_key", "_week", "fixture_id", "team_id"), target, batch_id)
+
+    _run(goals.writeStream.foreachBatch(append), ckpt)
+    tally = stored_rows(spark, target, GOAL_COLUMNS).groupBy("fixture_id", "team_id").agg(F.count(F.lit(1)).alias("goals"))
     played = played_matches(fixtures, "league_id").select(
         "fixture_id", "homeTeam_team_id", "awayTeam_team_id", F.col("goalsHomeTeam").alias("goals_home"),
         F.col("goalsAwayTeam").alias("goals_away"),
@@ -194,8 +204,10 @@ def stream_play_sessions(spark: SparkSession, source: str, files_per_batch: int
     log = read_feed_stream(spark, source, "play_log", files_per_batch, pattern)
     play = F.col("page") == "NextSong"
 
-    def partial(batch: DataFrame, earlier: list[str]) -> DataFrame:
-        return batch.groupBy("sessionid").agg(
+    ckpt, target = stream_location(spark, "play_sessions", f"{source}|{pattern}")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("sessionid").agg(
             F.max("userid").alias("userid"),
             F.count(F.lit(1)).alias("hits"),
             F.count_if(play).alias("plays"),
@@ -203,11 +215,14 @@ def stream_play_sessions(spark: SparkSession, source: str, files_per_batch: int
             F.max("ts").alias("last_ts"),
             F.sum(F.when(play, F.col("length"))).cast("decimal(28,6)").alias("listened"),
         )
+        partial.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    stored = _partials(spark, "play_sessions", f"{source}|{pattern}", log, partial)
-    if stored is None:
+    _run(log.writeStream.foreachBatch(store), ckpt)
+    folders = _batch_folders(spark, target)
+    if not folders:
         return spark.createDataFrame([], "sessionid bigint, userid bigint, hits bigint, plays bigint, first_ts bigint, "
                                          "last_ts bigint, listened decimal(28,6)")
+    stored = spark.read.parquet(*folders)
     return stored.groupBy("sessionid").agg(
         F.max("userid").alias("userid"),
         F.sum("hits").cast("bigint").alias("hits"),

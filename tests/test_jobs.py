@@ -156,6 +156,32 @@ def test_event_stream_appends_each_event_once(spark, sf001):
     assert out.distinct().count() == distinct
 
 
+def test_late_events_are_compared_with_their_own_weeks_only(spark):
+    import datetime as dt
+
+    from matchday.schemas import schema
+
+    # Events made up for the test: one each in three weeks, then a late batch for the first week.
+    def event(minute, day):
+        row = dict.fromkeys(schema("match_events").names)
+        return row | {"fixture_id": 1, "team_id": 2, "elapsed": minute, "type": "Goal", "detail": "Penalty",
+                      "fetched_at": day and dt.datetime(2024, 1, day)}
+
+    fixtures = spark.createDataFrame([], schema("fixtures"))
+    src = _scratch("stream-weeks-")
+    for rows in ([event(5, 1), event(5, 9), event(5, 17), event(7, None)], [event(5, 1), event(6, 1), event(6, 1), event(7, None)]):
+        spark.createDataFrame(rows, schema("match_events")).coalesce(1).write.mode("append").parquet(src)
+        out = streams.stream_match_events(spark, src, fixtures)
+    assert sorted((r.event_match_minute, r.fetched_at and r.fetched_at.day or 0) for r in out.collect()) == [
+        (5, 1), (5, 9), (5, 17), (6, 1), (7, 0)]
+    target = streams.stream_location(spark, "match_events_by_week", f"{src}|None")[1]
+    weeks = {r[0] for r in streams.stored_rows(spark, target, streams.EVENT_STREAM_COLUMNS).select("_week").collect()}
+    late = streams.stored_rows(spark, target, streams.EVENT_STREAM_COLUMNS, [min(weeks - {-1})], but=1)
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert len(weeks) == 4 and late.count() == 1
+    assert "_week" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_live_scores_and_sessions_streams(spark, sf001):
     from matchday.sources.feeds import Feeds
 
