@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchday.operators import discovery, profiling, quality
 from matchday.operators.relational import truncate_text
 from matchday.plans import (
-    activity, dimensions, facts, forecast, form, identity, incremental, marts, players, reconciliation, recovery, results, scouting,
+    activity, dimensions, facts, forecast, form, history, identity, incremental, marts, players, reconciliation, recovery, results, scouting,
     squads, warehouse,
 )
 from matchday.schemas import FEEDS, Season, columns, is_numeric_type, schema
@@ -525,6 +525,13 @@ TABLE_KEY_COUNTS_SQL = quality.table_key_counts_sql({name: columns(name)[0][0] f
 # Reconciliation.
 
 
+def player_statistics_history(spark: SparkSession, feeds_dir: str, period: str = "month") -> DataFrame:
+    """How many players each league's statistics cover in every period, and how each measure is
+    spread, from daily sketches. A run reads only statistics files that are new since the last one."""
+    root = table_path(spark, "sketches", hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12])
+    return history.statistics_by_period(history.extend_sketches(spark, Feeds(spark, feeds_dir), root), period)
+
+
 def standings_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
     f = Feeds(spark, feeds_dir)
     return reconciliation.standings_reconciliation(api.stage_standings(f.api_responses).docs, f.fixtures)

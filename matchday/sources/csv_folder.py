@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchday.session import freeze
+
 
 def write_csv_per_value(df: DataFrame, path: str, column: str, prefix: str = "gw") -> str:
     """Write one UTF-8 CSV file per value of ``column`` into a new folder below ``path`` as
@@ -51,3 +53,19 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType, pattern:
     df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
           .option("multiLine", True).option("encoding", "UTF-8").option("pathGlobFilter", pattern).csv(path))
     return df.select(F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1).alias("source_file"), *schema.names)
+
+
+def read_checked_csv_folder(spark: SparkSession, path: str, schema: StructType, pattern: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """The rows of every CSV file under ``path``, and apart from them the lines that don't fit the
+    schema: with too few or too many fields, a quote that isn't closed, or a value that isn't of its
+    column's type.
+
+    Rows are as :func:`read_csv_folder` gives them; rejected lines have ``source_file`` and ``line``,
+    the text as it stands in the file. A line is a row here, so that a stray quote can't swallow the
+    lines after it. The files are read once, into a table that both results read."""
+    declared = StructType([*schema.fields]).add("_line", "string")
+    # Without all its columns, the reader would not notice a wrong number of fields.
+    rows = (spark.read.schema(declared).option("header", True).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_line")
+            .option("columnPruning", False).option("encoding", "UTF-8").option("pathGlobFilter", pattern).csv(path))
+    read = freeze(rows.select(F.col("_metadata.file_name").alias("source_file"), *declared.names), "csv")
+    return read.where("_line IS NULL").drop("_line"), read.where("_line IS NOT NULL").select("source_file", F.col("_line").alias("line"))

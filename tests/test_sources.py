@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchday.sources import api_documents as api
-from matchday.sources.csv_folder import read_csv_folder, write_csv_per_value
+from matchday.sources.csv_folder import read_checked_csv_folder, read_csv_folder, write_csv_per_value
 from matchday.sources.landing import read_positional_json, write_positional_json
 from matchday.schemas import ddl_to_schema
 
@@ -167,3 +167,18 @@ def test_season_files_take_the_requested_team_and_the_declared_types(spark, tmp_
     rows = sorted((r.team_id, r.player_id, r.player_name, r.shots_total, r.shots_on, r.penalty_saved) for r in
                   got.where("player_name is not null or penalty_saved is not null").collect())
     assert rows == [(-4, 8, None, None, None, 1), (33, 7, " Ana ", 5, 2, None)] and got.count() == 4
+
+
+def test_malformed_csv_lines_are_kept_apart(spark):
+    path = tempfile.mkdtemp(prefix="csv-", dir=_scratch())
+    # Lines damaged on purpose for the test: too short, too long, no number, a quote left open.
+    files = {"gw1.csv": ['1,"Reyes, Ana",a', "2,short", "3,long,b,c", "4,Zoë,"], "gw2.csv": ["five,Li,a", '6,"open,b', "7,after,c"], "gw3.csv": []}
+    for name, lines in files.items():
+        with open(os.path.join(path, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(["id,name,round", *lines]) + "\n")
+    rows, rejected = read_checked_csv_folder(spark, path, ddl_to_schema("id bigint, name string, round string"))
+    assert sorted(map(tuple, rows.collect())) == [
+        ("gw1.csv", 1, "Reyes, Ana", "a"), ("gw1.csv", 4, "Zoë", None), ("gw2.csv", 7, "after", "c")]
+    assert sorted(map(tuple, rejected.collect())) == [
+        ("gw1.csv", "2,short"), ("gw1.csv", "3,long,b,c"), ("gw2.csv", '6,"open,b'), ("gw2.csv", "five,Li,a")]
+    assert (rows.count(), rejected.count()) == (3, 4)
