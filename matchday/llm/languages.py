@@ -119,10 +119,15 @@ def fit(
     text, language = documents[text_column], documents[language_column].cast("string")
     order = F.xxhash64(text) if order is None else order
     usable = documents.where(text.rlike(r"\p{L}") & language.isNotNull())
-    ranked = usable.select(
-        language.alias("language"), text.alias("text"),
-        F.row_number().over(Window.partitionBy(language).orderBy(order)).alias("place"),
-    )
+    usable = usable.select(language.alias("language"), text.alias("text"), order.alias("order"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy("order")).alias("place")
+    # Each language's last place is found without moving texts, so that the task that ranks them
+    # gets those of the sample only, however many partitions they come from.
+    first = usable.select("language", "order", place).where(F.col("place") <= per_language)
+    last = first.groupBy("language").agg(F.max("order").alias("last"))
+    # One row per language, as in the model.
+    sampled = usable.join(F.broadcast(last), "language").where(F.coalesce(F.col("order") <= F.col("last"), F.lit(True)))
+    ranked = sampled.select("language", "text", place)
     sample = _present(ranked.where(F.col("place") <= per_language)).collect()
     rows = sorted((r.language, bytes(r.present)) for r in sample)
     languages = sorted({x for x, _ in rows})
