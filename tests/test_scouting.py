@@ -6,7 +6,7 @@ from matchday.operators import neighbours
 
 
 def test_nearest_rows_equal_a_brute_force_search(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARE", 40)
+    monkeypatch.setattr(neighbours, "BLOCK", 40)
     monkeypatch.setattr(neighbours, "AT_ONCE", 7)
     rng = random.Random(3)
     rows = {k * 3 - 50: [rng.randint(-4, 4) for _ in range(3)] for k in range(150)}  # few values, so many ties
@@ -22,3 +22,9 @@ def test_fewer_rows_than_asked_for(spark):
     rows = spark.createDataFrame([(1, [1, 2]), (2, [1, 4])], "id bigint, measures array<int>")
     assert sorted(tuple(r) for r in neighbours.nearest_rows(rows, 5).collect()) == [(1, 1, 2, 4), (2, 1, 1, 4)]
     assert neighbours.nearest_rows(rows.limit(1), 5).collect() == [] == neighbours.nearest_rows(rows.limit(0), 5).collect()
+
+
+def test_rows_are_not_copied_for_every_block(spark):
+    rows = spark.createDataFrame([(k, [k, 1]) for k in range(20)], "id bigint, measures array<int>")
+    plan = neighbours.nearest_rows(rows, 5)._jdf.queryExecution().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
