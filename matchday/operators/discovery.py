@@ -16,6 +16,8 @@ from matchday.session import freeze
 SAMPLE = 400
 #: Sets of columns counted in one pass.
 BATCH = 60
+#: About how many values of a set are looked through for a repeated one before all are counted.
+SLICE = 50_000
 
 
 def _agreed(rows: DataFrame) -> np.ndarray:
@@ -32,15 +34,30 @@ def _agreed(rows: DataFrame) -> np.ndarray:
     return np.array(sorted(masks), np.int64)
 
 
-def _distinct_values(rows: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
-    """The number of different values of each set of columns. Two hashes stand for the values, so
-    that a row is a few bytes per set."""
+def _value_counts(rows: DataFrame, sets: list[tuple[int, ...]], slices: int = 1) -> DataFrame:
+    """How often each value of each set of columns occurs. Two hashes stand for the values, so
+    that a row is a few bytes per set. With ``slices``, only the values of one slice are counted,
+    with all their rows."""
     marks = []
     for k, chosen in enumerate(sets):
         values = [F.col(f"`{rows.columns[c]}`") for c in chosen]
         marks.append(F.struct(F.lit(k).alias("set"), F.xxhash64(*values).alias("a"), F.hash(*values).alias("b")))
-    groups = rows.select(F.inline(F.array(*marks))).groupBy("set", "a", "b").count()
-    return {sets[k]: distinct for k, distinct in groups.groupBy("set").count().collect()}
+    found = rows.select(F.inline(F.array(*marks)))
+    if slices > 1:
+        found = found.where(F.pmod("a", F.lit(slices)) == 0)
+    return found.groupBy("set", "a", "b").count()
+
+
+def _distinct_values(rows: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+    """The number of different values of each set of columns."""
+    return {sets[k]: distinct for k, distinct in _value_counts(rows, sets).groupBy("set").count().collect()}
+
+
+def _without_repeats(rows: DataFrame, sets: list[tuple[int, ...]], slices: int) -> list[tuple[int, ...]]:
+    """The sets of columns that have no repeated value in a slice of their values. The others are
+    no keys, and only a slice of the rows is shuffled to tell."""
+    repeated = {r[0] for r in _value_counts(rows, sets, slices).where("count > 1").select("set").distinct().collect()}
+    return [chosen for k, chosen in enumerate(sets) if k not in repeated]
 
 
 def discover_keys(table: DataFrame, most: int = 3) -> list[list[str]]:
@@ -48,8 +65,9 @@ def discover_keys(table: DataFrame, most: int = 3) -> list[list[str]]:
     of the table apart.
 
     Sets are searched by size. Those that hold a smaller key are left out, as are those that two
-    rows of a small sample agree in, and those whose columns have too few values to tell all rows
-    apart. The sets that remain are counted together."""
+    rows of a small sample agree in, those whose columns have too few values to tell all rows
+    apart, and in a large table those with a repeated value in a slice of their values. The sets
+    that remain are counted together, over all rows."""
     if not table.columns:
         return []
     rows = freeze(table.distinct(), "keys")
@@ -72,6 +90,9 @@ def discover_keys(table: DataFrame, most: int = 3) -> list[list[str]]:
             if too_few or any(set(key) <= set(chosen) for key in keys) or (size > 1 and ((agreed & mask) == mask).any()):
                 continue
             open_.append(chosen)
+        slices = total // SLICE
+        if size > 1 and slices > 1:
+            open_ = [x for start in range(0, len(open_), BATCH) for x in _without_repeats(rows, open_[start : start + BATCH], slices)]
         for start in range(0, len(open_), BATCH):
             for chosen, distinct in _distinct_values(rows, open_[start : start + BATCH]).items():
                 if size == 1:

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from matchday.operators import discovery
 from matchday.operators.discovery import discover_keys, discover_references
 from matchday.operators.nearest import link_nearest, pairs_within
 from matchday.plans.recovery import fantasy_match_recovery
@@ -29,6 +30,17 @@ def test_all_minimal_keys(spark, seed):
         assert sorted(discover_keys(table, most)) == minimal_keys(columns, rows, most)
 
 
+def test_only_sets_without_repeats_in_a_slice_are_counted_whole(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "SAMPLE", 1)
+    monkeypatch.setattr(discovery, "SLICE", 200)
+    counted, count = [], discovery._distinct_values
+    monkeypatch.setattr(discovery, "_distinct_values", lambda rows, sets: counted.extend(sets) or count(rows, sets))
+    rng = random.Random(9)
+    rows = [(rng.randrange(60), rng.randrange(60), k % 40, k // 40) for k in range(1600)]
+    assert sorted(discover_keys(spark.createDataFrame(rows, "a int, b int, c int, d int"), 2)) == minimal_keys("abcd", rows, 2) == [["c", "d"]]
+    assert [s for s in counted if len(s) == 2] == [(2, 3)]
+
+
 def test_references_count_shared_values(spark):
     people = spark.createDataFrame([(1, "01", 2.0), (2, "2", 2.0), (3, None, 1.0)], "id int, code string, share double")
     visits = spark.createDataFrame([("2", 1), ("9", 1), ("x", None), ("2", 1)], "place string, person long")
