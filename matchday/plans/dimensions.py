@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions import epoch_to_date, lenient_int, local_clock, match_outcome, year_to_date
 from matchday.operators.keys import with_surrogate_key
-from matchday.operators.relational import load_time_literal
+from matchday.operators.relational import left_join_sparse, load_time_literal
 from matchday.plans.matches import CURRENT_FIXTURES_SQL, current_fixtures
 from matchday.schemas import Season
 
@@ -74,9 +74,8 @@ def dim_players(squads: DataFrame, id_map: DataFrame, ratings: DataFrame, season
         F.col("Player_id").alias("fifa_id"), "Preferred_Foot",
         lenient_int("Internation_Reputation").alias("International_Reputation"),
     ).distinct()
-    mapped = squads.join(
-        id_map.select(F.col("player_original_id").alias("player_id"), "fifa_id"), "player_id", "left"
-    ).join(rated, "fifa_id", "left")
+    mapped = squads.join(id_map.select(F.col("player_original_id").alias("player_id"), "fifa_id"), "player_id", "left")
+    mapped = left_join_sparse(mapped, rated, ["fifa_id"], ["player_id", "team_id"])
     rows = mapped.select(
         "player_id",
         F.col("age").alias("player_age"),

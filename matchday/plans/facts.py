@@ -17,7 +17,7 @@ from matchday.functions import (
     suffix_id,
 )
 from matchday.operators.keys import with_surrogate_key
-from matchday.operators.relational import load_time_literal
+from matchday.operators.relational import left_join_sparse, load_time_literal
 from matchday.plans.matches import current_fixtures
 from matchday.plans.players import current_player_match_stats, distinct_events
 from matchday.schemas import MATCH_STATISTICS, RATING_POSITIONS, RATING_SKILLS, TEXT_STATISTICS, Season, statistic_stem
@@ -145,14 +145,12 @@ def fact_season_players(squads: DataFrame, season_stats: DataFrame, id_map: Data
         F.col("selected_by_percent").alias("fantasy_selected_by_percent"),
     )
     m = id_map.select(F.col("player_original_id").alias("player_id"), "fifa_id", "fantasy_id")
-    rows = (
-        players.join(stats, "player_id")
-        .join(m, "player_id", "left")
-        .join(rated, "fifa_id", "left")
-        .join(fantasy, "fantasy_id", "left")
-        .drop("fifa_id", "fantasy_id")
-        .distinct()
-    )
+    listed = players.join(stats, "player_id").join(m, "player_id", "left")
+    # The ratings are the widest part, so they come last.
+    found = left_join_sparse(left_join_sparse(listed, fantasy, ["fantasy_id"], ["player_id", "team_id"]), rated, ["fifa_id"], ["player_id", "team_id"])
+    rows = found.select(
+        *(c for df in (listed, rated, fantasy) for c in df.columns if c not in ("fifa_id", "fantasy_id"))
+    ).distinct()
     keyed = with_surrogate_key(rows, "season_player_metrics_id", ["player_id", "team_id", "league_id"])
     return _stamp(keyed, season)
 
@@ -194,6 +192,9 @@ FANTASY_MATCH_MEASURES = {
 }
 
 
+_NO_MATCH = -(1 << 63)
+
+
 def fact_match_players(squads: DataFrame, player_match_stats: DataFrame, fixtures: DataFrame, id_map: DataFrame,
                        fantasy_gameweeks: DataFrame, season: Season = Season()) -> DataFrame:
     """One row per squad player and appearance: the provider's match statistics and the
@@ -203,10 +204,15 @@ def fact_match_players(squads: DataFrame, player_match_stats: DataFrame, fixture
     Starts from squads, so a squad player who never appears keeps one row with null
     match and zero offsides, and statistics of non-squad players are dropped. Fantasy
     rows attach through the id map and the exact kick-off instant (the fantasy
-    kick-off text against the fixture's epoch seconds). The id map is attached to the
-    squad before the fan-out to appearances.
+    kick-off text against the fixture's epoch seconds). Kick-offs and fantasy rows are
+    looked up for the ids of appearances alone; the statistics join them last, so these
+    wide rows move only once before they are sorted.
     """
-    stats = current_player_match_stats(player_match_stats).withColumnRenamed("fous_drawn", "fouls_drawn")
+    stats = player_match_stats.withColumnRenamed("fous_drawn", "fouls_drawn").select(
+        "player_id", "team_id", "updateAt", *MATCH_MEASURES,
+        # A match that isn't known is still the same match on both sides of a join.
+        F.coalesce("fixture_id", F.lit(_NO_MATCH)).alias("fixture_id"),
+    )
     kick = current_fixtures(fixtures, "event_timestamp").select("fixture_id", "event_timestamp")
     fantasy = fantasy_gameweeks.select(
         suffix_id("name").alias("fantasy_id"),
@@ -230,11 +236,12 @@ def fact_match_players(squads: DataFrame, player_match_stats: DataFrame, fixture
         elif m == "offsides":
             c = F.coalesce(F.col("offsides"), F.lit(0))
         measures.append(c.alias(f"player_fixture_{m}"))
-    appearances = roster.join(stats, "player_id", "left").join(kick, "fixture_id", "left")
-    appearances = appearances.withColumn("kick_ntz", epoch_to_timestamp("event_timestamp"))
-    joined = appearances.join(fantasy, ["fantasy_id", "kick_ntz"], "left")
+    appearances = roster.join(stats.select("player_id", "fixture_id").distinct(), "player_id", "left")
+    appearances = appearances.join(kick, "fixture_id", "left").withColumn("kick_ntz", epoch_to_timestamp("event_timestamp"))
+    attached = left_join_sparse(appearances, fantasy, ["fantasy_id", "kick_ntz"], ["player_id", "fixture_id"])
+    joined = attached.join(current_player_match_stats(stats), ["fixture_id", "player_id"], "left")
     rows = joined.select(
-        "player_id", "fixture_id", "team_id", *measures, F.col("updateAt").alias("updateAt_api"),
+        "player_id", F.nullif("fixture_id", F.lit(_NO_MATCH)).alias("fixture_id"), "team_id", *measures, F.col("updateAt").alias("updateAt_api"),
         *FANTASY_MATCH_MEASURES.keys(),
     )
     keyed = with_surrogate_key(rows, "fixture_gameweek_player_stat_id", ["player_id", "fixture_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators import latest_per_key, with_surrogate_key
 from matchday.operators import profiling, quality
-from matchday.operators.relational import fill_null_text, truncate_text
+from matchday.operators.relational import fill_null_text, left_join_sparse, truncate_text
 
 
 def test_surrogate_key_is_dense_and_ordered_whatever_the_partitioning(spark):
@@ -42,6 +42,21 @@ def test_fill_null_text_only_touches_strings(spark):
     assert tuple(fill_null_text(df, None).first()) == (None, None, None)
 
 
+def test_rows_that_lack_the_key_of_a_join_are_spread_over_its_tasks(spark):
+    left = spark.range(1000).select("id", F.when(F.col("id") < 10, F.col("id").cast("int")).alias("a"), F.when(F.col("id") < 20, "x").alias("b"))
+    right = spark.createDataFrame([(3, "x", "found"), (4, "y", "other"), (None, "x", "no key")], "a bigint, b string, c string").hint("merge")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = left_join_sparse(left, right, ["a", "b"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sorted(r.id for r in got) == list(range(1000))
+    assert [(r.id, r.c) for r in got if r.c] == [(3, "found")]
+    tasks = [r.task for r in got if r.a is None]
+    assert max(tasks.count(t) for t in set(tasks)) < 300
+
+
 def test_truncate_counts_code_points_and_is_idempotent(spark):
     df = spark.createDataFrame([("ééééé", 1), ("ab", 2), (None, 3)], "t string, n int")
     cut, report = truncate_text(df, 3)
