@@ -163,6 +163,9 @@ MATCH_MEASURES = (
     "penalty_won rating shots_on shots_total substitute tackles_blocks tackles_interceptions tackles_total"
 ).split()
 
+# What the per-match fact needs of a statistics row, as the feed names it.
+MATCH_COLUMNS = ["fixture_id", "player_id", "team_id", "updateAt", *("fous_drawn" if m == "fouls_drawn" else m for m in MATCH_MEASURES)]
+
 # Fantasy gameweek columns of the per-match fact: output name -> (source, kind).
 FANTASY_MATCH_MEASURES = {
     "player_fixture_attempted_passes": ("attempted_passes", "int"),

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators.quality import Check, ChecksFailed, judge, measure, measures_of
 from matchday.operators.relational import fill_null_text, latest_per_key
+from matchday.plans.facts import MATCH_COLUMNS
 from matchday.plans.warehouse import SIZES, TABLE_JOBS
 from matchday.schemas import Season
 from matchday.session import frozen_scope, remove_path
@@ -37,6 +38,8 @@ from matchday.sources.versions import NO_ID, Table, Version, part_of
 
 #: Matches or players in a part.
 SPAN = 10_000
+#: Tasks that may share the rows of a part of a feed.
+SLICES = 8
 
 INCREMENTAL_FEEDS = {"fixtures": "fixture_id", "match_events": "fixture_id", "api_responses": "fixture_id", "player_match_stats": "player_id"}
 REFERENCE_FEEDS = ["squad_players", "player_season_stats", "game_ratings", "fantasy_gameweeks", "fantasy_season", "player_id_map"]
@@ -66,22 +69,21 @@ WHOLE = {
 }
 
 
-def compacted(feed: str, rows: DataFrame) -> DataFrame:
+def compacted(feed: str, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """What the tables need of a feed: the latest version per key of feeds that are fetched again,
     the latest valid document per endpoint and key, and distinct events. Every table is built
-    through exactly these reductions, so tables built from their results are the same."""
+    through exactly these reductions, so tables built from their results are the same.
+
+    ``within`` names columns that follow from the key and by which the rows are dealt already."""
     if feed == "fixtures":
-        return latest_per_key(rows, ["fixture_id"], ["fetched_at"])
+        return latest_per_key(rows, [*within, "fixture_id"], ["fetched_at"])
     if feed == "player_match_stats":
-        return latest_per_key(rows, ["fixture_id", "player_id"], ["updateAt"])
+        return latest_per_key(rows.select(*MATCH_COLUMNS, *within), [*within, "fixture_id", "player_id"], ["updateAt"])
     if feed == "api_responses":
-        from matchday.sources.api_documents import PAYLOAD_KEY, classify
+        from matchday.sources.api_documents import classify_all
 
-        valid = None
-        for endpoint in PAYLOAD_KEY:
-            ok = classify(rows, endpoint).where(F.col("reason").isNull()).select("response_id")
-            valid = ok if valid is None else valid.unionByName(ok)
-        return latest_per_key(rows.join(valid, "response_id", "left_semi"), ["endpoint", "league_id", "fixture_id"], ["fetched_at", "response_id"])
+        valid = classify_all(rows, "body", *within).where(F.col("reason").isNull()).select(*rows.columns)
+        return latest_per_key(valid, [*within, "endpoint", "league_id", "fixture_id"], ["fetched_at", "response_id"])
     return rows.distinct()
 
 
@@ -111,8 +113,15 @@ def _parts(rows: DataFrame, column: str, span: int) -> set[int]:
 def _folded(spark: SparkSession, name: str, rows: DataFrame, column: str, old: Table | None, path: str, span: int) -> tuple[Table, set[int]]:
     """A feed's state with new rows folded into the parts they belong to, and these parts."""
     touched = _parts(rows, column, span)
-    known = rows if old is None else rows.unionByName(versions.read_table(spark, old, touched))
-    return versions.replaced(old, versions.write_parts(compacted(name, known), path, part_of(column, span)), touched), touched
+    known = rows if old is None else rows.unionByName(versions.read_table(spark, old, touched), allowMissingColumns=True)
+    part = part_of(column, span)
+    # Rows are dealt once, for reducing them and for writing each part from few tasks. Documents
+    # about a league have no match; they are dealt by league.
+    apart = F.coalesce("fixture_id", "league_id") if name == "api_responses" else F.col(column)
+    dealt = known.withColumn("_part", part).withColumn("_slice", F.pmod(F.xxhash64(apart), F.lit(SLICES)))
+    reduced = compacted(name, dealt.repartition("_part", "_slice"), ["_part", "_slice"])
+    new = versions.write_parts(reduced.drop("_part", "_slice"), path, part, dealt=True)
+    return versions.replaced(old, new, touched), touched
 
 
 def _moved_players(spark: SparkSession, old: Version, state: dict[str, Table], matches: set[int], span: int) -> set[int]:

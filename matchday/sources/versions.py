@@ -129,11 +129,13 @@ def write_whole(df: DataFrame, path: str) -> Table:
     return Table(df.schema.json(), {0: Part(path, rows, keys)})
 
 
-def write_parts(df: DataFrame, path: str, part: Column, key: str | None = None) -> Table:
-    """Writes the rows apart by ``part``. ``key`` is a generated key that follows the parts' order."""
+def write_parts(df: DataFrame, path: str, part: Column, key: str | None = None, dealt: bool = False) -> Table:
+    """Writes the rows apart by ``part``. ``key`` is a generated key that follows the parts' order.
+    ``dealt`` tells that the rows of a part are in few tasks already."""
     rows = df.withColumn("_part", part)
+    placed = rows.withColumn("part", F.col("_part"))
     # Rows of a part meet in few files; a large part is split over several tasks.
-    rows.withColumn("part", F.col("_part")).hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(path)
+    (placed if dealt else placed.hint("rebalance", "part")).write.mode("errorifexists").partitionBy("part").parquet(path)
     found = {}
     if any(files_below(df.sparkSession, path)):
         written = df.sparkSession.read.schema(rows.schema).parquet(path)

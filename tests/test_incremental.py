@@ -99,6 +99,24 @@ def test_of_two_runs_only_one_publishes(spark, tmp_path):
     assert versions.last_version(spark, str(tmp_path)).tables["t"].rows == 5
 
 
+@pytest.mark.parametrize("feed, column", [("player_match_stats", "player_id"), ("match_events", "fixture_id"), ("api_responses", "fixture_id")])
+def test_a_feed_is_dealt_once_to_be_reduced_and_written(spark, sf001, tmp_path, feed, column, monkeypatch):
+    plans = []
+    write = versions.write_parts
+
+    def seen(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        assert kwargs.get("dealt")
+        return write(df, *args, **kwargs)
+
+    monkeypatch.setattr(versions, "write_parts", seen)
+    rows = Feeds(spark, sf001).table(feed)
+    table, touched = incremental._folded(spark, feed, rows.union(rows), column, None, f"{tmp_path}/a", SPAN)
+    assert plans[0].count("Exchange ") == 1
+    assert touched == set(table.parts)
+    assert rows_of(versions.read_table(spark, table)) == rows_of(incremental.compacted(feed, rows))
+
+
 def test_keys_close_up_over_parts(spark, tmp_path):
     rows = spark.createDataFrame([(7, None), (8, 3), (9, 3), (20, 14), (21, 15)], "key int, id long")
     table = versions.write_parts(rows, f"{tmp_path}/a", versions.part_of("id", 10), "key")
