@@ -4,6 +4,7 @@ refreshed without touching the others."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +39,26 @@ def publish_league_marts(spark: SparkSession, tables: Mapping[str, DataFrame], t
             return F.lit(True)
         return F.when(column.isNull(), None in leagues).otherwise(column.isin([x for x in leagues if x is not None]))
 
-    counts = []
-    for name, table in tables.items():
-        path = f"{target}/{name}"
+    def publish(name: str) -> list[tuple]:
+        table, path = tables[name], f"{target}/{name}"
         rows = with_league(table, tables).where(published(F.col("mart")))
-        before = set()
-        if path_exists(spark, path):
+
+        def written() -> DataFrame:
             # A folder without rows tells no schema.
-            old = spark.read.schema(rows.schema).parquet(path).select(F.col("mart").cast("bigint").alias("mart"))
-            before = {r["mart"] for r in old.where(published(F.col("mart"))).distinct().collect()}
+            return spark.read.schema(rows.schema).parquet(path).select(F.col("mart").cast("bigint").alias("mart"))
+
+        known = path_exists(spark, path)
+        before = {r["mart"] for r in written().where(published(F.col("mart"))).distinct().collect()} if known else set()
         rows.hint("rebalance", "mart").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "mart").parquet(path)
-        now = {r["mart"]: r["count"] for r in rows.groupBy("mart").count().collect()}
+        # A new folder holds just these rows; counting them there needs no second look at their leagues.
+        now = {r["mart"]: r["count"] for r in (rows if known else written()).groupBy("mart").count().collect()}
         for gone in before - set(now):
             folder = "__HIVE_DEFAULT_PARTITION__" if gone is None else gone
             table.limit(0).write.mode("overwrite").parquet(f"{path}/mart={folder}")
-        counts += [(league, name, n) for league, n in now.items()]
+        return [(league, name, n) for league, n in now.items()]
+
+    # The tables don't depend on each other, and moving a table's folders into place keeps no task busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = [row for found in pool.map(publish, tables) for row in found]
     return spark.createDataFrame(counts, MARTS)

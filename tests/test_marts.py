@@ -1,3 +1,6 @@
+import threading
+
+from matchday.plans import marts
 from matchday.plans.marts import publish_league_marts
 
 
@@ -33,3 +36,17 @@ def test_a_league_without_rows_first(spark, tmp_path):
     tables = {"dim_fixtures": spark.createDataFrame([(10, 1)], "fixture_id bigint, league_id bigint")}
     assert publish_league_marts(spark, tables, str(tmp_path), [2]).collect() == []
     assert [tuple(r) for r in publish_league_marts(spark, tables, str(tmp_path)).collect()] == [(1, "dim_fixtures", 1)]
+
+
+def test_tables_are_published_side_by_side(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    found = marts.with_league
+
+    def meet(table, tables):
+        both.wait()  # fails unless a second table is under way
+        return found(table, tables)
+
+    monkeypatch.setattr(marts, "with_league", meet)
+    tables = {name: spark.createDataFrame([(10, 1)], "fixture_id bigint, league_id bigint") for name in ("a", "b")}
+    got = publish_league_marts(spark, tables, str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [(1, "a", 1), (1, "b", 1)]
