@@ -2,6 +2,7 @@
 where a job needs it, and scans that read only the columns a job uses."""
 
 import inspect
+import os
 
 import pytest
 
@@ -10,8 +11,7 @@ from matchday.operators.quality import ChecksFailed
 from matchday.plans import results
 from matchday.sources.feeds import Feeds
 
-from conftest import data_dir
-
+SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 PYTHON_ALLOWED = {"team_elo_ratings"}
 JOBS = sorted(
     name for name, fn in vars(jobs).items()
@@ -28,7 +28,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", JOBS)
 def test_no_cartesian_products_and_no_stray_python(spark, name):
     try:
-        df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+        df = getattr(jobs, name)(spark, SMALL)
     except ChecksFailed:
         return
     plan = _plan(df)
@@ -40,7 +40,7 @@ def test_no_cartesian_products_and_no_stray_python(spark, name):
 
 
 def test_points_table_scan_reads_only_needed_columns(spark):
-    df = results.team_points_table(Feeds(spark, data_dir("sf0.001")).fixtures)
+    df = results.team_points_table(Feeds(spark, SMALL).fixtures)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for unused in ("referee", "league_logo", "venue", "score_halftime", "homeTeam_logo"):
         assert unused not in plan
