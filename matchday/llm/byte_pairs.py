@@ -4,7 +4,7 @@ A text is split by a pattern, and each match is encoded on its own: starting fro
 bytes, the leftmost of the adjacent pairs of least rank is merged until no pair has a rank.
 Tasks do this for all their new words at once with a recursive DuckDB query over rows of
 (word, position, token), joined with the table of merges; an ordered aggregation turns
-tokens back into bytes. Words already met keep their tokens, up to a fixed number of words.
+tokens back into bytes. Words met lately keep their tokens, up to a fixed number of words.
 
 A match of more than ``LONG_WORD`` bytes would take a round of the query per merge, so these
 are merged with a heap instead, by the same rule.
@@ -33,17 +33,17 @@ from matchday.llm.text import chunks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_WORD = 200
 #: Words a worker remembers, and words merged in one query.
-REMEMBERED, AT_ONCE = 900_000, 50_000
+REMEMBERED, AT_ONCE = 400_000, 20_000
 #: Bytes of text whose new words are gathered for a query.
-GATHERED = 2 << 20
+GATHERED = 1 << 20
 
 MERGE_SQL = """
 WITH RECURSIVE step(round, word, pos, token) AS (
   SELECT 0, word, pos, token FROM words
   UNION ALL
   (WITH near AS MATERIALIZED (
-    SELECT *, lag(pos) OVER w AS before, lead(token) OVER w AS next
-    FROM step WINDOW w AS (PARTITION BY word ORDER BY pos)
+    SELECT *, lag(pos) OVER w AS before, CASE WHEN lead(word) OVER w = word THEN lead(token) OVER w END AS next
+    FROM step WINDOW w AS (ORDER BY pos)
   ), best AS (
     SELECT word, min(merges.id::BIGINT << 32 | pos) AS pair
     FROM near JOIN merges ON merges.l = token AND merges.r = next GROUP BY word
@@ -51,9 +51,9 @@ WITH RECURSIVE step(round, word, pos, token) AS (
   SELECT round + 1, word, pos, CASE WHEN pos = (pair & 4294967295) THEN (pair >> 32)::INT ELSE token END
   FROM near JOIN best USING (word) WHERE before IS DISTINCT FROM (pair & 4294967295))
 )
-SELECT word, list(token ORDER BY pos) AS tokens
+SELECT word, token
 FROM step JOIN (SELECT word, max(round) AS round FROM step GROUP BY word) USING (word, round)
-GROUP BY word
+ORDER BY pos
 """
 
 DECODE_SQL = """
@@ -89,13 +89,18 @@ class Words:
         import regex
 
         self.ranks, self.split = ranks, regex.compile(PATTERN).findall
+        # Words of the latest texts, and those met before them.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         merges = np.array(
             [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks],
             np.int32,
         ).reshape(-1, 3)
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        # Workers live on between tasks, so the database gives freed memory back at once.
+        self.db = duckdb.connect(config={
+            "threads": 1, "memory_limit": "300MB", "allocator_flush_threshold": "1MB", "allocator_bulk_deallocation_flush_threshold": "1MB",
+        })
         # Bytes travel as text of one character each.
         for name, table in (
             ("merges", pa.table(dict(zip(["l", "r", "id"], merges.T)))),
@@ -123,9 +128,11 @@ class Words:
             self.db.register("words", pa.table({
                 "word": np.repeat(np.arange(len(part), dtype=np.int32), sizes), "pos": np.arange(len(data), dtype=np.int32), "token": self.single[data],
             }))
-            for k, tokens in self.db.execute(MERGE_SQL).fetchall():
-                self.known[part[k][0]] = np.array(tokens, "<u4").tobytes()
+            merged = self.db.execute(MERGE_SQL).fetchnumpy()
             self.db.unregister("words")
+            ids, start = merged["token"].astype("<u4").tobytes(), 0
+            for (word, _), stop in zip(part, (4 * np.cumsum(np.bincount(merged["word"]))).tolist()):
+                self.known[word], start = ids[start:stop], stop
 
     def _merge_long(self, data: bytes) -> list[int]:
         n = len(data)
@@ -163,10 +170,12 @@ class Words:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.split(x) for x in texts]
         new = {w for words in split for w in words if w not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) + len(new) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
             new = set().union(*split)
-        self.learn(new)
+        again = {w: self.older[w] for w in new if w in self.older}
+        self.known |= again
+        self.learn(new - again.keys())
         return [b"".join([self.known[w] for w in words]) for words in split]
 
 

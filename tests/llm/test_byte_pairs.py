@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from matchday.llm.byte_pairs import PATTERN, decode, default_ranks, encode, read_ranks
+from matchday.llm import byte_pairs
+from matchday.llm.byte_pairs import PATTERN, Words, decode, default_ranks, encode, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,16 @@ def test_bytes_are_decoded_from_the_ids(spark, ranks):
     assert [r.text for r in decode(coded, wrong).collect()] == ["see they cat"]
     twice = ranks | {b" the": ranks[b" they"]}
     assert [bytes(r.decoded) for r in encode(coded.select("doc_id", "text"), twice).collect()] != [b"see the cat"]
+
+
+def test_common_words_outlast_the_rare_ones(ranks, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 60)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words, learned = Words(ranks), []
+    learn = words.learn
+    monkeypatch.setattr(words, "learn", lambda new: (learned.extend(new), learn(new)))
+    for k in range(20):
+        text = "qzcommonzq" + "".join(f" xq{chr(97 + k)}{chr(97 + i)}zj" for i in range(20))
+        assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
+        assert len(words.known) + len(words.older) <= 60
+    assert learned.count("qzcommonzq") == 1 and len(learned) == 401
